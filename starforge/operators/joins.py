@@ -1,0 +1,49 @@
+"""Join shapes that need more than a single ``join`` call."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starforge.operators.util import order_columns
+
+
+def lookup_first(facts: DataFrame, dim: DataFrame, fact_keys: Sequence, dim_keys: Sequence[str],
+                 take: Sequence[str], order: Sequence | None = None) -> DataFrame:
+    """Left lookup that never fans out: each fact row gets the ``take`` columns of
+    one matching dimension row (the first in ``order``, else any) or nulls.
+
+    The dimension is first reduced to one row per key with a partial aggregate,
+    then joined once.  Fact rows with null keys never match.
+    """
+    ordering = F.struct(*order_columns(order)) if order else F.struct(*[F.col(c) for c in take])
+    present = dim
+    for k in dim_keys:
+        present = present.where(F.col(k).isNotNull())
+    reduced = present.groupBy(*dim_keys).agg(
+        F.min_by(F.struct(*[F.col(c) for c in take]), ordering).alias("__hit"))
+    names = [f"__k{i}" for i in range(len(dim_keys))]
+    reduced = reduced.select(*[F.col(k).alias(n) for k, n in zip(dim_keys, names)], "__hit")
+    cond = None
+    for fk, n in zip(fact_keys, names):
+        fcol = F.col(fk) if isinstance(fk, str) else fk
+        piece = fcol == F.col(n)
+        cond = piece if cond is None else cond & piece
+    joined = facts.join(reduced, cond, "left")
+    return joined.select(*facts.columns, *[F.col("__hit")[c].alias(c) for c in take])
+
+
+def semi_join(df: DataFrame, keep: DataFrame, key: Sequence[str] | str) -> DataFrame:
+    return df.join(keep, key, "left_semi")
+
+
+def missing_keys(wanted: DataFrame, found: DataFrame, wanted_key: str, found_key: str) -> DataFrame:
+    """Keys of ``wanted`` with no row in ``found``."""
+    return wanted.join(found.select(F.col(found_key).alias(wanted_key)), wanted_key, "left_anti")
+
+
+def join_on_expression(left: DataFrame, right: DataFrame, left_expr: Column, right_expr: Column,
+                       how: str = "inner") -> DataFrame:
+    return left.join(right, left_expr == right_expr, how)
