@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.keys import dedupe_by_key
-from starforge.operators.util import order_columns
+from starforge.operators.util import anti_join_null_safe, order_columns
 
 
 def insert_ignore(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence) -> DataFrame:
@@ -21,8 +21,7 @@ def insert_ignore(target: DataFrame, batch: DataFrame, key: Sequence[str], order
     rows with one key, the first in ``order`` wins."""
     cols = target.columns
     first = dedupe_by_key(batch, key, order, "first").select(*cols)
-    new_rows = first.join(target.select(*key), list(key), "left_anti")
-    return target.unionByName(new_rows)
+    return target.unionByName(anti_join_null_safe(first, target, key))
 
 
 def upsert_columns(target: DataFrame, batch: DataFrame, key: Sequence[str], update: Sequence[str],
@@ -60,5 +59,4 @@ def upsert_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], order:
     wins over the target, and the target row survives only when the batch lacks the key."""
     cols = target.columns
     last = dedupe_by_key(batch, key, order, "last").select(*cols)
-    kept = target.join(last.select(*key), list(key), "left_anti")
-    return kept.unionByName(last)
+    return anti_join_null_safe(target, last, key).unionByName(last)

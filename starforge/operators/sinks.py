@@ -9,11 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "overwrite") -> str:
-    """Headed CSV; quotes inside fields are escaped by doubling them."""
+# Text written for a null field, so that nulls and empty strings stay apart.
+CSV_NULL = "\\N"
+
+
+def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "overwrite",
+              null_value: str = CSV_NULL) -> str:
+    """Headed CSV; quotes inside fields are escaped by doubling them.
+
+    Leading and trailing blanks are kept (Spark trims them by default) and a null
+    is written as ``null_value``, so a read with the same settings gives back
+    exactly what was written.
+    """
     (df.write.mode(mode)
        .option("header", True).option("quoteAll", quote_all)
-       .option("escape", '"').option("encoding", "UTF-8")
+       .option("escape", '"').option("encoding", "UTF-8").option("nullValue", null_value)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     return path
 

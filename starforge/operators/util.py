@@ -11,3 +11,13 @@ from pyspark.sql import functions as F
 def order_columns(order: Sequence) -> list[Column]:
     """Turn names or Columns into Columns."""
     return [F.col(item) if isinstance(item, str) else item for item in order]
+
+
+def anti_join_null_safe(left, right, key):
+    """Rows of ``left`` whose key has no equal in ``right``; null key parts compare equal."""
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in key]).distinct()
+    cond = None
+    for k in key:
+        piece = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = piece if cond is None else cond & piece
+    return left.join(renamed, cond, "left_anti")

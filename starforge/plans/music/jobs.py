@@ -18,6 +18,7 @@ from starforge.plans.music import dimensions as D
 from starforge.plans.music import facts as FX
 from starforge.plans.music import loads as L
 from starforge.plans.music import logs as LG
+from starforge.plans.music import merges as M
 from starforge.operators.sinks import write_parquet, write_partitioned
 
 # Files before this name form the target of the merge examples; later files the batch.
@@ -194,3 +195,18 @@ def approx_listeners_per_song_job(spark, tables_dir):
 
 def log_file_lateness_job(spark, tables_dir):
     return LG.log_file_lateness(_log(spark, tables_dir))
+
+
+# ---- incremental merges -------------------------------------------------------
+
+# Song files before this path are the loaded table of the merge example.
+SPLIT_SONG_PATH = "song_data/M"
+
+
+def songs_insert_ignore_merge_job(spark, tables_dir):
+    return M.songs_insert_ignore_merge(_catalog(spark, tables_dir), SPLIT_SONG_PATH,
+                                     fresh_dir(spark, "songs_insert_ignore_merge"))
+
+
+def users_level_upsert_merge_job(spark, tables_dir):
+    return M.users_level_upsert_merge(_log(spark, tables_dir), SPLIT_FILE, fresh_dir(spark, "users_level_upsert_merge"))

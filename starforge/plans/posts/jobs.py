@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.reshape import patch_cells
-from starforge.operators.sinks import write_csv
+from starforge.operators.sinks import CSV_NULL, write_csv
 from starforge.plans.posts import reports as R
 from starforge.plans.posts import wrangle as W
 from starforge.session import ensure_utc, job_dir
@@ -29,23 +29,26 @@ def master_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- raw-file jobs -------------------------------------------------------------
 
-def clean_posts_from_csv(spark: SparkSession, archive_csv: str, out: str) -> DataFrame:
-    """Read the archive CSV (quoted multi-line text), clean it, write the result as CSV and read it back."""
+def clean_posts_from_csv(spark: SparkSession, archive_csv: str, out: str, source_null: str | None = None) -> DataFrame:
+    """Read the archive CSV (quoted multi-line text), clean it, write the result as CSV and read it back.
+
+    ``source_null`` is the text that marks a null in the archive (by default an empty field).
+    """
     ensure_utc(spark)
-    archive = scan_csv(spark, archive_csv, POST_ARCHIVE_DDL, multiline=True)
+    archive = scan_csv(spark, archive_csv, POST_ARCHIVE_DDL, multiline=True, null_value=source_null)
     write_csv(W.clean_posts(archive), out)
-    return scan_csv(spark, out, CLEAN_POSTS_DDL, multiline=True)
+    return scan_csv(spark, out, CLEAN_POSTS_DDL, multiline=True, null_value=CSV_NULL)
 
 
 def post_master_from_files(spark: SparkSession, archive_csv: str, predictions_tsv: str, counters_json: str,
-                           out: str) -> DataFrame:
+                           out: str, source_null: str | None = None) -> DataFrame:
     """Archive CSV, predictions TSV and counters JSON lines to the master table, written as headed CSV."""
     ensure_utc(spark)
-    archive = scan_csv(spark, archive_csv, POST_ARCHIVE_DDL, multiline=True)
-    predictions = scan_tsv(spark, predictions_tsv, IMAGE_PREDICTIONS_DDL)
+    archive = scan_csv(spark, archive_csv, POST_ARCHIVE_DDL, multiline=True, null_value=source_null)
+    predictions = scan_tsv(spark, predictions_tsv, IMAGE_PREDICTIONS_DDL, null_value=source_null)
     counters = scan_json_lines(spark, counters_json, POST_COUNTERS_DDL)
     write_csv(W.post_master(W.clean_posts(archive), counters, predictions), out)
-    return scan_csv(spark, out, POST_MASTER_DDL, multiline=True)
+    return scan_csv(spark, out, POST_MASTER_DDL, multiline=True, null_value=CSV_NULL)
 
 
 def corrected_posts(spark: SparkSession, archive: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def post_master_job(spark, tables_dir):
     master = master_from_tables(spark, tables_dir)
     out = job_dir(spark, "post_master")
     write_csv(master, out)
-    return scan_csv(spark, out, POST_MASTER_DDL, multiline=True)
+    return scan_csv(spark, out, POST_MASTER_DDL, multiline=True, null_value=CSV_NULL)
 
 
 def top_breeds_job(spark, tables_dir):

@@ -9,17 +9,22 @@ from starforge.specs import schema_of
 
 
 def scan_csv(spark: SparkSession, path: str | list[str], ddl: str, sep: str = ",", multiline: bool = False,
-             header: bool = True) -> DataFrame:
+             header: bool = True, null_value: str | None = None) -> DataFrame:
     """Headed delimited text.  Quotes inside fields are doubled; ``multiline`` allows
-    quoted line breaks (such files are read whole, one task per file)."""
-    return (spark.read.schema(schema_of(ddl))
-            .option("header", header).option("sep", sep).option("quote", '"').option("escape", '"')
-            .option("multiLine", multiline).option("mode", "PERMISSIVE").option("encoding", "UTF-8")
-            .csv(path))
-
-
-def scan_tsv(spark: SparkSession, path: str | list[str], ddl: str) -> DataFrame:
-    return scan_csv(spark, path, ddl, sep="\t")
+    quoted line breaks (such files are read whole, one task per file).  Blanks
+    around values are kept.  With ``null_value`` only that text reads as null and
+    an empty field stays an empty string."""
+    reader = (spark.read.schema(schema_of(ddl))
+              .option("header", header).option("sep", sep).option("quote", '"').option("escape", '"')
+              .option("multiLine", multiline).option("mode", "PERMISSIVE").option("encoding", "UTF-8")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
+
+
+def scan_tsv(spark: SparkSession, path: str | list[str], ddl: str, null_value: str | None = None) -> DataFrame:
+    return scan_csv(spark, path, ddl, sep="\t", null_value=null_value)
 
 
 def scan_json_lines(spark: SparkSession, path: str | list[str], ddl: str, with_file: str | None = None) -> DataFrame:
