@@ -34,32 +34,44 @@ def minute_bucket(ts_col: str) -> Column:
     return F.floor(F.unix_millis(F.col(ts_col)) / 60000)
 
 
+# Bucket value standing for a null bucket; it sorts before every real bucket.
+NULL_BUCKET = -(2 ** 63)
+
+
 def dense_ids(df: DataFrame, id_col: str, order: Sequence | None = None, start: int = 1,
-              bucket: Column | None = None, buckets: int | None = None, id_type: str = "bigint") -> DataFrame:
+              bucket: Column | None = None, buckets: int | None = None, id_type: str = "bigint",
+              distinct: bool = False) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start .. start + N - 1`` densely.
 
     ``order`` (ascending, nulls first) is the order inside a bucket and defaults to
     every column, so the numbering is reproducible; rows equal in every ordered
-    column receive consecutive ids among themselves.  ``bucket`` must not
-    decrease along ``order``; then ids follow ``order`` globally.
-
-    The offset table has one row per bucket.  It is joined without a broadcast
-    hint, so adaptive execution broadcasts it only when its measured size is small.
+    column receive consecutive ids among themselves.  ``bucket`` is an integer
+    expression that must not decrease along ``order``; then ids follow ``order``
+    globally.  With ``distinct`` the rows are made distinct first, inside the same
+    shuffle (equal rows share a bucket).
+
+    The rows are shuffled once, by bucket; the rank window, the bucket sizes and
+    the join with the offsets all reuse that partitioning.  The offset table has
+    one row per bucket and is joined without a hint, so adaptive execution
+    broadcasts it only when its measured size is small.
     """
     cols = df.columns
     ordering = order_columns(order if order is not None else cols)
     if bucket is None:
         n = buckets or default_buckets(df)
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n))
-    bucketed = df.withColumn(_BUCKET, bucket)
+    bucketed = (df.withColumn(_BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(NULL_BUCKET)))
+                  .repartition(F.col(_BUCKET)))
+    if distinct:
+        bucketed = bucketed.distinct()
     sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select(
         _BUCKET,
-        F.coalesce(F.sum("__size").over(Window.orderBy(F.col(_BUCKET).asc_nulls_first())
-                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
+        F.coalesce(F.sum("__size").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("__offset"))
     ranked = bucketed.withColumn(
         _RANK, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*[c.asc_nulls_first() for c in ordering])))
-    numbered = ranked.join(offsets, ranked[_BUCKET].eqNullSafe(offsets[_BUCKET])).withColumn(
+    numbered = ranked.join(offsets, _BUCKET).withColumn(
         id_col, (F.col("__offset") + F.col(_RANK) + F.lit(start - 1)).cast(id_type))
     return numbered.select(id_col, *cols)
 

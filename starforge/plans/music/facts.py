@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import format_timestamp, from_epoch_millis, from_epoch_whole_seconds, hash_key
-from starforge.operators.joins import lookup_first
 from starforge.operators.keys import continue_ids, dense_ids, minute_bucket
 from starforge.plans.music.common import plays, user_id_int
 from starforge.plans.music.dimensions import dim_artists_first_seen
@@ -26,8 +25,8 @@ def fact_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
         start.alias("start_time"), user_id_int().alias("user_id"), "level", "song_id", "artist_id",
         F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
         F.year(start).alias("year"), F.month(start).alias("month"),
-    ).distinct()
-    return dense_ids(rows, "songplay_id", bucket=minute_bucket("start_time"), id_type="int")
+    )
+    return dense_ids(rows, "songplay_id", bucket=minute_bucket("start_time"), id_type="int", distinct=True)
 
 
 def fact_songplays_warehouse(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -38,29 +37,44 @@ def fact_songplays_warehouse(log: DataFrame, catalog: DataFrame) -> DataFrame:
     rows = matched.select(
         from_epoch_whole_seconds("ts").alias("start_time"), user_id_int().alias("user_id"), "level", "song_id",
         "artist_id", F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
-    ).distinct()
-    return dense_ids(rows, "songplay_id", bucket=minute_bucket("start_time"), id_type="int")
+    )
+    return dense_ids(rows, "songplay_id", bucket=minute_bucket("start_time"), id_type="int", distinct=True)
 
 
-def fact_songplays_lookup(log: DataFrame, catalog: DataFrame, start_id: int = 1) -> DataFrame:
-    """One row per play line, with song and artist ids from an exact (title, artist, duration) lookup.
+def song_lookup_table(catalog: DataFrame) -> DataFrame:
+    """(title, name, duration) -> one (song_id, artist_id): the lookup used by row-by-row loads.
 
-    The artist name used for matching is that of the artist's first-seen row.  The
-    lookup table is reduced to one row per key before the single left join, so
-    the row count always equals the play count.
+    The artist name is that of the artist's first-seen row; several matches for a
+    key are reduced to the least (song_id, artist_id), so lookups never fan out.
     """
     artists = dim_artists_first_seen(catalog).select("artist_id", F.col("name"))
     songs = catalog.select("song_id", "title", "artist_id", "duration").join(artists, "artist_id")
+    return (songs.groupBy("title", "name", "duration")
+                 .agg(F.min(F.struct("song_id", "artist_id")).alias("__hit"))
+                 .select("title", "name", "duration", "__hit.song_id", "__hit.artist_id"))
+
+
+def lookup_plays(log: DataFrame, lookup: DataFrame, start_id: int = 1) -> DataFrame:
+    """One row per play line with ids from ``song_lookup_table`` (or nulls), numbered from ``start_id``."""
     p = plays(log)
-    looked_up = lookup_first(p, songs, ["song", "artist", "length"], ["title", "name", "duration"],
-                             ["song_id", "artist_id"], order=["song_id", "artist_id"])
-    rows = looked_up.select(
+    joined = p.join(lookup, (p.song == lookup.title) & (p.artist == lookup.name) & (p.length == lookup.duration),
+                    "left")
+    rows = joined.select(
         from_epoch_whole_seconds("ts").alias("start_time"), user_id_int().alias("user_id"), "level", "song_id",
         "artist_id", F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
     )
     return dense_ids(rows, "songplay_id", start=start_id, bucket=minute_bucket("start_time"), id_type="int")
 
 
+def fact_songplays_lookup(log: DataFrame, catalog: DataFrame, start_id: int = 1) -> DataFrame:
+    """One row per play line, with song and artist ids from an exact (title, artist, duration) lookup.
+
+    The artist name used for matching is that of the artist's first-seen row.  The
+    lookup table has one row per key, so the row count always equals the play count.
+    """
+    return lookup_plays(log, song_lookup_table(catalog), start_id)
+
+
 def fact_songplays_hashed(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every play left-joined on title, artist and whole-second duration, keyed by an MD5 hash.
 

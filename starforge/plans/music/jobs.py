@@ -20,6 +20,7 @@ from starforge.plans.music import loads as L
 from starforge.plans.music import logs as LG
 from starforge.plans.music import merges as M
 from starforge.operators.sinks import write_parquet, write_partitioned
+from starforge.streaming.star_state import rowstore_load
 
 # Files before this name form the target of the merge examples; later files the batch.
 SPLIT_FILE = "log_data/2018/11/2018-11-16"
@@ -210,3 +211,9 @@ def songs_insert_ignore_merge_job(spark, tables_dir):
 
 def users_level_upsert_merge_job(spark, tables_dir):
     return M.users_level_upsert_merge(_log(spark, tables_dir), SPLIT_FILE, fresh_dir(spark, "users_level_upsert_merge"))
+
+
+def rowstore_music_load_job(spark, tables_dir):
+    """Reset the row-store star and load the catalog, then the log file by file."""
+    log, catalog = _inputs(spark, tables_dir)
+    return rowstore_load(log, catalog, fresh_dir(spark, "rowstore_music_load")).counts()

@@ -24,6 +24,9 @@ def build_session(app_name: str = "starforge", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Task-side commits: partitioned writes with many directories commit in
+        # parallel instead of one rename pass at the end of the job.
+        "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -71,6 +71,6 @@ def read_label_file(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (``wholetext``) so that line numbers are exact; the
     split into lines and their numbering run on the executors.
     """
-    files = spark.read.option("wholetext", True).text(path).withColumn("file_name", F.col("_metadata.file_path"))
+    files = spark.read.text(path, wholetext=True).withColumn("file_name", F.col("_metadata.file_path"))
     lines = files.select("file_name", F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line"))
     return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
