@@ -14,7 +14,7 @@ CSV_NULL = "\\N"
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "overwrite",
-              null_value: str = CSV_NULL) -> str:
+              null_value: str = CSV_NULL, sep: str = ",") -> str:
     """Headed CSV; quotes inside fields are escaped by doubling them.
 
     Leading and trailing blanks are kept (Spark trims them by default) and a null
@@ -23,7 +23,7 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "ov
     """
     (df.write.mode(mode)
        .option("header", True).option("quoteAll", quote_all)
-       .option("escape", '"').option("encoding", "UTF-8").option("nullValue", null_value)
+       .option("escape", '"').option("encoding", "UTF-8").option("nullValue", null_value).option("sep", sep)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     return path
@@ -103,3 +103,26 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     """Read the version that ``root``'s pointer names."""
     version = spark.read.text(f"{root}/_current").first()[0]
     return spark.read.parquet(version)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "overwrite",
+               batch_size: int = 10000, partitions: int | None = None) -> None:
+    """Load a table into a relational database over JDBC.
+
+    Each task opens its own connection and inserts its rows in batches;
+    ``partitions`` bounds the number of concurrent connections.
+    """
+    src = df.coalesce(partitions) if partitions else df
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    src.write.jdbc(url, table, mode=mode, properties=props)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              key: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int = 1) -> DataFrame:
+    """Read a table back over JDBC, split into ``partitions`` ranges of a numeric ``key``."""
+    if key is not None and lower is not None and upper is not None and partitions > 1:
+        return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper,
+                               numPartitions=partitions, properties=properties or {})
+    return spark.read.jdbc(url, table, properties=properties or {})

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import quality
-from starforge.operators.sinks import load_append, load_replace, reset_tables, write_parquet, write_partitioned
+from starforge.operators.sinks import (load_append, load_replace, read_jdbc, reset_tables, write_jdbc,
+                                      write_parquet, write_partitioned)
 from starforge.plans.music import dimensions as D
 from starforge.plans.music import facts as FX
 from starforge.sources.staging import stage_by_name
@@ -211,3 +212,14 @@ def star_nonempty_check(tables: dict[str, DataFrame]) -> DataFrame:
 
 def star_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     return quality.check_constraints({name: (df, [STAR_KEYS[name]]) for name, df in tables.items()})
+
+
+def export_star_to_database(tables: dict[str, DataFrame], url: str, properties: dict | None = None,
+                            mode: str = "overwrite") -> DataFrame:
+    """Load each star table into a relational database by JDBC and count it read back."""
+    spark = next(iter(tables.values())).sparkSession
+    counts = []
+    for name, df in tables.items():
+        write_jdbc(df, url, name, properties, mode)
+        counts.append((name, read_jdbc(spark, url, name, properties).count()))
+    return spark.createDataFrame(counts, "table STRING, row_count BIGINT")
