@@ -58,12 +58,14 @@ def lake_music_star(log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     return count_tables(log.sparkSession, paths)
 
 
-def lake_month_refresh(log: DataFrame, catalog: DataFrame, out: str, year: int, month: int) -> DataFrame:
+def lake_month_refresh(log: DataFrame, catalog: DataFrame, out: str, year: int, month: int,
+                       files_per_partition: int = 4) -> DataFrame:
     """Rebuild the (year, month) partitions of ``time`` and ``songplays`` under ``out``.
 
     Only log files under ``log_data/<year>/<MM>/`` are read (a prefix filter the
-    scan pushes down), and only plays whose UTC time falls in that month are
-    kept.  Dynamic partition overwrite replaces exactly that month.
+    scan pushes down), and only plays whose UTC time falls in that month are kept.
+    Each table's ``year=<year>/month=<month>`` directory is overwritten as a whole,
+    so other months stay untouched and a month with no plays left ends up empty.
     """
     prefix = f"log_data/{year:04d}/{month:02d}/"
     month_log = log.where(F.col("file_name").startswith(prefix))
@@ -71,7 +73,10 @@ def lake_month_refresh(log: DataFrame, catalog: DataFrame, out: str, year: int,
     in_month = month_log.where((F.year(ts) == year) & (F.month(ts) == month))
     spark = log.sparkSession
     for name, df in (("time", D.dim_time(in_month)), ("songplays", FX.fact_songplays(in_month, catalog))):
-        write_partitioned(df, f"{out}/{name}", ("year", "month"), mode="overwrite", dynamic=True, salt=4)
+        part = df.drop("year", "month")
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in part.columns]), F.lit(files_per_partition))
+        part.repartition(files_per_partition, salt).write.mode("overwrite").parquet(
+            f"{out}/{name}/year={year}/month={month}")
     rows = []
     for name in ("time", "songplays"):
         rows.append(spark.read.parquet(f"{out}/{name}").groupBy("year", "month")

@@ -31,6 +31,13 @@ CASES = {
     "value_frequencies": J.value_frequencies_job,
     "log_file_lateness": J.log_file_lateness_job,
     "staged_events_by_name": J.staged_events_by_name_job,
+    "lake_music_star": J.lake_music_star_job,
+    "lake_month_refresh": J.lake_month_refresh_job,
+    "warehouse_music_star": J.warehouse_music_star_job,
+    "scheduled_music_load": J.scheduled_music_load_job,
+    "star_nonempty_check": J.star_nonempty_check_job,
+    "star_constraint_check": J.star_constraint_check_job,
+    "rowstore_music_load": J.rowstore_music_load_job,
 }
 
 
@@ -50,3 +57,38 @@ def test_matches_reference_sql(spark, sf_dir, duck, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     _check(spark, odd_dir, duck_odd, name)
+
+
+def test_listener_estimates_are_within_ten_percent(spark, sf_dir):
+    from pyspark.sql import functions as F
+    from starforge.sources.tables import read_table
+    log = read_table(spark, sf_dir, "play_log")
+    approx = J.approx_listeners_per_song_job(spark, sf_dir)
+    plays = log.where((F.col("page") == "NextSong") & (F.col("userId") != ""))
+    exact = plays.groupBy("artist", "song").agg(F.countDistinct("userId").alias("exact"),
+                                                F.count(F.lit(1)).alias("plays"))
+    joined = approx.join(exact, ["artist", "song"], "full_outer").collect()
+    assert all(r.exact is not None and r.approx_listeners is not None for r in joined)
+    assert all(abs(r.approx_listeners - r.exact) <= 0.1 * r.exact for r in joined)
+    assert all(r.play_count == r.plays for r in joined)
+
+
+def test_scheduled_rerun_doubles_only_the_fact(spark, sf_dir):
+    from starforge.plans.music import loads as L
+    from starforge.session import fresh_dir
+    from starforge.sources.tables import read_table
+    log, catalog = read_table(spark, sf_dir, "play_log"), read_table(spark, sf_dir, "song_catalog")
+    L.scheduled_reset(spark, fresh_dir(spark, "scheduled-twice"), database="scheduled_twice")
+    first = {r.table: r.row_count for r in L.scheduled_run(log, catalog, J.DEFAULT_RUN_TIME, "scheduled_twice").collect()}
+    second = {r.table: r.row_count for r in L.scheduled_run(log, catalog, J.DEFAULT_RUN_TIME, "scheduled_twice").collect()}
+    assert second["songplays"] == 2 * first["songplays"]
+    assert all(second[t] == first[t] for t in first if t != "songplays")
+
+
+def test_lake_rerun_and_month_refresh_are_idempotent(spark, sf_dir):
+    first = sorted(map(tuple, J.lake_music_star_job(spark, sf_dir).collect()))
+    second = sorted(map(tuple, J.lake_music_star_job(spark, sf_dir).collect()))
+    assert first == second
+    a = sorted(map(tuple, J.lake_month_refresh_job(spark, sf_dir).collect()))
+    b = sorted(map(tuple, J.lake_month_refresh_job(spark, sf_dir).collect()))
+    assert a == b
