@@ -7,18 +7,12 @@ distributed one file per task, and no file passes through the driver.
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.specs import schema_of
 
-SAS_SUFFIXES = ("*.sas7bdat", "*.xpt", "*.XPT", "*.sas7bdat.gz")
-
 
 def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """Paths under ``root`` matching ``pattern``, listed by Spark (contents are not read)."""
@@ -26,30 +20,40 @@ def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
             .load(root).select("path"))
 
 
-def _coerce(chunk: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
-    out = pd.DataFrame(index=chunk.index)
-    lower = {c.lower(): c for c in chunk.columns}
-    for field in schema.fields:
-        src = lower.get(field.name.lower())
-        col = chunk[src] if src is not None else pd.Series([None] * len(chunk), index=chunk.index)
-        if isinstance(field.dataType, T.StringType):
-            # Character values are blank-padded and a blank value is the format's missing value.
-            col = col.map(lambda v: v.decode("utf-8", "replace") if isinstance(v, bytes) else v)
-            col = col.map(lambda v: v.rstrip() if isinstance(v, str) else None)
-            col = col.map(lambda v: v if v else None).astype(object)
-        else:
-            col = pd.to_numeric(col, errors="coerce").astype("float64")
-        out[field.name] = col
-    return out
-
-
-def _reader(fmt: str | None, chunk_rows: int, schema: T.StructType, encoding: str | None):
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _reader(fmt: str | None, chunk_rows: int, schema: T.StructType, encoding: str | None, by_path: bool):
+    """The per-task reader.  Everything it needs is defined inside it, so it ships to
+    the Python workers by value and needs nothing but pandas there."""
+    names = [(f.name, isinstance(f.dataType, T.StringType)) for f in schema.fields]
+
+    def coerce(chunk):
+        import pandas
+
+        out = pandas.DataFrame(index=chunk.index)
+        lower = {c.lower(): c for c in chunk.columns}
+        for name, is_text in names:
+            src = lower.get(name.lower())
+            col = chunk[src] if src is not None else pandas.Series([None] * len(chunk), index=chunk.index)
+            if is_text:
+                # Character values are blank-padded and a blank value is the format's missing value.
+                col = col.map(lambda v: v.decode("utf-8", "replace") if isinstance(v, bytes) else v)
+                col = col.map(lambda v: v.rstrip() if isinstance(v, str) else None)
+                col = col.map(lambda v: v if v else None).astype(object)
+            else:
+                col = pandas.to_numeric(col, errors="coerce").astype("float64")
+            out[name] = col
+        return out
+
+    def read(batches):
+        import io as _io
+
+        import pandas
+
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                source = io.BytesIO(content)
-                for chunk in pd.read_sas(source, format=fmt, chunksize=chunk_rows, encoding=encoding):
-                    yield _coerce(chunk, schema)
+            for i, path in enumerate(batch["path"]):
+                # A local path is read in chunks from disk; other stores hand over the bytes.
+                source = path[len("file:"):] if by_path else _io.BytesIO(batch["content"].iloc[i])
+                for chunk in pandas.read_sas(source, format=fmt, chunksize=chunk_rows, encoding=encoding):
+                    yield coerce(chunk)
     return read
 
 
@@ -58,15 +62,22 @@ def scan_sas(spark: SparkSession, root: str, ddl: str, pattern: str = "*.sas7bda
     """Every matching file under ``root`` as one DataFrame with schema ``ddl``.
 
     Columns are matched by name without regard to case; numeric columns arrive
-    as doubles and text as strings.  ``fmt`` is 'sas7bdat' or 'xport' (guessed
-    from the suffix when None).
+    as doubles and text as strings (a blank value is missing).  ``fmt`` is
+    'sas7bdat' or 'xport' (guessed from the suffix when None).  Files are spread
+    one per task; files on the local file system are streamed in chunks, others
+    are passed to their task as bytes.
     """
     schema = schema_of(ddl)
     for field in schema.fields:
         if not isinstance(field.dataType, (T.StringType, T.DoubleType)):
             raise ValueError("statistical-package columns are read as double or string; cast afterwards")
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", True).load(root).select("path", "content"))
-    n = max(1, files.select("path").count())
-    spread = files.repartition(n, F.col("path"))
-    return spread.mapInPandas(_reader(fmt, chunk_rows, schema, encoding), schema)
+    listing = list_files(spark, root, pattern)
+    by_path = root.startswith("file:") or "://" not in root
+    if by_path:
+        files = listing.select(F.concat(F.lit(""), F.col("path")).alias("path"))
+    else:
+        files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+                 .option("recursiveFileLookup", True).load(root).select("path", "content"))
+    n = max(1, listing.count())
+    return files.repartition(n, F.col("path")).mapInPandas(_reader(fmt, chunk_rows, schema, encoding, by_path),
+                                                           schema)

@@ -43,3 +43,15 @@ def stage_by_name(df: DataFrame, target_ddl: str, paths: dict[str, str] | None =
             value = value.try_cast(field.dataType)
         out.append(value.alias(field.name))
     return df.select(*out)
+
+
+def stage_json_by_paths(spark, path, paths: dict[str, str], target_ddl: str, max_bytes: int | None = 256):
+    """Stage JSON-lines text through a column -> JSON path mapping (for example
+    ``{"start_time": "$.ts"}``), then coerce to the target types like ``stage_by_name``.
+
+    Each line is read as text and every mapped field is pulled out with
+    ``get_json_object``, so source fields may be spelled in any case or nested.
+    """
+    lines = spark.read.text(path)
+    extracted = lines.select(*[F.get_json_object("value", jp).alias(col) for col, jp in paths.items()])
+    return stage_by_name(extracted, target_ddl, max_bytes=max_bytes)

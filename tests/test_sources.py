@@ -102,3 +102,24 @@ def test_versioned_writes_switch_readers(spark):
     write_version(spark.createDataFrame([(1,)], "a int"), root)
     write_version(spark.createDataFrame([(2,), (3,)], "a int"), root)
     assert sorted(r.a for r in read_current(spark, root).collect()) == [2, 3]
+
+
+def test_stage_json_by_paths_maps_fields(spark):
+    import json
+    import os
+    folder = tempfile.mkdtemp(prefix="paths-")
+    with open(os.path.join(folder, "a.json"), "w") as fh:
+        fh.write(json.dumps({"userId": "7", "ts": 1541100808200, "nested": {"song": "x"}}) + "\n")
+        fh.write(json.dumps({"userId": "", "ts": 5}) + "\n")
+    from starforge.sources.staging import stage_json_by_paths
+    got = stage_json_by_paths(spark, folder, {"user_id": "$.userId", "start_time": "$.ts", "song": "$.nested.song"},
+                              "user_id int, start_time bigint, song string").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(7, 1541100808200, "x"), (None, 5, None)], key=repr)
+
+
+def test_sql_over_views_binds_parameters(spark):
+    import pandas as pd
+    from starforge.sources.views import sql_over_views
+    out = sql_over_views(spark, "SELECT a.k, b.v FROM a JOIN b USING (k) WHERE a.k > :m", {"m": 1},
+                         a=spark.range(4).withColumnRenamed("id", "k"), b=pd.DataFrame({"k": [1, 2, 3], "v": list("xyz")}))
+    assert sorted(map(tuple, out.collect())) == [(2, "y"), (3, "z")]
