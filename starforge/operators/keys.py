@@ -1,13 +1,13 @@
 """Surrogate keys and one-row-per-key selection.
 
 ``dense_ids`` numbers rows 1..N without gaps and without funnelling the table
-through one partition: rows are grouped into buckets, numbered inside each
-bucket, and shifted by the running total of the sizes of the buckets before
-them.  When the bucket is a non-decreasing function of the leading order
-column (a minute of a timestamp, a block of session ids), the ids equal the
-global row number in that order, so they can be reproduced by any SQL engine.
-Without one, rows go to hash buckets of their own content: still dense and
-reproducible, but not globally ordered.
+through one partition.  Rows go to one of 65,536 buckets given by the first 16
+bits of an MD5 of their ordered columns, are ranked within their bucket, and are
+shifted by the running total of the sizes of the buckets before them.  The ids
+therefore equal the row number in (bucket, order) order, which any SQL engine
+with MD5 can reproduce; only exact copies share a bucket, so no key, burst or
+skewed value concentrates in one task, and the offset table never exceeds
+65,536 rows.
 """
 
 from __future__ import annotations
@@ -16,50 +16,55 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.operators.util import order_columns
 
 _BUCKET = "__bucket"
 _RANK = "__rank"
+# Separator between the column texts hashed into a bucket (the ASCII unit separator).
+BUCKET_SEPARATOR = "\u001f"
+# Hex digits of the MD5 used as the bucket: 4 digits give 65,536 buckets.
+BUCKET_HEX_DIGITS = 4
+# Bucket value standing for a null bucket; it sorts before every real bucket.
+NULL_BUCKET = -(2 ** 63)
 
 
-def default_buckets(df: DataFrame) -> int:
-    """Four hash buckets per shuffle partition keep every bucket small and the offset table tiny."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, 4 * partitions)
-
-
-def minute_bucket(ts_col: str) -> Column:
-    """Bucket by minute of a timestamp column: monotone in the timestamp."""
-    return F.floor(F.unix_millis(F.col(ts_col)) / 60000)
+def _as_text(df: DataFrame, name: str) -> Column:
+    """Column text for hashing: timestamps as epoch milliseconds, everything else cast."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_millis(F.col(name)).cast("string")
+    return F.col(name).cast("string")
 
 
-# Bucket value standing for a null bucket; it sorts before every real bucket.
-NULL_BUCKET = -(2 ** 63)
+def content_bucket(df: DataFrame, columns: Sequence[str]) -> Column:
+    """The first 16 bits of the MD5 of the columns' texts joined by the unit separator
+    (null parts are skipped), as an int in 0..65535."""
+    text = F.concat_ws(BUCKET_SEPARATOR, *[_as_text(df, c) for c in columns])
+    return F.conv(F.substring(F.md5(text), 1, BUCKET_HEX_DIGITS), 16, 10).cast("int")
 
 
-def dense_ids(df: DataFrame, id_col: str, order: Sequence | None = None, start: int = 1,
-              bucket: Column | None = None, buckets: int | None = None, id_type: str = "bigint",
-              distinct: bool = False) -> DataFrame:
+def dense_ids(df: DataFrame, id_col: str, order: Sequence[str] | None = None, start: int = 1,
+              bucket: Column | None = None, id_type: str = "bigint", distinct: bool = False) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start .. start + N - 1`` densely.
 
-    ``order`` (ascending, nulls first) is the order inside a bucket and defaults to
-    every column, so the numbering is reproducible; rows equal in every ordered
-    column receive consecutive ids among themselves.  ``bucket`` is an integer
-    expression that must not decrease along ``order``; then ids follow ``order``
-    globally.  With ``distinct`` the rows are made distinct first, inside the same
-    shuffle (equal rows share a bucket).
+    ``order`` (column names, ascending, nulls first) orders rows inside a bucket and
+    defaults to every column; rows equal in every ordered column receive
+    consecutive ids among themselves.  ``bucket`` overrides the MD5 bucket with
+    any integer expression (for instance one that follows ``order``, to make ids
+    follow ``order`` globally).  With ``distinct`` the rows are made distinct first,
+    inside the same shuffle (equal rows share a bucket).
 
     The rows are shuffled once, by bucket; the rank window, the bucket sizes and
     the join with the offsets all reuse that partitioning.  The offset table has
-    one row per bucket and is joined without a hint, so adaptive execution
-    broadcasts it only when its measured size is small.
+    one row per non-empty bucket and is joined without a hint, so adaptive
+    execution broadcasts it when its measured size is small.
     """
     cols = df.columns
-    ordering = order_columns(order if order is not None else cols)
+    order = list(order if order is not None else cols)
     if bucket is None:
-        n = buckets or default_buckets(df)
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n))
+        bucket = content_bucket(df, order)
     bucketed = (df.withColumn(_BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(NULL_BUCKET)))
                   .repartition(F.col(_BUCKET)))
     if distinct:
@@ -70,7 +75,8 @@ def dense_ids(df: DataFrame, id_col: str, order: Sequence | None = None, start:
         F.coalesce(F.sum("__size").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("__offset"))
     ranked = bucketed.withColumn(
-        _RANK, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*[c.asc_nulls_first() for c in ordering])))
+        _RANK, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(
+            *[c.asc_nulls_first() for c in order_columns(order)])))
     numbered = ranked.join(offsets, _BUCKET).withColumn(
         id_col, (F.col("__offset") + F.col(_RANK) + F.lit(start - 1)).cast(id_type))
     return numbered.select(id_col, *cols)

@@ -1,4 +1,5 @@
--- One row per play line; ids from an exact title, first-seen artist name and duration lookup.
+-- One row per play line; ids from an exact title, first-seen artist name and duration lookup;
+-- numbered by MD5 bucket of the row, then row order.
 WITH artists AS (
   SELECT artist_id, artist_name AS name
   FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY file_path) AS rn FROM song_catalog)
@@ -16,7 +17,8 @@ rows AS (
   FROM play_log p
   LEFT JOIN hit ON p.song = hit.title AND p.artist = hit.name AND p.length = hit.duration
   WHERE p.page = 'NextSong')
-SELECT CAST(row_number() OVER (ORDER BY start_time NULLS FIRST, user_id NULLS FIRST, level NULLS FIRST,
+SELECT CAST(row_number() OVER (ORDER BY ('0x' || substr(md5(concat_ws(chr(31), CAST(epoch_ms(start_time) AS VARCHAR), CAST(user_id AS VARCHAR), level, song_id, artist_id, CAST(session_id AS VARCHAR), location, user_agent)), 1, 4))::INTEGER,
+         start_time NULLS FIRST, user_id NULLS FIRST, level NULLS FIRST,
          song_id NULLS FIRST, artist_id NULLS FIRST, session_id NULLS FIRST, location NULLS FIRST,
          user_agent NULLS FIRST) AS INTEGER) AS songplay_id, *
 FROM rows

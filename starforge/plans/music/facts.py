@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import format_timestamp, from_epoch_millis, from_epoch_whole_seconds, hash_key
-from starforge.operators.keys import continue_ids, dense_ids, minute_bucket
+from starforge.operators.keys import continue_ids, dense_ids
 from starforge.plans.music.common import plays, user_id_int
 from starforge.plans.music.dimensions import dim_artists_first_seen
 
@@ -26,7 +26,7 @@ def fact_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
         F.year(start).alias("year"), F.month(start).alias("month"),
     )
-    return dense_ids(rows, "songplay_id", bucket=minute_bucket("start_time"), id_type="int", distinct=True)
+    return dense_ids(rows, "songplay_id", id_type="int", distinct=True)
 
 
 def fact_songplays_warehouse(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def fact_songplays_warehouse(log: DataFrame, catalog: DataFrame) -> DataFrame:
         from_epoch_whole_seconds("ts").alias("start_time"), user_id_int().alias("user_id"), "level", "song_id",
         "artist_id", F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
     )
-    return dense_ids(rows, "songplay_id", bucket=minute_bucket("start_time"), id_type="int", distinct=True)
+    return dense_ids(rows, "songplay_id", id_type="int", distinct=True)
 
 
 def song_lookup_table(catalog: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def lookup_plays(log: DataFrame, lookup: DataFrame, start_id: int = 1) -> DataFr
         from_epoch_whole_seconds("ts").alias("start_time"), user_id_int().alias("user_id"), "level", "song_id",
         "artist_id", F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
     )
-    return dense_ids(rows, "songplay_id", start=start_id, bucket=minute_bucket("start_time"), id_type="int")
+    return dense_ids(rows, "songplay_id", start=start_id, id_type="int")
 
 
 def fact_songplays_lookup(log: DataFrame, catalog: DataFrame, start_id: int = 1) -> DataFrame:
@@ -106,10 +106,8 @@ def songplay_ids_continued(target_plays: DataFrame, batch_plays: DataFrame) -> D
     """
     def shape(df):
         return df.select(F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"), "ts")
-    # Blocks of 64 consecutive session ids: monotone in the leading order column.
-    session_block = F.floor(F.col("session_id") / 64)
-    target = dense_ids(shape(target_plays), "songplay_id", bucket=session_block)
-    return continue_ids(target, shape(batch_plays), "songplay_id", bucket=session_block)
+    target = dense_ids(shape(target_plays), "songplay_id")
+    return continue_ids(target, shape(batch_plays), "songplay_id")
 
 
 def play_time_text(log: DataFrame) -> DataFrame:

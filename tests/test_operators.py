@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from starforge.operators import merge, quality
-from starforge.operators.keys import dedupe_by_key, dense_ids, latest_per_key, minute_bucket
+from starforge.operators.keys import content_bucket, dedupe_by_key, dense_ids, latest_per_key
 from starforge.operators.reshape import collapse_flags, patch_cells, pivot_categories, sample_rows, unpivot
 from starforge.operators.util import anti_join_null_safe
 
@@ -44,10 +44,23 @@ def test_dense_ids_with_hash_buckets(spark):
     assert ids == list(range(1, 1001))
 
 
-def test_minute_bucket_is_monotone(spark):
-    df = spark.createDataFrame([(datetime(2018, 11, 1, 0, 0, 59),), (datetime(2018, 11, 1, 0, 1, 0),)], "t timestamp")
-    a, b = [r[0] for r in df.select(minute_bucket("t")).collect()]
-    assert a < b
+def test_content_bucket_is_the_md5_prefix(spark):
+    import hashlib
+    df = spark.createDataFrame([(datetime(2018, 11, 1, 19, 33, 28, 200000), None, "paid")],
+                               "t timestamp, u int, level string")
+    got = df.select(content_bucket(df, ["t", "u", "level"])).first()[0]
+    text = "\u001f".join(["1541100808200", "paid"])
+    assert got == int(hashlib.md5(text.encode()).hexdigest()[:4], 16)
+
+
+def test_default_ids_follow_bucket_then_order(spark):
+    df = spark.range(0, 400).select((F.col("id") % 9).alias("a"), (F.col("id") % 5).alias("b"))
+    out = dense_ids(df, "rid", order=["a", "b"], distinct=True)
+    got = [(r.a, r.b) for r in out.orderBy("rid").collect()]
+    assert len(got) == 45 and sorted(r.rid for r in out.collect()) == list(range(1, 46))
+    with_bucket = out.withColumn("bk", content_bucket(out, ["a", "b"])).orderBy("rid").collect()
+    keys = [(r.bk, r.a, r.b) for r in with_bucket]
+    assert keys == sorted(keys)
 
 
 def test_latest_per_key_keeps_ties_and_drops_null_keys(spark):
