@@ -58,11 +58,12 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
 
 def write_keyed_table(df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str],
                       mode: str = "overwrite") -> str:
-    """Lay a table out by its key: range-partitioned on the partition key and
-    sorted by the clustering keys inside each file, so a key lookup reads only
-    the row groups whose statistics cover it."""
-    laid_out = (df.repartitionByRange(*[F.col(c) for c in partition_key])
-                  .sortWithinPartitions(*[F.col(c) for c in (*partition_key, *clustering)]))
+    """Lay a table out by its key: range-partitioned and sorted on (partition key,
+    clustering keys), so the files are ordered by key and a key lookup reads only
+    the row groups whose statistics cover it.  Including the clustering keys in the
+    ranges lets one hot partition key spread over several files."""
+    key = [F.col(c) for c in (*partition_key, *clustering)]
+    laid_out = df.repartitionByRange(*key).sortWithinPartitions(*key)
     laid_out.write.mode(mode).parquet(path)
     return path
 

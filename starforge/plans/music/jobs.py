@@ -49,7 +49,8 @@ def _write_and_read(df: DataFrame, path: str, partition_by=None, salt: int = 1)
         write_partitioned(df, path, partition_by, salt=salt)
     else:
         write_parquet(df, path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    # Read back with the written schema, so partition values are not re-typed by inference.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # ---- lake dimensions and fact ------------------------------------------------
