@@ -9,7 +9,7 @@ from starforge.operators import quality
 from starforge.operators.sinks import write_parquet
 from starforge.plans.arrivals import checks as C
 from starforge.plans.arrivals import model as M
-from starforge.session import ensure_utc, job_dir
+from starforge.session import ensure_utc, fresh_dir
 from starforge.sources.tables import read_table
 from starforge.sources.value_labels import parse_value_labels
 
@@ -60,7 +60,7 @@ def arrivals_star_build(tables: dict[str, DataFrame], out: str) -> DataFrame:
 
 
 def arrivals_star_build_job(spark, tables_dir):
-    return arrivals_star_build(arrivals_star_tables(spark, tables_dir), job_dir(spark, "arrivals_star_build"))
+    return arrivals_star_build(arrivals_star_tables(spark, tables_dir), fresh_dir(spark, "arrivals_star_build"))
 
 
 def parse_value_labels_job(spark, tables_dir):

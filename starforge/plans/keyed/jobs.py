@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.sinks import CSV_NULL, write_csv, write_keyed_table
 from starforge.plans.keyed import tables as K
-from starforge.session import ensure_utc, job_dir
+from starforge.session import ensure_utc, fresh_dir
 from starforge.sources.files import scan_csv
 from starforge.sources.tables import read_table
 
@@ -45,11 +45,11 @@ def keyed_tables_build(log: DataFrame, root: str, database: str = "keyed") -> Da
 
 
 def consolidate_event_files_job(spark, tables_dir):
-    return consolidate_event_files(_log(spark, tables_dir), job_dir(spark, "consolidate_event_files"))
+    return consolidate_event_files(_log(spark, tables_dir), fresh_dir(spark, "consolidate_event_files"))
 
 
 def keyed_tables_build_job(spark, tables_dir):
-    return keyed_tables_build(_log(spark, tables_dir), job_dir(spark, "keyed_tables_build"))
+    return keyed_tables_build(_log(spark, tables_dir), fresh_dir(spark, "keyed_tables_build"))
 
 
 def session_item_lookup_job(spark, tables_dir):

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import ensure_utc, fresh_dir, job_dir
+from starforge.session import ensure_utc, fresh_dir
 from starforge.sources.tables import read_table
 from starforge.plans.music import dimensions as D
 from starforge.plans.music import facts as FX
@@ -57,37 +57,37 @@ def _write_and_read(df: DataFrame, path: str, partition_by=None, salt: int = 1)
 
 def dim_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct song tuples, written partitioned by year and artist_id."""
-    return _write_and_read(D.dim_songs(_catalog(spark, tables_dir)), job_dir(spark, "dim_songs"),
+    return _write_and_read(D.dim_songs(_catalog(spark, tables_dir)), fresh_dir(spark, "dim_songs"),
                            ("year", "artist_id"))
 
 
 def dim_artists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _write_and_read(D.dim_artists(_catalog(spark, tables_dir)), job_dir(spark, "dim_artists"))
+    return _write_and_read(D.dim_artists(_catalog(spark, tables_dir)), fresh_dir(spark, "dim_artists"))
 
 
 def dim_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _write_and_read(D.dim_users(_log(spark, tables_dir)), job_dir(spark, "dim_users"))
+    return _write_and_read(D.dim_users(_log(spark, tables_dir)), fresh_dir(spark, "dim_users"))
 
 
 def dim_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _write_and_read(D.dim_time(_log(spark, tables_dir)), job_dir(spark, "dim_time"), ("year", "month"), 4)
+    return _write_and_read(D.dim_time(_log(spark, tables_dir)), fresh_dir(spark, "dim_time"), ("year", "month"), 4)
 
 
 def fact_songplays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, catalog = _inputs(spark, tables_dir)
-    return _write_and_read(FX.fact_songplays(log, catalog), job_dir(spark, "fact_songplays"), ("year", "month"), 4)
+    return _write_and_read(FX.fact_songplays(log, catalog), fresh_dir(spark, "fact_songplays"), ("year", "month"), 4)
 
 
 def lake_music_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, catalog = _inputs(spark, tables_dir)
-    return L.lake_music_star(log, catalog, job_dir(spark, "lake_music_star"))
+    return L.lake_music_star(log, catalog, fresh_dir(spark, "lake_music_star"))
 
 
 def lake_month_refresh_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
                            month: int = DEFAULT_MONTH) -> DataFrame:
     """Build the lake star, then rebuild one month of its time and songplays partitions."""
     log, catalog = _inputs(spark, tables_dir)
-    out = job_dir(spark, "lake_month_refresh")
+    out = fresh_dir(spark, "lake_month_refresh")
     L.lake_music_star(log, catalog, out).collect()
     return L.lake_month_refresh(log, catalog, out, year, month)
 
@@ -155,7 +155,7 @@ def play_time_text_job(spark, tables_dir):
 def staged_events_by_name_job(spark, tables_dir):
     """Empty the staging table, load it by column name and read it back."""
     staged = L.staged_events_by_name(_log(spark, tables_dir))
-    return _write_and_read(staged, job_dir(spark, "staged_events_by_name"))
+    return _write_and_read(staged, fresh_dir(spark, "staged_events_by_name"))
 
 
 def warehouse_music_star_job(spark, tables_dir):

@@ -8,7 +8,7 @@ from starforge.operators.reshape import patch_cells
 from starforge.operators.sinks import CSV_NULL, write_csv
 from starforge.plans.posts import reports as R
 from starforge.plans.posts import wrangle as W
-from starforge.session import ensure_utc, job_dir
+from starforge.session import ensure_utc, fresh_dir
 from starforge.sources.files import scan_csv, scan_json_lines, scan_tsv
 from starforge.sources.tables import read_table
 from starforge.specs import IMAGE_PREDICTIONS_DDL, POST_ARCHIVE_DDL, POST_COUNTERS_DDL
@@ -65,7 +65,7 @@ def clean_posts_job(spark, tables_dir):
 
 def post_master_job(spark, tables_dir):
     master = master_from_tables(spark, tables_dir)
-    out = job_dir(spark, "post_master")
+    out = fresh_dir(spark, "post_master")
     write_csv(master, out)
     return scan_csv(spark, out, POST_MASTER_DDL, multiline=True, null_value=CSV_NULL)
 

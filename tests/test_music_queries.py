@@ -86,9 +86,17 @@ def test_scheduled_rerun_doubles_only_the_fact(spark, sf_dir):
 
 
 def test_lake_rerun_and_month_refresh_are_idempotent(spark, sf_dir):
-    first = sorted(map(tuple, J.lake_music_star_job(spark, sf_dir).collect()))
-    second = sorted(map(tuple, J.lake_music_star_job(spark, sf_dir).collect()))
+    from starforge.plans.music import loads as L
+    from starforge.session import fresh_dir
+    from starforge.sources.tables import read_table
+    log, catalog = read_table(spark, sf_dir, "play_log"), read_table(spark, sf_dir, "song_catalog")
+    out = fresh_dir(spark, "lake-twice")
+    first = sorted(map(tuple, L.lake_music_star(log, catalog, out).collect()))
+    second = sorted(map(tuple, L.lake_music_star(log, catalog, out).collect()))
     assert first == second
-    a = sorted(map(tuple, J.lake_month_refresh_job(spark, sf_dir).collect()))
-    b = sorted(map(tuple, J.lake_month_refresh_job(spark, sf_dir).collect()))
+    a = sorted(map(tuple, L.lake_month_refresh(log, catalog, out, 2018, 11).collect()))
+    b = sorted(map(tuple, L.lake_month_refresh(log, catalog, out, 2018, 11).collect()))
     assert a == b
+    others = [r for r in a if (r[1], r[2]) != (2018, 11)]
+    before = spark.read.parquet(f"{out}/time").where("NOT (year = 2018 AND month = 11)").count()
+    assert sum(r[3] for r in others if r[0] == "time") == before
