@@ -115,3 +115,26 @@ def play_time_text(log: DataFrame) -> DataFrame:
     start = from_epoch_millis("ts")
     return plays(log).select(F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
                              start.alias("start_time"), format_timestamp(start).alias("datetime"))
+
+
+def song_lookup_misses(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plays whose exact (title, artist, duration) lookup finds no song, counted by reason.
+
+    'title': no catalog song has the title; 'artist': the title exists but not under
+    the play's artist name (the artist's first-seen name); 'duration': title and
+    artist exist but no duration equals the play's length.  Each level is a
+    distinct-key table joined once, so no play fans out.
+    """
+    lookup = song_lookup_table(catalog)
+    p = plays(log).select("song", "artist", "length")
+    titles = lookup.select(F.col("title").alias("song")).distinct().withColumn("__t", F.lit(True))
+    pairs = (lookup.select(F.col("title").alias("song"), F.col("name").alias("artist")).distinct()
+             .withColumn("__a", F.lit(True)))
+    exact = (lookup.select(F.col("title").alias("song"), F.col("name").alias("artist"),
+                           F.col("duration").alias("length")).distinct().withColumn("__d", F.lit(True)))
+    checked = (p.join(titles, "song", "left").join(pairs, ["song", "artist"], "left")
+                .join(exact, ["song", "artist", "length"], "left"))
+    reason = (F.when(F.col("__t").isNull(), "title").when(F.col("__a").isNull(), "artist")
+               .when(F.col("__d").isNull(), "duration"))
+    return (checked.where(reason.isNotNull()).groupBy(reason.alias("reason"))
+                   .agg(F.count(F.lit(1)).alias("play_count")))

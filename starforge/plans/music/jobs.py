@@ -218,3 +218,13 @@ def rowstore_music_load_job(spark, tables_dir):
     """Reset the row-store star and load the catalog, then the log file by file."""
     log, catalog = _inputs(spark, tables_dir)
     return rowstore_load(log, catalog, fresh_dir(spark, "rowstore_music_load")).counts()
+
+
+def rowstore_time_job(spark, tables_dir):
+    """The row-store time table: distinct whole-second play times, weekday 'Sun'..'Sat'."""
+    return D.dim_time_play_seconds(_log(spark, tables_dir))
+
+
+def song_lookup_misses_job(spark, tables_dir):
+    log, catalog = _inputs(spark, tables_dir)
+    return FX.song_lookup_misses(log, catalog)

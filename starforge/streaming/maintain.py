@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.session import ensure_utc
 from starforge.streaming.ingest import log_file_stream
 from starforge.streaming.star_state import StarState
 
@@ -15,6 +16,7 @@ def maintain_star_stream(spark: SparkSession, source_root: str, catalog: DataFra
     The micro-batch id is the commit id, so a batch replayed after a restart is
     recognised as committed and skipped.  Runs until the files present are done.
     """
+    ensure_utc(spark)
     state = StarState(spark, root)
     if not state.commits():
         state.load_catalog(catalog)

@@ -30,6 +30,7 @@ from starforge.plans.music.common import plays, user_id_int
 from starforge.plans.music.dimensions import (PLAY_ORDER, dim_artists_first_seen, dim_songs_first_seen,
                                               time_rows)
 from starforge.plans.music.facts import lookup_plays, song_lookup_table
+from starforge.session import ensure_utc
 
 COMMITS_DDL = "batch_id BIGINT, files ARRAY<STRING>, max_songplay_id BIGINT"
 USER_COLUMNS = ("user_id", "first_name", "last_name", "gender", "level")
@@ -160,6 +161,7 @@ def rowstore_load(log: DataFrame, catalog: DataFrame | None, root: str, files_pe
     """Load the catalog (unless already loaded), then the daily log files in file_name order,
     committing every ``files_per_commit`` files.  Files already committed are skipped, so
     calling this again after a stop resumes where it ended."""
+    ensure_utc(log.sparkSession)
     state = StarState(log.sparkSession, root)
     if catalog is not None and not state.commits():
         state.load_catalog(catalog)

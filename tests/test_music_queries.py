@@ -38,6 +38,8 @@ CASES = {
     "star_nonempty_check": J.star_nonempty_check_job,
     "star_constraint_check": J.star_constraint_check_job,
     "rowstore_music_load": J.rowstore_music_load_job,
+    "rowstore_time": J.rowstore_time_job,
+    "song_lookup_misses": J.song_lookup_misses_job,
 }
 
 
