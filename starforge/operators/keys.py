@@ -1,13 +1,16 @@
 """Surrogate keys and one-row-per-key selection.
 
 ``dense_ids`` numbers rows 1..N without gaps and without funnelling the table
-through one partition.  Rows go to one of 65,536 buckets given by the first 16
-bits of an MD5 of their ordered columns, are ranked within their bucket, and are
-shifted by the running total of the sizes of the buckets before them.  The ids
-therefore equal the row number in (bucket, order) order, which any SQL engine
-with MD5 can reproduce; only exact copies share a bucket, so no key, burst or
-skewed value concentrates in one task, and the offset table never exceeds
-65,536 rows.
+through one partition.  Identical rows are first counted with a map-side partial
+aggregate, so a group of copies, however large, travels as one row per map task.
+The distinct rows go to one of 65,536 buckets given by the first 16 bits of an MD5
+of their ordered columns, get a running total of multiplicities within their
+bucket, and are shifted by the total of the buckets before them; each row then
+expands back into its copies with consecutive ids.  The ids equal the row number
+in (bucket, order) order, which any SQL engine with MD5 can reproduce, and the
+offset table never exceeds 65,536 rows.  A group of more than ``PIECE_ROWS``
+copies is cut into pieces placed in buckets of their own, so no task numbers
+or emits more than that many copies of one row.
 """
 
 from __future__ import annotations
@@ -21,13 +24,17 @@ from pyspark.sql import types as T
 from starforge.operators.util import order_columns
 
 _BUCKET = "__bucket"
-_RANK = "__rank"
+_COPIES = "__copies"
 # Separator between the column texts hashed into a bucket (the ASCII unit separator).
 BUCKET_SEPARATOR = "\u001f"
 # Hex digits of the MD5 used as the bucket: 4 digits give 65,536 buckets.
 BUCKET_HEX_DIGITS = 4
+# Largest number of copies of one row numbered and emitted by one task.
+PIECE_ROWS = 1_000_000
+# Room for piece numbers inside the bucket value: bucket * 2**20 + piece.
+PIECE_BITS = 20
 # Bucket value standing for a null bucket; it sorts before every real bucket.
-NULL_BUCKET = -(2 ** 63)
+NULL_BUCKET = -(2 ** 62)
 
 
 def _as_text(df: DataFrame, name: str) -> Column:
@@ -46,40 +53,47 @@ def content_bucket(df: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def dense_ids(df: DataFrame, id_col: str, order: Sequence[str] | None = None, start: int = 1,
-              bucket: Column | None = None, id_type: str = "bigint", distinct: bool = False) -> DataFrame:
+              bucket: Column | None = None, id_type: str = "bigint", distinct: bool = False,
+              piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start .. start + N - 1`` densely.
 
     ``order`` (column names, ascending, nulls first) orders rows inside a bucket and
-    defaults to every column; rows equal in every ordered column receive
-    consecutive ids among themselves.  ``bucket`` overrides the MD5 bucket with
-    any integer expression (for instance one that follows ``order``, to make ids
-    follow ``order`` globally).  With ``distinct`` the rows are made distinct first,
-    inside the same shuffle (equal rows share a bucket).
-
-    The rows are shuffled once, by bucket; the rank window, the bucket sizes and
-    the join with the offsets all reuse that partitioning.  The offset table has
-    one row per non-empty bucket and is joined without a hint, so adaptive
-    execution broadcasts it when its measured size is small.
+    defaults to every column; identical rows receive consecutive ids.  ``bucket``
+    overrides the MD5 bucket with any integer expression of the row below 2**42
+    (for instance one that follows ``order``, to make ids follow ``order`` globally).  With
+    ``distinct`` identical rows are kept once.
+
+    Shuffles: one for the copy count (after map-side partial counting), one by
+    bucket for the numbering; the bucket sizes reuse the second, and the offset
+    table (one row per bucket) is joined without a hint, so adaptive execution
+    broadcasts it when its measured size is small.
     """
     cols = df.columns
     order = list(order if order is not None else cols)
-    if bucket is None:
-        bucket = content_bucket(df, order)
-    bucketed = (df.withColumn(_BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(NULL_BUCKET)))
-                  .repartition(F.col(_BUCKET)))
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
     if distinct:
-        bucketed = bucketed.distinct()
-    sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__size"))
+        counted = counted.withColumn(_COPIES, F.lit(1).cast("bigint"))
+    base = content_bucket(counted, order) if bucket is None else bucket
+    pieces = (counted
+              .withColumn("__piece", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                          F.floor((F.col(_COPIES) - 1) / piece_rows).cast("bigint"))))
+              .withColumn(_COPIES, F.least(F.col(_COPIES) - F.col("__piece") * piece_rows, F.lit(piece_rows)))
+              .withColumn(_BUCKET, F.coalesce(base.cast("bigint") * (2 ** PIECE_BITS) + F.col("__piece"),
+                                              F.lit(NULL_BUCKET) + F.col("__piece")))
+              .drop("__piece")
+              .repartition(F.col(_BUCKET)))
+    sizes = pieces.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("__size"))
     offsets = sizes.select(
         _BUCKET,
         F.coalesce(F.sum("__size").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("__offset"))
-    ranked = bucketed.withColumn(
-        _RANK, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(
-            *[c.asc_nulls_first() for c in order_columns(order)])))
+    within = (Window.partitionBy(_BUCKET).orderBy(*[c.asc_nulls_first() for c in order_columns(order)])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranked = pieces.withColumn("__before", F.coalesce(F.sum(_COPIES).over(within), F.lit(0)))
+    first = F.col("__offset") + F.col("__before") + F.lit(start)
     numbered = ranked.join(offsets, _BUCKET).withColumn(
-        id_col, (F.col("__offset") + F.col(_RANK) + F.lit(start - 1)).cast(id_type))
-    return numbered.select(id_col, *cols)
+        id_col, F.explode(F.sequence(first, first + F.col(_COPIES) - 1)))
+    return numbered.select(F.col(id_col).cast(id_type).alias(id_col), *cols)
 
 
 def continue_ids(target: DataFrame, batch: DataFrame, id_col: str, order: Sequence | None = None,

@@ -173,3 +173,18 @@ def test_check_references_counts_orphans(spark):
     dim = spark.createDataFrame([("A",)], "code string")
     out = quality.check_references(facts, "code", dim, "code").collect()
     assert [(r.code, r.record_count) for r in out] == [("B", 2)]
+
+
+def test_dense_ids_split_a_large_group_of_copies(spark):
+    hot = spark.range(0, 50).select(F.lit("same").alias("v"))
+    rest = spark.range(0, 10).select(F.col("id").cast("string").alias("v"))
+    out = dense_ids(hot.unionByName(rest), "rid", piece_rows=7).collect()
+    assert sorted(r.rid for r in out) == list(range(1, 61))
+    assert sum(1 for r in out if r.v == "same") == 50
+
+
+def test_dense_ids_keep_copies_consecutive_below_the_piece_size(spark):
+    df = spark.createDataFrame([("a",)] * 5 + [("b",)] * 3, "v string")
+    out = dense_ids(df, "rid").orderBy("rid").collect()
+    runs = [r.v for r in out]
+    assert runs in (["a"] * 5 + ["b"] * 3, ["b"] * 3 + ["a"] * 5)
