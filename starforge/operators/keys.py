@@ -138,3 +138,29 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: str, where: Column
     latest = valid.groupBy(*key).agg(F.max(order).alias("__latest"))
     candidates = valid if where is None else valid.where(where)
     return (candidates.join(latest.withColumnRenamed("__latest", order), [*key, order], "left_semi"))
+
+
+def running_totals(df: DataFrame, partition: Sequence[str], order: str, values: dict[str, str],
+                   chunk_rows: int = 100_000, inclusive: bool = True) -> DataFrame:
+    """Add running totals of numeric columns along an integer ``order`` within ``partition``.
+
+    ``values`` maps an output name to the column summed.  Rows are cut into chunks of
+    ``chunk_rows`` consecutive ``order`` values: each chunk is summed (a partial
+    aggregate), the small table of chunk totals gets its own running total, and a
+    window inside each chunk adds the rest.  No window ever holds more than one
+    chunk, however long a partition is.  ``inclusive`` counts the current row.
+    """
+    chunk = F.floor(F.col(order) / chunk_rows).cast("bigint")
+    staged = df.withColumn("__chunk", chunk)
+    per_chunk = staged.groupBy(*partition, "__chunk").agg(*[F.sum(src).alias(f"__c_{out}")
+                                                           for out, src in values.items()])
+    before_chunk = Window.partitionBy(*partition).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(*partition, "__chunk", *[
+        F.coalesce(F.sum(f"__c_{out}").over(before_chunk), F.lit(0)).alias(f"__o_{out}") for out in values])
+    end = 0 if inclusive else -1
+    inside = (Window.partitionBy(*partition, "__chunk").orderBy(order)
+              .rowsBetween(Window.unboundedPreceding, end))
+    summed = staged.select("*", *[F.coalesce(F.sum(src).over(inside), F.lit(0)).alias(f"__w_{out}")
+                                  for out, src in values.items()])
+    joined = summed.join(offsets, [*partition, "__chunk"])
+    return joined.select(*df.columns, *[(F.col(f"__o_{out}") + F.col(f"__w_{out}")).alias(out) for out in values])

@@ -1,18 +1,18 @@
 """Code-label files of a statistical package: ``value NAME`` blocks of ``code = label`` lines.
 
 The file arrives as rows of (file_name, line_no, line).  Comment state and block
-membership are running sums over each file's lines in line order, so the parse
-is a handful of window expressions rather than a line-by-line loop.  Each
-file is one window partition: a label file is a format catalogue of bounded
-size, and many files are parsed in parallel.
+membership are running totals along each file's lines, computed in chunks of
+lines, so the parse is a few aggregates, bounded windows and joins rather than a
+line-by-line loop, and no task holds a whole file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import strip_text
+from starforge.operators.keys import running_totals
 
 # Characters stripped around codes and labels.
 PAD = " \t"
@@ -27,37 +27,43 @@ def _unquote(col):
     return strip_text(F.regexp_replace(t, "''", "'"), PAD)
 
 
-def visible_text(lines: DataFrame) -> DataFrame:
+def visible_text(lines: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
     """Add ``visible``: the line with /* */ comments removed, across line breaks."""
-    w_before = (Window.partitionBy("file_name").orderBy("line_no")
-                .rowsBetween(Window.unboundedPreceding, -1))
     depth = F.regexp_count(F.col("line"), F.lit(r"/\*")) - F.regexp_count(F.col("line"), F.lit(r"\*/"))
-    staged = lines.withColumn("__open_before", F.coalesce(F.sum(depth).over(w_before), F.lit(0)) > 0)
+    staged = running_totals(lines.withColumn("__depth", depth), ["file_name"], "line_no",
+                            {"__depth_before": "__depth"}, chunk_rows, inclusive=False)
     after_close = F.when(F.col("line").contains("*/"), F.regexp_replace("line", r"^.*?\*/", "")).otherwise(F.lit(""))
-    start = F.when(F.col("__open_before"), after_close).otherwise(F.col("line"))
+    start = F.when(F.col("__depth_before") > 0, after_close).otherwise(F.col("line"))
     visible = F.regexp_replace(start, r"/\*.*?(\*/|$)", "")
-    return staged.withColumn("visible", visible).drop("__open_before")
+    return staged.withColumn("visible", visible).drop("__depth", "__depth_before")
 
 
-def parse_value_labels(lines: DataFrame) -> DataFrame:
+def parse_value_labels(lines: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
     """(format, code, label, line_no) for every entry of every ``value`` block.
 
     A block opens at a line whose first word is ``value``; the next word is the
     format.  Following ``code = label`` lines are entries until the first ';',
     which closes the block (a line holding only ';' adds nothing).
+
+    Block numbers and semicolon counts are chunked running totals along each
+    file's lines; every line then meets its block's opening line in one join, so
+    no step holds a whole file.
     """
-    v = visible_text(lines.select("file_name", "line_no", "line"))
+    v = visible_text(lines.select("file_name", "line_no", "line"), chunk_rows)
     fmt = F.regexp_extract("visible", r"^\s*(?i:value)\s+(\S+)", 1)
-    v = v.withColumn("__open", F.when(fmt != "", fmt))
-    w_upto = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    v = (v.withColumn("__block", F.count("__open").over(w_upto))
-          .withColumn("format", F.last("__open", ignorenulls=True).over(w_upto)))
-    w_block_before = (Window.partitionBy("file_name", "__block").orderBy("line_no")
-                      .rowsBetween(Window.unboundedPreceding, -1))
-    has_semicolon = F.col("visible").contains(";").cast("int")
-    v = v.withColumn("__closed_before", F.coalesce(F.sum(has_semicolon).over(w_block_before), F.lit(0)) > 0)
+    v = (v.withColumn("__open", F.when(fmt != "", fmt))
+          .withColumn("__is_open", F.col("__open").isNotNull().cast("int"))
+          .withColumn("__semi", F.col("visible").contains(";").cast("int")))
+    totals = running_totals(v, ["file_name"], "line_no", {"__block": "__is_open", "__semis": "__semi"},
+                            chunk_rows, inclusive=True)
+    openers = totals.where(F.col("__open").isNotNull()).select(
+        "file_name", "__block", F.col("__open").alias("format"), F.col("__semis").alias("__semis_at_open"))
     entry = F.regexp_extract("visible", r"^([^=]*)=(.*)$", 0) != ""
-    entries = v.where((F.col("__block") > 0) & F.col("__open").isNull() & ~F.col("__closed_before") & entry)
+    candidates = totals.where((F.col("__block") > 0) & F.col("__open").isNull() & entry)
+    placed = candidates.join(openers, ["file_name", "__block"])
+    # Semicolon lines after the opening line and before this one close the block.
+    closed_before = (F.col("__semis") - F.col("__semi") - F.col("__semis_at_open")) > 0
+    entries = placed.where(~closed_before)
     return entries.select(
         "format",
         _unquote(F.regexp_extract("visible", r"^([^=]*)=(.*)$", 1)).alias("code"),

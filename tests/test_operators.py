@@ -188,3 +188,17 @@ def test_dense_ids_keep_copies_consecutive_below_the_piece_size(spark):
     out = dense_ids(df, "rid").orderBy("rid").collect()
     runs = [r.v for r in out]
     assert runs in (["a"] * 5 + ["b"] * 3, ["b"] * 3 + ["a"] * 5)
+
+
+def test_running_totals_match_a_plain_window(spark):
+    from pyspark.sql import Window
+    from starforge.operators.keys import running_totals
+    df = spark.range(0, 200).select((F.col("id") % 3).alias("p"), F.col("id").alias("o"), (F.col("id") % 5).alias("v"))
+    w = Window.partitionBy("p").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
+    expected = rows(df.withColumn("t", F.sum("v").over(w)))
+    got = rows(running_totals(df, ["p"], "o", {"t": "v"}, chunk_rows=7).select("p", "o", "v", "t"))
+    assert got == expected
+    w_ex = Window.partitionBy("p").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    expected_ex = rows(df.withColumn("t", F.coalesce(F.sum("v").over(w_ex), F.lit(0))))
+    got_ex = rows(running_totals(df, ["p"], "o", {"t": "v"}, chunk_rows=11, inclusive=False).select("p", "o", "v", "t"))
+    assert got_ex == expected_ex

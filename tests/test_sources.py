@@ -123,3 +123,9 @@ def test_sql_over_views_binds_parameters(spark):
     out = sql_over_views(spark, "SELECT a.k, b.v FROM a JOIN b USING (k) WHERE a.k > :m", {"m": 1},
                          a=spark.range(4).withColumnRenamed("id", "k"), b=pd.DataFrame({"k": [1, 2, 3], "v": list("xyz")}))
     assert sorted(map(tuple, out.collect())) == [(2, "y"), (3, "z")]
+
+
+def test_value_blocks_parse_the_same_across_chunk_boundaries(spark):
+    whole = sorted(map(tuple, parse_value_labels(label_lines(spark)).collect()))
+    for chunk in (1, 3, 4, 7):
+        assert sorted(map(tuple, parse_value_labels(label_lines(spark), chunk_rows=chunk).collect())) == whole
