@@ -60,82 +60,102 @@ def arrivals_star_build(tables: dict[str, DataFrame], out: str) -> DataFrame:
 
 
 def arrivals_star_build_job(spark, tables_dir):
+    """The whole arrivals job: five tables written, read back and checked."""
     return arrivals_star_build(arrivals_star_tables(spark, tables_dir), fresh_dir(spark, "arrivals_star_build"))
 
 
 def parse_value_labels_job(spark, tables_dir):
+    """Every entry of every value block of the code-label file."""
     return labels_from_tables(spark, tables_dir)
 
 
 def dim_country_codes_job(spark, tables_dir):
+    """Country lookup from the label file."""
     return M.country_codes(labels_from_tables(spark, tables_dir))
 
 
 def dim_port_codes_job(spark, tables_dir):
+    """Port lookup from the label file."""
     return M.port_codes(labels_from_tables(spark, tables_dir))
 
 
 def dim_state_codes_job(spark, tables_dir):
+    """State lookup from the label file."""
     return M.state_codes(labels_from_tables(spark, tables_dir))
 
 
 def dim_travel_modes_job(spark, tables_dir):
+    """Travel-mode lookup from the label file."""
     return M.travel_modes(labels_from_tables(spark, tables_dir))
 
 
 def clean_arrivals_job(spark, tables_dir):
+    """Arrival records with a travel mode, dates converted."""
     return M.clean_arrivals(_t(spark, tables_dir, "arrivals"))
 
 
 def fact_arrivals_job(spark, tables_dir):
+    """The sixteen-column arrival fact."""
     return M.fact_arrivals(M.clean_arrivals(_t(spark, tables_dir, "arrivals")))
 
 
 def city_climate_job(spark, tables_dir):
+    """Mean temperature and uncertainty per city and location."""
     return M.city_climate(_t(spark, tables_dir, "city_temperatures"))
 
 
 def dim_country_job(spark, tables_dir):
+    """Country dimension: mean of city means, coordinates and label code."""
     return M.dim_country(M.city_climate(_t(spark, tables_dir, "city_temperatures")),
                          labels_from_tables(spark, tables_dir))
 
 
 def dim_city_demographics_job(spark, tables_dir):
+    """One row per city version with integer measures and group columns."""
     return M.dim_city_demographics(_t(spark, tables_dir, "city_demographics"))
 
 
 def arrivals_by_mode_visa_job(spark, tables_dir):
+    """Arrival records per travel mode and visa category."""
     return M.arrivals_by_mode_visa(_t(spark, tables_dir, "arrivals"))
 
 
 def arrivals_code_orphans_job(spark, tables_dir):
+    """Codes used by arrivals that have no label."""
     return M.arrivals_code_orphans(_t(spark, tables_dir, "arrivals"), labels_from_tables(spark, tables_dir))
 
 
 def missing_readings_by_city_job(spark, tables_dir):
+    """Cities by number of missing temperature readings."""
     return C.missing_readings_by_city(_t(spark, tables_dir, "city_temperatures"))
 
 
 def valid_readings_per_year_job(spark, tables_dir):
+    """Measured temperature readings per year."""
     return C.valid_readings_per_year(_t(spark, tables_dir, "city_temperatures"))
 
 
 def airport_region_rule_job(spark, tables_dir):
+    """Airports whose region code starts with their country code."""
     return C.airport_region_rule(_t(spark, tables_dir, "airports"))
 
 
 def demographic_city_group_sizes_job(spark, tables_dir):
+    """Cities with more demographic rows than groups."""
     return C.demographic_city_group_sizes(_t(spark, tables_dir, "city_demographics"))
 
 
 def duplicate_arrival_ids_job(spark, tables_dir):
+    """Arrival ids occurring more than once."""
     return C.duplicate_arrival_ids(_t(spark, tables_dir, "arrivals"))
 
 
 def column_summary_job(spark, tables_dir):
+    """Count, mean, deviation, minimum and maximum of the numeric arrival columns."""
     return C.column_summary(_t(spark, tables_dir, "arrivals"))
 
 
 def null_counts_job(spark, tables_dir):
+    """Null values per column of the arrival and temperature sources."""
     return C.null_counts({"arrivals": _t(spark, tables_dir, "arrivals"),
                           "city_temperatures": _t(spark, tables_dir, "city_temperatures")})

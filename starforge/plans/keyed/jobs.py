@@ -45,29 +45,35 @@ def keyed_tables_build(log: DataFrame, root: str, database: str = "keyed") -> Da
 
 
 def consolidate_event_files_job(spark, tables_dir):
+    """Lines with an artist written as fully quoted CSV and read back."""
     return consolidate_event_files(_log(spark, tables_dir), fresh_dir(spark, "consolidate_event_files"))
 
 
 def keyed_tables_build_job(spark, tables_dir):
+    """The three key-laid-out session tables and their row counts."""
     return keyed_tables_build(_log(spark, tables_dir), fresh_dir(spark, "keyed_tables_build"))
 
 
 def session_item_lookup_job(spark, tables_dir):
+    """Artist, song and length at the first logged line's session and item."""
     log = _log(spark, tables_dir)
     probe = K.default_probe(log)
     return K.session_item_lookup(log, probe["session_id"], probe["item_in_session"])
 
 
 def user_session_playlist_job(spark, tables_dir):
+    """Songs of the first logged line's user and session, in item order."""
     log = _log(spark, tables_dir)
     probe = K.default_probe(log)
     return K.user_session_playlist(log, probe["user_id"], probe["session_id"])
 
 
 def song_listeners_job(spark, tables_dir):
+    """Every user who played the first logged line's song."""
     log = _log(spark, tables_dir)
     return K.song_listeners(log, K.default_probe(log)["title"])
 
 
 def keyed_rows_upsert_job(spark, tables_dir):
+    """Later files upserted into the session table of earlier ones; last write wins."""
     return K.keyed_rows_upsert(_log(spark, tables_dir), SPLIT_FILE)

@@ -62,23 +62,28 @@ def dim_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_artists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist fields from each artist's greatest song id, written as Parquet and read back."""
     return _write_and_read(D.dim_artists(_catalog(spark, tables_dir)), fresh_dir(spark, "dim_artists"))
 
 
 def dim_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User attributes on each user's latest play, written as Parquet and read back."""
     return _write_and_read(D.dim_users(_log(spark, tables_dir)), fresh_dir(spark, "dim_users"))
 
 
 def dim_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct play instants with calendar parts, written partitioned by year and month."""
     return _write_and_read(D.dim_time(_log(spark, tables_dir)), fresh_dir(spark, "dim_time"), ("year", "month"), 4)
 
 
 def fact_songplays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct catalog-matched plays numbered densely, written partitioned by year and month."""
     log, catalog = _inputs(spark, tables_dir)
     return _write_and_read(FX.fact_songplays(log, catalog), fresh_dir(spark, "fact_songplays"), ("year", "month"), 4)
 
 
 def lake_music_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole lake load: five tables written as partitioned Parquet and counted back."""
     log, catalog = _inputs(spark, tables_dir)
     return L.lake_music_star(log, catalog, fresh_dir(spark, "lake_music_star"))
 
@@ -95,60 +100,73 @@ def lake_month_refresh_job(spark: SparkSession, tables_dir: str, year: int = DEF
 # ---- other load styles ---------------------------------------------------------
 
 def dim_songs_first_seen_job(spark, tables_dir):
+    """Songs as loaded with insert-or-ignore: the first catalog row of each song id wins."""
     return D.dim_songs_first_seen(_catalog(spark, tables_dir))
 
 
 def dim_artists_first_seen_job(spark, tables_dir):
+    """Artists as loaded with insert-or-ignore: the first catalog row of each artist id wins."""
     return D.dim_artists_first_seen(_catalog(spark, tables_dir))
 
 
 def dim_artists_distinct_job(spark, tables_dir):
+    """Every distinct artist tuple of the catalog."""
     return D.dim_artists_distinct(_catalog(spark, tables_dir))
 
 
 def dim_users_first_name_last_level_job(spark, tables_dir):
+    """Users with names from their first play and level from their last play."""
     return D.dim_users_first_name_last_level(_log(spark, tables_dir))
 
 
 def dim_users_latest_event_job(spark, tables_dir):
+    """Users at their latest event of any kind, kept when that event is a play."""
     return D.dim_users_latest_event(_log(spark, tables_dir))
 
 
 def dim_users_by_level_job(spark, tables_dir):
+    """Every distinct user tuple seen on plays (a level change gives another row)."""
     return D.dim_users_by_level(_log(spark, tables_dir))
 
 
 def dim_time_all_events_job(spark, tables_dir):
+    """Distinct whole-second times of all events with calendar parts."""
     return D.dim_time_all_events(_log(spark, tables_dir))
 
 
 def dim_time_per_play_job(spark, tables_dir):
+    """One time row per row of the hashed fact, not made distinct."""
     log, catalog = _inputs(spark, tables_dir)
     return D.dim_time_per_play(FX.fact_songplays_hashed(log, catalog))
 
 
 def fact_songplays_lookup_job(spark, tables_dir):
+    """One row per play line with ids from an exact title, artist and duration lookup."""
     log, catalog = _inputs(spark, tables_dir)
     return FX.fact_songplays_lookup(log, catalog)
 
 
 def fact_songplays_hashed_job(spark, tables_dir):
+    """Every play left-joined on whole-second duration, keyed by an MD5 of session and time."""
     log, catalog = _inputs(spark, tables_dir)
     return FX.fact_songplays_hashed(log, catalog)
 
 
 def fact_hash_key_repeats_job(spark, tables_dir):
+    """Hash keys of the scheduled fact that occur more than once."""
     log, catalog = _inputs(spark, tables_dir)
     return FX.fact_hash_key_repeats(FX.fact_songplays_hashed(log, catalog))
 
 
 def songplay_ids_continued_job(spark, tables_dir):
+    """Later files' plays numbered after the ids of the earlier files' plays."""
     log = _log(spark, tables_dir)
     p = log.where(F.col("page") == "NextSong")
     return FX.songplay_ids_continued(p.where(F.col("file_name") < SPLIT_FILE), p.where(F.col("file_name") >= SPLIT_FILE))
 
 
 def play_time_text_job(spark, tables_dir):
+    """Each play's time as a timestamp and as display text."""
     return FX.play_time_text(_log(spark, tables_dir))
 
 
@@ -159,6 +177,7 @@ def staged_events_by_name_job(spark, tables_dir):
 
 
 def warehouse_music_star_job(spark, tables_dir):
+    """The whole warehouse load: staging, star tables and their row counts."""
     log, catalog = _inputs(spark, tables_dir)
     return L.warehouse_music_star(log, catalog, fresh_dir(spark, "warehouse_music_star"))
 
@@ -172,11 +191,13 @@ def scheduled_music_load_job(spark, tables_dir, run_time: datetime = DEFAULT_RUN
 
 
 def star_nonempty_check_job(spark, tables_dir):
+    """Row counts of the five lake tables; fails when one is empty."""
     log, catalog = _inputs(spark, tables_dir)
     return L.star_nonempty_check(L.lake_star_tables(log, catalog))
 
 
 def star_constraint_check_job(spark, tables_dir):
+    """Null keys, repeated keys and over-long text of the five lake tables."""
     log, catalog = _inputs(spark, tables_dir)
     return L.star_constraint_check(L.lake_star_tables(log, catalog))
 
@@ -184,18 +205,22 @@ def star_constraint_check_job(spark, tables_dir):
 # ---- log reports ------------------------------------------------------------
 
 def dedupe_play_log_job(spark, tables_dir):
+    """One row per logged event (session, item)."""
     return LG.dedupe_play_log(_log(spark, tables_dir))
 
 
 def value_frequencies_job(spark, tables_dir):
+    """Rows per non-null page of the log."""
     return LG.page_frequencies(_log(spark, tables_dir))
 
 
 def approx_listeners_per_song_job(spark, tables_dir):
+    """Estimated distinct listeners and exact play counts per song."""
     return LG.approx_listeners_per_song(_log(spark, tables_dir))
 
 
 def log_file_lateness_job(spark, tables_dir):
+    """Per daily file: lines dated before or after the file's date, and the time range."""
     return LG.log_file_lateness(_log(spark, tables_dir))
 
 
@@ -206,11 +231,13 @@ SPLIT_SONG_PATH = "song_data/M"
 
 
 def songs_insert_ignore_merge_job(spark, tables_dir):
+    """Merge later song files into the song table loaded from earlier ones."""
     return M.songs_insert_ignore_merge(_catalog(spark, tables_dir), SPLIT_SONG_PATH,
                                      fresh_dir(spark, "songs_insert_ignore_merge"))
 
 
 def users_level_upsert_merge_job(spark, tables_dir):
+    """Merge later plays into the user table loaded from earlier ones."""
     return M.users_level_upsert_merge(_log(spark, tables_dir), SPLIT_FILE, fresh_dir(spark, "users_level_upsert_merge"))
 
 
@@ -226,5 +253,6 @@ def rowstore_time_job(spark, tables_dir):
 
 
 def song_lookup_misses_job(spark, tables_dir):
+    """Plays the exact song lookup cannot place, counted by failing part."""
     log, catalog = _inputs(spark, tables_dir)
     return FX.song_lookup_misses(log, catalog)

@@ -59,11 +59,13 @@ def corrected_posts(spark: SparkSession, archive: DataFrame, corrections: DataFr
 # ---- table jobs ------------------------------------------------------------------
 
 def clean_posts_job(spark, tables_dir):
+    """Original posts with names, time, source and stage fixed (from the table)."""
     ensure_utc(spark)
     return W.clean_posts(read_table(spark, tables_dir, "post_archive"))
 
 
 def post_master_job(spark, tables_dir):
+    """The master post table, written as CSV and read back."""
     master = master_from_tables(spark, tables_dir)
     out = fresh_dir(spark, "post_master")
     write_csv(master, out)
@@ -71,53 +73,66 @@ def post_master_job(spark, tables_dir):
 
 
 def top_breeds_job(spark, tables_dir):
+    """The ten most frequent predicted breeds, without 'Unknown'."""
     return R.top_breeds(master_from_tables(spark, tables_dir))
 
 
 def stage_counts_job(spark, tables_dir):
+    """Posts per life stage, without 'None'."""
     return R.stage_counts(master_from_tables(spark, tables_dir))
 
 
 def most_confident_named_job(spark, tables_dir):
+    """The twenty named posts with the most confident breed prediction."""
     return R.most_confident_named(master_from_tables(spark, tables_dir))
 
 
 def top_breed_engagement_job(spark, tables_dir):
+    """Mean reposts and likes of the ten most frequent breeds."""
     return R.top_breed_engagement(master_from_tables(spark, tables_dir))
 
 
 def stage_engagement_job(spark, tables_dir):
+    """Mean reposts and likes per life stage."""
     return R.stage_engagement(master_from_tables(spark, tables_dir))
 
 
 def source_engagement_job(spark, tables_dir):
+    """Post count and mean reposts and likes per posting source."""
     return R.source_engagement(master_from_tables(spark, tables_dir))
 
 
 def stage_shares_job(spark, tables_dir):
+    """Share of posts per life stage."""
     return R.stage_shares(master_from_tables(spark, tables_dir))
 
 
 def likes_reposts_correlation_job(spark, tables_dir):
+    """Correlation of likes and reposts over complete pairs."""
     return R.likes_reposts_correlation(master_from_tables(spark, tables_dir))
 
 
 def post_sample_job(spark, tables_dir, n: int = 5, seed: str = "42"):
+    """A reproducible sample of master posts (smallest MD5 of id and seed)."""
     return R.post_sample(master_from_tables(spark, tables_dir), n, seed)
 
 
 def missing_counters_job(spark, tables_dir):
+    """Posts with no engagement counters."""
     return R.missing_counters(read_table(spark, tables_dir, "post_archive"),
                               read_table(spark, tables_dir, "post_counters"))
 
 
 def multi_stage_posts_job(spark, tables_dir):
+    """Posts carrying more than one stage flag."""
     return R.multi_stage_posts(read_table(spark, tables_dir, "post_archive"))
 
 
 def stage_melt_reconciliation_job(spark, tables_dir):
+    """Stage counts before and after collapsing the stage columns."""
     return R.stage_melt_reconciliation(read_table(spark, tables_dir, "post_archive"))
 
 
 def column_profile_job(spark, tables_dir):
+    """Each archive column's type and non-null count."""
     return R.column_profile(read_table(spark, tables_dir, "post_archive"))
