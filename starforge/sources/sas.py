@@ -34,10 +34,13 @@ def _reader(fmt: str | None, chunk_rows: int, schema: T.StructType, encoding: st
             src = lower.get(name.lower())
             col = chunk[src] if src is not None else pandas.Series([None] * len(chunk), index=chunk.index)
             if is_text:
-                # Character values are blank-padded and a blank value is the format's missing value.
-                col = col.map(lambda v: v.decode("utf-8", "replace") if isinstance(v, bytes) else v)
-                col = col.map(lambda v: v.rstrip() if isinstance(v, str) else None)
-                col = col.map(lambda v: v if v else None).astype(object)
+                # Character values are blank-padded and a blank value is the format's missing value;
+                # the clean-up runs on whole columns with pandas string methods.
+                present = col.dropna()
+                if len(present) and isinstance(present.iloc[0], bytes):
+                    col = col.str.decode("utf-8", "replace")
+                col = col.astype(object).str.rstrip()
+                col = col.where(col.str.len() > 0, None).astype(object)
             else:
                 col = pandas.to_numeric(col, errors="coerce").astype("float64")
             out[name] = col
