@@ -69,8 +69,12 @@ def write_keyed_table(df: DataFrame, path: str, partition_key: Sequence[str], cl
 
 
 def reset_tables(spark: SparkSession, database: str, specs: dict[str, str], location: str) -> None:
-    """Drop and recreate a database's tables from DDL column lists, at explicit locations."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    """Drop and recreate a database's tables from DDL column lists, at explicit locations.
+
+    The database itself is created under ``location`` too, so nothing is written to
+    the process's working directory.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}/_database'")
     for name, ddl in specs.items():
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.sql(f"CREATE TABLE `{database}`.`{name}` ({ddl}) USING parquet "

@@ -29,7 +29,7 @@ def consolidate_event_files(log: DataFrame, out: str) -> DataFrame:
 def keyed_tables_build(log: DataFrame, root: str, database: str = "keyed") -> DataFrame:
     """Drop, rebuild and lay out the three keyed tables; return each table's row count."""
     spark = log.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/_database'")
     counts = []
     for table, build in K.KEYED_BUILDERS.items():
         path = f"{root}/{table.name}"
