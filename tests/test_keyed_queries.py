@@ -41,3 +41,23 @@ def test_playlist_is_in_item_order(spark, sf_dir):
     rows = K.user_session_playlist_job(spark, sf_dir).collect()
     items = [r.item_in_session for r in rows]
     assert items == sorted(items)
+
+
+def test_replaying_a_merge_batch_changes_nothing(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from starforge.plans.music import dimensions as D
+    from starforge.plans.music import merges as MG
+    from starforge.sources.tables import read_table
+    log, catalog = read_table(spark, sf_dir, "play_log"), read_table(spark, sf_dir, "song_catalog")
+    split = "log_data/2018/11/2018-11-16"
+    users = D.dim_users_first_name_last_level(log.where(F.col("file_name") < split))
+    batch = log.where(F.col("file_name") >= split)
+    once = MG.merge_users(users, batch)
+    twice = MG.merge_users(once, batch)
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+    songs = D.dim_songs_first_seen(catalog.where(F.col("file_path") < "song_data/M"))
+    later = catalog.where(F.col("file_path") >= "song_data/M")
+    merged = MG.merge_songs(songs, later)
+    assert sorted(map(tuple, MG.merge_songs(merged, later).collect()), key=repr) == \
+        sorted(map(tuple, merged.collect()), key=repr)
