@@ -22,16 +22,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
+from starforge.llm.joins import small_side
 from starforge.llm.words import Words, mix, slices, window_hashes
 from starforge.session import checkpoint_dir
 from starforge.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BROADCAST_ROWS = 1_000_000
 FREQUENT_USES = 12
 FREQUENT_SHINGLES = 1_000_000
 LEADERS = 3
@@ -165,8 +165,6 @@ def shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     ``folded`` is the parity sketch folded to ``FOLDED_WORDS`` 64-bit words.
     """
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,16 +174,27 @@ def shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("set"), pa.array(sets, pa.list_(pa.int64())), pa.array(folded, pa.list_(pa.int64()))],
                                                  names=["set", "shingles", "folded"])
 
-    return docs.select("doc_id", "text").join(wanted, "doc_id").select("set", "text").mapInArrow(run, "set long, shingles array<long>, folded array<long>")
+    return docs.select("doc_id", "text").join(small_side(wanted), "doc_id").select("set", "text").mapInArrow(run, "set long, shingles array<long>, folded array<long>")
+
+
+def folded_sketches(shingles: DataFrame) -> DataFrame:
+    """``(set, size, word0, ...)``: what a first look at a pair needs."""
+    return shingles.select("set", F.size("shingles").alias("size"), *[F.get("folded", F.lit(i)).alias(f"word{i}") for i in range(FOLDED_WORDS)])
+
+
+def may_link(left: str, right: str) -> Column:
+    """False only where the sizes or the folded sketches' Hamming distance rule a link out."""
+    distance = sum(F.bit_count(F.col(f"{left}.word{i}").bitwiseXOR(F.col(f"{right}.word{i}"))) for i in range(FOLDED_WORDS))
+    low, high = F.col(f"{left}.size"), F.col(f"{right}.size")
+    return (5 * low >= 4 * high) & (5 * high >= 4 * low) & (9 * distance <= low + high)
 
 
 def similar_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of sets whose similarity is 0.8 or more, checked on the shingles."""
     joined = (pairs.join(shingles.select(F.col("set").alias("b"), F.col("shingles").alias("right")), "b")
               .join(shingles.select(F.col("set").alias("a"), F.col("shingles").alias("left")), "a"))
-    low, high = F.least(F.size("left"), F.size("right")), F.greatest(F.size("left"), F.size("right"))
     both = F.size(F.array_intersect("left", "right"))
-    return joined.where(5 * low >= 4 * high).where(100 * both >= 80 * (low + high - both)).select("a", "b")
+    return joined.where(100 * both >= 80 * (F.size("left") + F.size("right") - both)).select("a", "b")
 
 
 def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -201,20 +210,19 @@ def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     ranked = [F.struct(F.xxhash64("set", F.lit(i)), "set") for i in range(LEADERS)]
     leaders = shared.groupBy("block").agg(F.array_distinct(F.array(*[F.min(r)["set"] for r in ranked])).alias("leaders"))
-    stars = similar_pairs(ordered_pairs(shared.join(leaders, "block").select("set", F.explode("leaders").alias("other"))), shingles).checkpoint()
+    sketches = folded_sketches(shingles)
+    tried = ordered_pairs(shared.join(leaders, "block").select("set", F.explode("leaders").alias("other")))
+    tried = (tried.join(sketches.alias("l"), F.col("a") == F.col("l.set")).join(sketches.alias("r"), F.col("b") == F.col("r.set"))
+             .where(may_link("l", "r")).select("a", "b"))
+    stars = similar_pairs(tried, shingles).checkpoint()
 
     named = (shared.join(connected_components(stars).withColumnRenamed("node", "set"), "set", "left")
              .select("block", "set", F.coalesce("component", "set").alias("component")))
     mixed = named.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    words = [F.get("folded", F.lit(i)).alias(f"word{i}") for i in range(FOLDED_WORDS)]
-    rest = (named.join(mixed, "block").join(shingles.select("set", F.size("shingles").alias("size"), *words), "set")
-            .drop("low", "high").checkpoint())
+    rest = named.join(mixed, "block").drop("low", "high").join(sketches, "set").checkpoint()
     left, right = rest.alias("l"), rest.alias("r")
-    distance = sum(F.bit_count(F.col(f"l.word{i}").bitwiseXOR(F.col(f"r.word{i}"))) for i in range(FOLDED_WORDS))
-    near = ((F.col("l.component") < F.col("r.component")) & (5 * F.col("l.size") >= 4 * F.col("r.size"))
-            & (5 * F.col("r.size") >= 4 * F.col("l.size")) & (9 * distance <= F.col("l.size") + F.col("r.size")))
-    pairs = ordered_pairs(left.join(right, (F.col("l.block") == F.col("r.block")) & near)
-                          .select(F.col("l.set").alias("set"), F.col("r.set").alias("other")))
+    apart = (F.col("l.block") == F.col("r.block")) & (F.col("l.component") < F.col("r.component"))
+    pairs = ordered_pairs(left.join(right, apart & may_link("l", "r")).select(F.col("l.set").alias("set"), F.col("r.set").alias("other")))
     return stars.union(similar_pairs(pairs, shingles))
 
 
