@@ -66,8 +66,8 @@ def matching_rule(rules: tuple[tuple[str, str, str], ...]) -> Column:
 
 
 def url_features(urls: DataFrame) -> DataFrame:
-    """``urls`` with the hashed character pieces of host and path, whose ends are marked."""
-    marked = F.concat(F.lit("^"), F.col("host"), F.lit("$"), F.col("path"))
+    """``urls`` with the hashed character pieces of host and path; the ends of every host label are marked."""
+    marked = F.concat(F.lit("^"), F.replace("host", F.lit("."), F.lit("$^")), F.lit("$"), F.col("path"))
     pieces = F.flatten(F.array(*[F.transform(
         F.when(F.length("marked") >= n, F.sequence(F.lit(1), F.length("marked") - n + 1)).otherwise(F.array().cast("array<int>")),
         lambda i, n=n: F.substring(F.col("marked"), i, F.lit(n))) for n in GRAM_SIZES]))
