@@ -59,7 +59,7 @@ def neighbours(docs: DataFrame) -> DataFrame:
     """``docs`` in ranges of ids with ``place`` in its range, and the following document's text as ``next_text``.
 
     The order is by falling doc_id; the first document follows the last.  The document that follows a range's last
-    one is repeated at the end of that range with ``guest`` set.
+    one is repeated at the end of that range with ``guest`` set.  Each range is about one task's work.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     edges = range_edges(docs, "doc_id", 1 + size // RANGE_BYTES)
@@ -69,7 +69,8 @@ def neighbours(docs: DataFrame) -> DataFrame:
     home = F.struct(F.col("own").alias("range"), F.lit(0).alias("guest"))
     visit = F.struct(((F.col("own") + 1) % count).cast("int").alias("range"), F.lit(1).alias("guest"))
     order = Window.partitionBy("range").orderBy("guest", F.desc_nulls_first("doc_id"), "text")
-    return (own.select("doc_id", "text", F.inline(F.when(last, F.array(home, visit)).otherwise(F.array(home)))).where("range is not null")
+    return (own.select("doc_id", "text", F.inline(F.when(last, F.array(home, visit)).otherwise(F.array(home))))
+            .repartition(count, "range")
             .withColumn("place", F.row_number().over(order)).withColumn("next_text", F.lead("text").over(order)))
 
 

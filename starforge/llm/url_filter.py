@@ -47,7 +47,7 @@ attention-span potion tradition translation nationhood foundation education the-
 hathaway-inn habitat wheatfield that-place whatnot winery winter-sports window-repair winding-road sheath heath-walks
 reading-room orchard alpine-club kindergarten bakery-lane pottery football-league rowing sailing-school cathedral village-hall observatory
 """.split()
-SITE_FORMS = ("https://{}.example.com/en/120", "http://www.{}.example.net/de/{}.html", "https://blog.{}.example.org/fr/7/", "https://m.{}.example.net/es/845")
+SITE_FORMS = ("https://{}.example.com/en/120", "http://www.{}.example.net/de/31.html", "https://blog.{}.example.org/fr/7/", "https://m.{}.example.net/es/845")
 
 
 def site_parts(url: str = "url") -> tuple[Column, Column]:
@@ -77,8 +77,10 @@ def url_features(urls: DataFrame) -> DataFrame:
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The small labelled table: ``(url, label)``, 1 for unwanted sites."""
-    rows = [(form.format(name, 31), label) for names, label in ((UNWANTED_SITES, 1.0), (ORDINARY_SITES, 0.0)) for name in names for form in SITE_FORMS]
-    return spark.createDataFrame(rows, "url string, label double").coalesce(1)
+    sites = [spark.range(1).select(F.explode(F.lit(names)).alias("site"), F.lit(label).alias("label"))
+             for names, label in ((UNWANTED_SITES, 1.0), (ORDINARY_SITES, 0.0))]
+    forms = sites[0].union(sites[1]).withColumn("form", F.explode(F.lit(list(SITE_FORMS))))
+    return forms.select(F.replace("form", F.lit("{}"), F.col("site")).alias("url"), "label").coalesce(1)
 
 
 def fit_url_model(labelled: DataFrame) -> LogisticRegressionModel:
