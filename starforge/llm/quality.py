@@ -22,7 +22,7 @@ from starforge.sources.tables import read_table
 WORD_BITS = 20
 SHAPES = 1 << 10
 SAMPLE_PER_GRADE = 3_000
-STEPS = 200
+STEPS = 500
 SPARSITY = 2e-4
 KEEP_AT = 0.5
 
