@@ -16,7 +16,7 @@ def _c(col) -> Column:
 def replace_pattern(col, pattern: str, value: str) -> Column:
     """Replace the whole value by ``value`` when it fully matches ``pattern``."""
     c = _c(col)
-    return F.when(c.rlike(f"^(?:{pattern})$"), F.lit(value)).otherwise(c)
+    return F.when(c.rlike(rf"^(?:{pattern})\z"), F.lit(value)).otherwise(c)
 
 
 def anchor_text(col) -> Column:

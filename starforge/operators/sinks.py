@@ -35,21 +35,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
-                      dynamic: bool = False, salt: int = 1) -> str:
+                      dynamic: bool = False, split_large: bool = False) -> str:
     """Parquet partitioned by ``by``.
 
-    Rows are clustered by the partition columns plus ``salt`` hash slices of the
-    row, so one directory is written by at most ``salt`` tasks and a large
-    partition (a whole month of facts) is not funnelled through one task.  With
-    ``dynamic`` only the partitions present in ``df`` are replaced.
+    Without ``split_large`` one task writes each directory, which suits very many small ones.  With it, adaptive
+    execution splits the rows of a large directory over tasks by size and merges small ones.  With ``dynamic``
+    only the partitions present in ``df`` are replaced.
     """
-    keys = [F.col(c) for c in by]
-    if salt > 1:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt)))
-    # An explicit partition count keeps adaptive execution from merging the
-    # writers of many small directories into one task.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    writer = df.repartition(n, *keys).write.mode(mode).partitionBy(*by)
+    if split_large:
+        laid_out = df.hint("rebalance", *by)
+    else:
+        # An explicit partition count keeps adaptive execution from merging the
+        # writers of many small directories into one task.
+        laid_out = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), *by)
+    writer = laid_out.write.mode(mode).partitionBy(*by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

@@ -44,9 +44,9 @@ def _catalog(spark, tables_dir):
     return read_table(spark, tables_dir, "song_catalog")
 
 
-def _write_and_read(df: DataFrame, path: str, partition_by=None, salt: int = 1) -> DataFrame:
+def _write_and_read(df: DataFrame, path: str, partition_by=None, split_large: bool = False) -> DataFrame:
     if partition_by:
-        write_partitioned(df, path, partition_by, salt=salt)
+        write_partitioned(df, path, partition_by, split_large=split_large)
     else:
         write_parquet(df, path)
     # Read back with the written schema, so partition values are not re-typed by inference.
@@ -73,13 +73,13 @@ def dim_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct play instants with calendar parts, written partitioned by year and month."""
-    return _write_and_read(D.dim_time(_log(spark, tables_dir)), fresh_dir(spark, "dim_time"), ("year", "month"), 4)
+    return _write_and_read(D.dim_time(_log(spark, tables_dir)), fresh_dir(spark, "dim_time"), ("year", "month"), True)
 
 
 def fact_songplays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct catalog-matched plays numbered densely, written partitioned by year and month."""
     log, catalog = _inputs(spark, tables_dir)
-    return _write_and_read(FX.fact_songplays(log, catalog), fresh_dir(spark, "fact_songplays"), ("year", "month"), 4)
+    return _write_and_read(FX.fact_songplays(log, catalog), fresh_dir(spark, "fact_songplays"), ("year", "month"), True)
 
 
 def lake_music_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,10 @@ def lake_star_tables(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def write_lake_table(name: str, df: DataFrame, path: str, files_per_partition: int = 4) -> None:
+def write_lake_table(name: str, df: DataFrame, path: str) -> None:
     spec = next(s for s in LAKE_STAR if s.name == name)
     if spec.partition_by:
-        per = 1 if name == "songs" else files_per_partition
-        write_partitioned(df, path, spec.partition_by, salt=per)
+        write_partitioned(df, path, spec.partition_by, split_large=name != "songs")
     else:
         write_parquet(df, path)
 
@@ -58,24 +58,37 @@ def lake_music_star(log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     return count_tables(log.sparkSession, paths)
 
 
-def lake_month_refresh(log: DataFrame, catalog: DataFrame, out: str, year: int, month: int,
-                       files_per_partition: int = 4) -> DataFrame:
+def _greatest_other_id(spark: SparkSession, path: str, year: int, month: int) -> int:
+    """The greatest fact id outside one month; 0 when there is none or no fact table yet."""
+    try:
+        facts = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return 0
+        raise
+    others = facts.where((F.col("year") != year) | (F.col("month") != month))
+    return others.agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0]
+
+
+def lake_month_refresh(log: DataFrame, catalog: DataFrame, out: str, year: int, month: int) -> DataFrame:
     """Rebuild the (year, month) partitions of ``time`` and ``songplays`` under ``out``.
 
     Only log files under ``log_data/<year>/<MM>/`` are read (a prefix filter the
     scan pushes down), and only plays whose UTC time falls in that month are kept.
     Each table's ``year=<year>/month=<month>`` directory is overwritten as a whole,
     so other months stay untouched and a month with no plays left ends up empty.
+    The month's fact ids follow the greatest id of the other months, so ids stay unique.
     """
     prefix = f"log_data/{year:04d}/{month:02d}/"
     month_log = log.where(F.col("file_name").startswith(prefix))
     ts = F.timestamp_millis("ts")
     in_month = month_log.where((F.year(ts) == year) & (F.month(ts) == month))
     spark = log.sparkSession
-    for name, df in (("time", D.dim_time(in_month)), ("songplays", FX.fact_songplays(in_month, catalog))):
+    taken = _greatest_other_id(spark, f"{out}/songplays", year, month)
+    plays = FX.fact_songplays(in_month, catalog).withColumn("songplay_id", F.col("songplay_id") + taken)
+    for name, df in (("time", D.dim_time(in_month)), ("songplays", plays)):
         part = df.drop("year", "month")
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in part.columns]), F.lit(files_per_partition))
-        part.repartition(files_per_partition, salt).write.mode("overwrite").parquet(
+        part.hint("rebalance").write.mode("overwrite").parquet(
             f"{out}/{name}/year={year}/month={month}")
     rows = []
     for name in ("time", "songplays"):

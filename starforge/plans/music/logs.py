@@ -9,7 +9,7 @@ from starforge.functions import from_epoch_millis
 from starforge.plans.music.common import plays
 
 # Relative standard deviation asked of the listener sketch (4096 registers); 3 sigma is about 5%.
-LISTENER_SKETCH_RSD = 0.02
+LISTENER_SKETCH_BITS = 12
 
 
 def dedupe_play_log(log: DataFrame) -> DataFrame:
@@ -27,14 +27,14 @@ def page_frequencies(log: DataFrame) -> DataFrame:
     return value_frequencies(log, "page", "event_count")
 
 
-def approx_listeners_per_song(log: DataFrame, rsd: float = LISTENER_SKETCH_RSD) -> DataFrame:
-    """Distinct listeners per (artist, song) estimated with HyperLogLog++, plus exact play counts.
+def approx_listeners_per_song(log: DataFrame, sketch_bits: int = LISTENER_SKETCH_BITS) -> DataFrame:
+    """Distinct listeners per (artist, song) estimated with HyperLogLog sketches, plus exact play counts.
 
     One shuffle with map-side partial sketches, whatever the skew of song popularity.
     """
     p = plays(log).where(F.col("userId").isNotNull() & (F.col("userId") != ""))
     return p.groupBy("artist", "song").agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("approx_listeners"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", sketch_bits)).cast("double").alias("approx_listeners"),
         F.count(F.lit(1)).alias("play_count"))
 
 

@@ -1,14 +1,13 @@
 """Code-label files of a statistical package: ``value NAME`` blocks of ``code = label`` lines.
 
 The file arrives as rows of (file_name, line_no, line).  Comment state and block
-membership are running totals along each file's lines, computed in chunks of
-lines, so the parse is a few aggregates, bounded windows and joins rather than a
+membership are carried along each file's lines in chunks, so the parse is a few aggregates, bounded windows and joins rather than a
 line-by-line loop, and no task holds a whole file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import strip_text
@@ -28,14 +27,22 @@ def _unquote(col):
 
 
 def visible_text(lines: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
-    """Add ``visible``: the line with /* */ comments removed, across line breaks."""
-    depth = F.regexp_count(F.col("line"), F.lit(r"/\*")) - F.regexp_count(F.col("line"), F.lit(r"\*/"))
-    staged = running_totals(lines.withColumn("__depth", depth), ["file_name"], "line_no",
-                            {"__depth_before": "__depth"}, chunk_rows, inclusive=False)
+    """Add ``visible``: the line with /* */ comments removed, across line breaks.
+
+    Comments do not nest, so a line starts inside one exactly if the last mark before it is an opening one.  The
+    last mark is looked up within a chunk of lines, then at the ends of earlier chunks.
+    """
+    mark = F.nullif(F.regexp_extract("line", r"(?s)^.*(/\*|\*/)", 1), F.lit(""))
+    staged = lines.withColumn("__mark", mark).withColumn("__chunk", F.floor(F.col("line_no") / chunk_rows))
+    ends = staged.groupBy("file_name", "__chunk").agg(F.max_by("__mark", F.when(F.col("__mark").isNotNull(), F.col("line_no"))).alias("__end"))
+    earlier = Window.partitionBy("file_name").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumn("__carried", F.last("__end", ignorenulls=True).over(earlier)).drop("__end")
+    within = Window.partitionBy("file_name", "__chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("__last", F.last("__mark", ignorenulls=True).over(within)).join(ends, ["file_name", "__chunk"])
     after_close = F.when(F.col("line").contains("*/"), F.regexp_replace("line", r"^.*?\*/", "")).otherwise(F.lit(""))
-    start = F.when(F.col("__depth_before") > 0, after_close).otherwise(F.col("line"))
+    start = F.when(F.coalesce("__last", "__carried") == "/*", after_close).otherwise(F.col("line"))
     visible = F.regexp_replace(start, r"/\*.*?(\*/|$)", "")
-    return staged.withColumn("visible", visible).drop("__depth", "__depth_before")
+    return staged.withColumn("visible", visible).drop("__mark", "__chunk", "__last", "__carried")
 
 
 def parse_value_labels(lines: DataFrame, chunk_rows: int = 100_000) -> DataFrame:

@@ -95,3 +95,9 @@ def test_whole_number_text(spark):
     assert one(spark, SF.whole_number_text("x"), "x double", 105.0) == "105"
     assert one(spark, SF.whole_number_text("x"), "x double", 105.5) == "105.5"
     assert one(spark, SF.whole_number_text("x"), value="ZZ") == "ZZ"
+
+
+def test_replaced_pattern_must_reach_the_end(spark):
+    from starforge.functions.text import replace_pattern
+    rows = spark.createDataFrame([("an",), ("an\n",), ("Ann",)], "name string").select(replace_pattern("name", "[a-z]+", "None").alias("name"))
+    assert [r.name for r in rows.collect()] == ["None", "an\n", "Ann"]

@@ -102,3 +102,42 @@ def test_lake_rerun_and_month_refresh_are_idempotent(spark, sf_dir):
     others = [r for r in a if (r[1], r[2]) != (2018, 11)]
     before = spark.read.parquet(f"{out}/time").where("NOT (year = 2018 AND month = 11)").count()
     assert sum(r[3] for r in others if r[0] == "time") == before
+
+
+def test_month_refresh_keeps_fact_ids_unique(spark, small_dir):
+    """A second month is made by moving copies of the plays 30 days on."""
+    from pyspark.sql import functions as F
+
+    from starforge.plans.music import facts as FX
+    from starforge.plans.music import loads as L
+    from starforge.session import fresh_dir
+    from starforge.sources.tables import read_table
+
+    log, catalog = read_table(spark, small_dir, "play_log"), read_table(spark, small_dir, "song_catalog")
+    later = log.withColumn("ts", F.col("ts") + 30 * 86_400_000).withColumn("file_name", F.replace("file_name", F.lit("/11/"), F.lit("/12/")))
+    both, out = log.unionByName(later), fresh_dir(spark, "two-months")
+    for name, table in (("time", L.D.dim_time(both)), ("songplays", FX.fact_songplays(both, catalog))):
+        L.write_lake_table(name, table, f"{out}/{name}")
+    december = lambda: sorted(map(tuple, spark.read.parquet(f"{out}/songplays").where("month = 12").select("songplay_id", "start_time", "user_id").collect()))
+    before = december()
+    for _ in range(2):
+        L.lake_month_refresh(both, catalog, out, 2018, 11).collect()
+        ids = [r[0] for r in spark.read.parquet(f"{out}/songplays").select("songplay_id").collect()]
+        assert len(before) > 0 and len(ids) > len(before) and len(set(ids)) == len(ids)
+        assert december() == before
+
+
+def test_listener_estimates_at_a_larger_scale(spark, small_dir):
+    """Every estimate is within a tenth of the exact count, songs of few listeners included."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from starforge.plans.music.jobs import approx_listeners_per_song_job
+    from starforge.sources.tables import read_table
+
+    folder = os.path.join(os.path.dirname(small_dir), "sf0.1")
+    exact = (read_table(spark, folder, "play_log").where("page = 'NextSong' and userId <> ''").groupBy("artist", "song")
+             .agg(F.countDistinct("userId").alias("exact")))
+    off = approx_listeners_per_song_job(spark, folder).join(exact, ["artist", "song"]).where("abs(approx_listeners - exact) > 0.1 * exact")
+    assert off.count() == 0

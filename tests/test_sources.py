@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from starforge.operators.sinks import CSV_NULL, read_current, write_csv, write_version
 from starforge.sources.files import scan_csv, scan_json_lines, scan_json_tree
 from starforge.sources.staging import stage_by_name
@@ -129,3 +131,12 @@ def test_value_blocks_parse_the_same_across_chunk_boundaries(spark):
     whole = sorted(map(tuple, parse_value_labels(label_lines(spark)).collect()))
     for chunk in (1, 3, 4, 7):
         assert sorted(map(tuple, parse_value_labels(label_lines(spark), chunk_rows=chunk).collect())) == whole
+
+
+@pytest.mark.parametrize("chunk_rows", [2, 3, 100_000])
+def test_label_comments_do_not_nest(spark, chunk_rows):
+    """A second opening mark changes nothing, and a stray closing mark opens nothing."""
+    text = ["/* old /* note */", "value first", "a = 1 /* kept */", "stray */ ;", "/* value hidden", "b = 2", "still /* open", "*/ value second", "c = 3", ";"]
+    lines = spark.createDataFrame([("made.txt", i + 1, line) for i, line in enumerate(text)], "file_name string, line_no int, line string")
+    found = {(r.format, r.code, r.label) for r in parse_value_labels(lines, chunk_rows).collect()}
+    assert found == {("first", "a", "1"), ("second", "c", "3")}
