@@ -160,6 +160,21 @@ def sketch_blocks(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(run, "block long, set long, others array<long>")
 
 
+def shared_blocks(blocks: DataFrame) -> DataFrame:
+    """``(block, set)`` of blocks with several sets, one block for all those that the same sets share.
+
+    Near-equal sets agree in most of their blocks.  Blocks are renamed by a code of their members, so such
+    repeats fall together; should two codes collide, the joined block only offers more pairs to the checks.
+    """
+    by_block = Window.partitionBy("block")
+    code = F.xxhash64("set")
+    members = blocks.repartition("block").select("block", F.explode(F.concat(F.array("set"), "others")).alias("set"))
+    ends = members.select("set", F.min("set").over(by_block).alias("low"), F.max("set").over(by_block).alias("high"),
+                          F.bit_xor(code).over(by_block).alias("odd"),
+                          F.sum(F.shiftright(code, 32).cast("double")).over(by_block).alias("total"))
+    return ends.where("low < high").select(F.xxhash64("low", "high", "odd", "total").alias("block"), "set").distinct()
+
+
 def shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(set, shingles, folded)`` for the sets of ``wanted (doc_id, set)``, from one document each.
 
@@ -199,11 +214,7 @@ def similar_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 
 def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between distinct sets that join all similar sets into components."""
-    by_block = Window.partitionBy("block")
-    shared = (sketch_blocks(docs, frequent_shingles(sets)).withColumn("least", F.min("set").over(by_block))
-              .where((F.col("set") != F.col("least")) | (F.size("others") > 0))
-              .select("block", "least", F.explode(F.concat(F.array("set"), "others")).alias("set")))
-    shared = shared.select("block", "set").union(shared.select("block", F.col("least").alias("set"))).distinct().checkpoint()
+    shared = shared_blocks(sketch_blocks(docs, frequent_shingles(sets))).checkpoint()
     wanted = (sets.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
               .join(shared.select("set").distinct(), "set").checkpoint())
     shingles = shingle_table(docs, wanted).checkpoint()
