@@ -22,6 +22,14 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
                    for name, df in tables.items()])
 
 
+def checked_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_counts``, computed once and held; fails with ``ValueError`` when a table is empty."""
+    counts = table_counts(tables)
+    held = counts.sparkSession.createDataFrame(counts.collect(), counts.schema)
+    raise_on_empty(held)
+    return held
+
+
 def raise_on_empty(counts: DataFrame) -> None:
     """Fail with ``ValueError`` naming an empty table.  Reads one small row set."""
     empty = counts.where(F.col("row_count") == 0).select("table").limit(1).collect()

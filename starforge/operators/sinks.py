@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.util import read_if_written
 
 # Text written for a null field, so that nulls and empty strings stay apart.
 CSV_NULL = "\\N"
+VERSIONS_DDL = "number BIGINT, path STRING"
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "overwrite",
@@ -19,8 +21,12 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "ov
 
     Leading and trailing blanks are kept (Spark trims them by default) and a null
     is written as ``null_value``, so a read with the same settings gives back
-    exactly what was written.
+    exactly what was written.  Where that is a backslash code, a text that starts
+    with a backslash gets a second one, which ``scan_csv`` takes off again.
     """
+    if null_value.startswith("\\"):
+        df = df.select(*[F.when(F.startswith(name, F.lit("\\")), F.concat(F.lit("\\"), name)).otherwise(F.col(name)).alias(name)
+                         if kind == "string" else F.col(name) for name, kind in df.dtypes])
     (df.write.mode(mode)
        .option("header", True).option("quoteAll", quote_all)
        .option("escape", '"').option("encoding", "UTF-8").option("nullValue", null_value).option("sep", sep)
@@ -93,19 +99,20 @@ def load_replace(df: DataFrame, table: str) -> None:
 def write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new version under ``root`` and then point readers at it.
 
-    The pointer is a one-line text dataset written after the data, so a reader
-    either sees the old complete version or the new complete version.
+    Each version adds a numbered pointer after its data, and none is ever replaced, so a
+    reader always finds a complete version: the one of the greatest number.
     """
     version = f"{root}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
     spark = df.sparkSession
-    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").text(f"{root}/_current")
+    last = read_if_written(spark, f"{root}/_versions", VERSIONS_DDL).agg(F.max("number")).first()[0] or 0
+    spark.createDataFrame([(last + 1, version)], VERSIONS_DDL).coalesce(1).write.mode("append").parquet(f"{root}/_versions")
     return version
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """Read the version that ``root``'s pointer names."""
-    version = spark.read.text(f"{root}/_current").first()[0]
+    """Read the version that ``root``'s latest pointer names."""
+    version = spark.read.schema(VERSIONS_DDL).parquet(f"{root}/_versions").agg(F.max_by("path", "number")).first()[0]
     return spark.read.parquet(version)
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,3 +22,13 @@ def anti_join_null_safe(left, right, key):
         piece = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
         cond = piece if cond is None else cond & piece
     return left.join(renamed, cond, "left_anti")
+
+
+def read_if_written(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing has been written yet."""
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)

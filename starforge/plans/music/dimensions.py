@@ -39,10 +39,11 @@ def _artist_columns() -> list:
 
 def dim_artists(catalog: DataFrame) -> DataFrame:
     """Artist fields from the rows holding each artist's greatest song id; ties survive."""
-    # Projecting and de-duplicating first collapses copied song files map-side.
-    rows = catalog.select("song_id", *_artist_columns()).distinct()
+    # One row per version of an artist, with its greatest song id, leaves the map side.
+    rows = (catalog.select("song_id", *_artist_columns()).groupBy("artist_id", "name", "location", "latitude", "longitude")
+            .agg(F.max("song_id").alias("song_id")))
     top = latest_per_key(rows, ["artist_id"], "song_id")
-    return top.select("artist_id", "name", "location", "latitude", "longitude").distinct()
+    return top.select("artist_id", "name", "location", "latitude", "longitude")
 
 
 def dim_artists_distinct(catalog: DataFrame) -> DataFrame:
@@ -70,17 +71,19 @@ def _user_columns() -> list:
 
 def dim_users(log: DataFrame) -> DataFrame:
     """Attributes on each user's latest play; plays tied on the latest ts all count."""
-    # Projecting and de-duplicating first collapses repeated lines map-side.
-    p = plays(log).withColumn("user_id", user_id_int()).select("ts", *_user_columns()).distinct()
+    # One row per version of a user, with its latest time, leaves the map side.
+    p = (plays(log).withColumn("user_id", user_id_int()).select("ts", *_user_columns())
+         .groupBy("user_id", "first_name", "last_name", "gender", "level").agg(F.max("ts").alias("ts")))
     latest = latest_per_key(p, ["user_id"], "ts")
-    return latest.select("user_id", "first_name", "last_name", "gender", "level").distinct()
+    return latest.select("user_id", "first_name", "last_name", "gender", "level")
 
 
 def dim_users_latest_event(log: DataFrame) -> DataFrame:
     """Attributes at each user's latest event of any kind, kept only when it is a play."""
-    events = log.withColumn("user_id", user_id_int()).select("ts", "page", *_user_columns()).distinct()
+    events = (log.withColumn("user_id", user_id_int()).select("ts", "page", *_user_columns())
+              .groupBy("page", "user_id", "first_name", "last_name", "gender", "level").agg(F.max("ts").alias("ts")))
     latest = latest_per_key(events, ["user_id"], "ts", where=F.col("page") == "NextSong")
-    return latest.select("user_id", "first_name", "last_name", "gender", "level").distinct()
+    return latest.select("user_id", "first_name", "last_name", "gender", "level")
 
 
 def dim_users_by_level(log: DataFrame) -> DataFrame:

@@ -122,11 +122,11 @@ def song_lookup_misses(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
     'title': no catalog song has the title; 'artist': the title exists but not under
     the play's artist name (the artist's first-seen name); 'duration': title and
-    artist exist but no duration equals the play's length.  Each level is a
-    distinct-key table joined once, so no play fans out.
+    artist exist but no duration equals the play's length.  Plays are counted per
+    (song, artist, length) before the joins, so a hit song is one row there.
     """
     lookup = song_lookup_table(catalog)
-    p = plays(log).select("song", "artist", "length")
+    p = plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
     titles = lookup.select(F.col("title").alias("song")).distinct().withColumn("__t", F.lit(True))
     pairs = (lookup.select(F.col("title").alias("song"), F.col("name").alias("artist")).distinct()
              .withColumn("__a", F.lit(True)))
@@ -137,4 +137,4 @@ def song_lookup_misses(log: DataFrame, catalog: DataFrame) -> DataFrame:
     reason = (F.when(F.col("__t").isNull(), "title").when(F.col("__a").isNull(), "artist")
                .when(F.col("__d").isNull(), "duration"))
     return (checked.where(reason.isNotNull()).groupBy(reason.alias("reason"))
-                   .agg(F.count(F.lit(1)).alias("play_count")))
+                   .agg(F.sum("plays").alias("play_count")))

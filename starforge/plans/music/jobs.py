@@ -186,8 +186,7 @@ def scheduled_music_load_job(spark, tables_dir, run_time: datetime = DEFAULT_RUN
     """Reset the scheduled tables and perform one run for ``run_time``."""
     log, catalog = _inputs(spark, tables_dir)
     L.scheduled_reset(spark, fresh_dir(spark, "scheduled_music_load"))
-    counts = L.scheduled_run(log, catalog, run_time)
-    return spark.createDataFrame(counts.collect(), counts.schema)
+    return L.scheduled_run(log, catalog, run_time)
 
 
 def star_nonempty_check_job(spark, tables_dir):

@@ -13,6 +13,7 @@ from starforge.operators.sinks import (load_append, load_replace, read_jdbc, res
                                       write_parquet, write_partitioned)
 from starforge.plans.music import dimensions as D
 from starforge.plans.music import facts as FX
+from starforge.session import checkpoint_dir
 from starforge.sources.staging import stage_by_name
 from starforge.specs import LAKE_STAR
 
@@ -208,24 +209,21 @@ def scheduled_run(log: DataFrame, catalog: DataFrame, run_time: datetime, databa
     load_replace(catalog, f"{database}.staging_songs")
     events = spark.table(f"{database}.staging_events")
     songs = spark.table(f"{database}.staging_songs")
-    fact = FX.fact_songplays_hashed(events, songs)
+    checkpoint_dir(spark)
+    fact = FX.fact_songplays_hashed(events, songs).checkpoint()
     load_append(fact, f"{database}.songplays")
     load_replace(D.dim_songs(songs), f"{database}.songs")
     load_replace(D.dim_artists_distinct(songs), f"{database}.artists")
     load_replace(D.dim_users_by_level(events), f"{database}.users")
-    load_replace(D.dim_time_per_play(FX.fact_songplays_hashed(events, songs)), f"{database}.time")
-    counts = quality.table_counts({t: spark.table(f"{database}.{t}") for t in SCHEDULED_STAR})
-    quality.raise_on_empty(counts)
-    return counts
+    load_replace(D.dim_time_per_play(fact), f"{database}.time")
+    return quality.checked_counts({t: spark.table(f"{database}.{t}") for t in SCHEDULED_STAR})
 
 
 # ---- checks ------------------------------------------------------------------
 
 def star_nonempty_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count per star table; raises when any of them, the fact included, is empty."""
-    counts = quality.table_counts(tables).withColumn("passed", F.col("row_count") > 0)
-    quality.raise_on_empty(counts)
-    return counts
+    return quality.checked_counts(tables).withColumn("passed", F.col("row_count") > 0)
 
 
 def star_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:

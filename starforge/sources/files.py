@@ -13,14 +13,19 @@ def scan_csv(spark: SparkSession, path: str | list[str], ddl: str, sep: str = ",
     """Headed delimited text.  Quotes inside fields are doubled; ``multiline`` allows
     quoted line breaks (such files are read whole, one task per file).  Blanks
     around values are kept.  With ``null_value`` only that text reads as null and
-    an empty field stays an empty string."""
+    an empty field stays an empty string.  Where it is a backslash code like ``\\N``,
+    two backslashes at the start of a text stand for one."""
     reader = (spark.read.schema(schema_of(ddl))
               .option("header", header).option("sep", sep).option("quote", '"').option("escape", '"')
               .option("multiLine", multiline).option("mode", "PERMISSIVE").option("encoding", "UTF-8")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    return reader.csv(path)
+    df = reader.csv(path)
+    if null_value is None or not null_value.startswith("\\"):
+        return df
+    return df.select(*[F.when(F.startswith(name, F.lit("\\\\")), F.substring(name, 2, 1 << 30)).otherwise(F.col(name)).alias(name)
+                       if kind == "string" else F.col(name) for name, kind in df.dtypes])
 
 
 def scan_tsv(spark: SparkSession, path: str | list[str], ddl: str, null_value: str | None = None) -> DataFrame:

@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import from_epoch_whole_seconds
+from starforge.operators.util import read_if_written
 from starforge.plans.music.common import plays, user_id_int
 from starforge.plans.music.dimensions import (PLAY_ORDER, dim_artists_first_seen, dim_songs_first_seen,
                                               time_rows)
@@ -83,10 +83,7 @@ class StarState:
     def commits(self, refresh: bool = False) -> list:
         """Committed batches, one small row each, oldest first (read once, then kept)."""
         if self._commits is None or refresh:
-            try:
-                rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
-            except AnalysisException:
-                rows = []
+            rows = read_if_written(self.spark, f"{self.root}/_commits", COMMITS_DDL).collect()
             self._commits = sorted(rows, key=lambda r: r.batch_id)
         return self._commits
 

@@ -68,7 +68,8 @@ def test_label_file_read_from_text_matches_line_rows(spark):
 
 def test_csv_round_trip_is_exact(spark):
     # Made-up text with commas, doubled quotes, a line break, blanks and accents.
-    rows = [("a,b", None, 'say "hi"\nnext', 1), ("", "x", " Straße ", None), ("\t", "Ünïcode", "", 3)]
+    rows = [("a,b", None, 'say "hi"\nnext', 1), ("", "x", " Straße ", None), ("\t", "Ünïcode", "", 3),
+            ("\\N", "\\\\N", "C:\\dir", 4)]
     df = spark.createDataFrame(rows, "s string, t string, u string, n bigint")
     out = tempfile.mkdtemp(prefix="csv-") + "/t"
     write_csv(df, out, quote_all=True)
