@@ -1,10 +1,9 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is a bag of lower-case words, each weighted by its count.  A sample draws for every word two gamma
-variates and a shift from hashes of the word, turns the weight into a level and a race time, and keeps the word and
-level that finish first.  Two documents keep the same pair with a probability equal to their generalised Jaccard
-similarity (summed smaller weights over summed greater weights).  Words are dealt to ``GROUPS`` groups with
-``SAMPLES`` samples each, so that a word takes part in few draws; the share of equal samples is the estimate.
+A document is a bag of lower-case words, each weighted by its count.  A sample hashes every word once for each level
+from 1 to its weight and keeps the word and level of least hash.  Two documents keep the same pair with a probability
+equal to their generalised Jaccard similarity (summed smaller weights over summed greater weights).  Each of the
+``SAMPLES`` samples draws over all words of the document; the share of equal samples is the estimate.
 
 Everything is DataFrame expressions over documents kept in ranges of neighbouring ids.
 """
@@ -17,31 +16,12 @@ from pyspark.sql import functions as F
 from starforge.llm.ranges import range_edges, range_of
 from starforge.sources.tables import read_table
 
-GROUPS = 16
-SAMPLES = 4
+SAMPLES = 64
 CODE_BITS = 20
 RANGE_BYTES = 4 << 20
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def uniform(bits: Column) -> Column:
-    """A number in (0, 1) from 32 bits."""
-    return (bits.cast("double") + 0.5) / float(1 << 32)
-
-
-def race(term: Column, log_weight: Column, sample: int) -> Column:
-    """One draw as a sortable integer: the race time above, a code of word and level below."""
-    low = lambda h: h.bitwiseAND(F.lit(0xFFFFFFFF))
-    first, second, third = (F.xxhash64(term, F.lit(3 * sample + i)) for i in range(3))
-    rate = -F.ln(uniform(F.shiftrightunsigned(first, 32)) * uniform(low(first)))
-    log_size = F.ln(-F.ln(uniform(F.shiftrightunsigned(second, 32)) * uniform(low(second))))
-    shift = uniform(low(third))
-    level = F.floor(log_weight / rate + shift)
-    time = log_size - rate * (level - shift + 1)
-    code = F.xxhash64(term, level).bitwiseAND(F.lit((1 << CODE_BITS) - 1))
-    return F.shiftleft(F.floor((F.greatest(time, F.lit(-2000.0)) + 2048) * float(1 << 30)), CODE_BITS).bitwiseOR(code)
-
-
 def likeness(left: Column, right: Column) -> Column:
     """Share of equal samples among those that either document has; two documents without words are alike."""
     either = F.size(F.filter(F.zip_with(left, right, lambda a, b: (a >= 0) | (b >= 0)), lambda used: used))
@@ -50,7 +30,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def as_text(codes: Column) -> Column:
-    """Samples as fixed-width hexadecimal; a group without words shows dots."""
+    """Samples as fixed-width hexadecimal; a text without words shows dots."""
     width = CODE_BITS // 4
     return F.array_join(F.transform(codes, lambda c: F.when(c < 0, "." * width).otherwise(F.lower(F.lpad(F.hex(c), width, "0")))), "")
 
@@ -79,14 +59,11 @@ def fingerprint_samples(texts: DataFrame) -> DataFrame:
     words = texts.select("range", "place", "version", F.explode(F.split(F.lower("text"), SPACES)).alias("word")).where("word <> ''")
     terms = (words.select("range", "place", "version", F.xxhash64("word").alias("term"))
              .groupBy("range", "place", "version", "term").agg(F.count("*").alias("weight")))
-    best = (terms.withColumn("log_weight", F.ln(F.col("weight").cast("double")))
-            .groupBy("range", "place", "version", F.pmod("term", F.lit(GROUPS)).cast("int").alias("group"))
-            .agg(*[F.min(race(F.col("term"), F.col("log_weight"), s)).alias(f"s{s}") for s in range(SAMPLES)]))
-    code = [F.col(f"s{s}").bitwiseAND(F.lit((1 << CODE_BITS) - 1)) for s in range(SAMPLES)]
-    found = best.groupBy("range", "place", "version").agg(F.map_from_entries(F.collect_list(F.struct("group", F.array(*code)))).alias("codes"))
-    none = F.array(*[F.lit(-1).cast("long")] * SAMPLES)
-    samples = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(GROUPS - 1)), lambda g: F.coalesce(F.try_element_at("codes", g), none)))
-    return found.select("range", "place", "version", samples.alias("samples"))
+    levels = terms.select("range", "place", "version", "term", F.explode(F.sequence(F.lit(1).cast("long"), "weight")).alias("level"))
+    least = (levels.select("range", "place", "version", F.xxhash64("term", "level").alias("pair"))
+             .groupBy("range", "place", "version").agg(*[F.min(F.xxhash64(F.lit(s), "pair")).alias(f"s{s}") for s in range(SAMPLES)]))
+    codes = F.array(*[F.col(f"s{s}").bitwiseAND(F.lit((1 << CODE_BITS) - 1)) for s in range(SAMPLES)])
+    return least.select("range", "place", "version", codes.alias("samples"))
 
 
 def compare_fingerprints(docs: DataFrame) -> DataFrame:
@@ -105,7 +82,7 @@ def compare_fingerprints(docs: DataFrame) -> DataFrame:
         F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("text")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text"))))
     samples = fingerprint_samples(placed.select("range", "place", F.inline(versions)))
     pairs = samples.groupBy("range", "place").agg(*[F.max(F.when(F.col("version") == v, F.col("samples"))).alias(n) for v, n in enumerate(("own", "changed"))])
-    empty = F.array(*[F.lit(-1).cast("long")] * (GROUPS * SAMPLES))
+    empty = F.array(*[F.lit(-1).cast("long")] * SAMPLES)
     facts = placed.select("range", "place", "guest", "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"))
     joined = facts.join(pairs, ["range", "place"], "left").withColumns({"own": F.coalesce("own", empty), "changed": F.coalesce("changed", empty)})
     following = F.lead("own").over(Window.partitionBy("range").orderBy("place"))

@@ -155,6 +155,11 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     assert all(len(prints) == 1 for prints in by_text.values())
 
 
+def test_repeated_words_weigh_in_fingerprints(spark):
+    rows = [(side, "same " * 6000 + " ".join(f"w{side}x{i}" for i in range(30))) for side in (1, 2)]
+    assert all(r.near_next > 0.9 for r in compare_fingerprints(frame(spark, rows)).collect())
+
+
 def test_grades_hold_on_unseen_documents(spark):
     rng = random.Random(8)
     plain = [f"word{i}" for i in range(400)]
