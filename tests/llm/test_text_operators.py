@@ -1,6 +1,7 @@
 """Brute-force comparisons and round trips on small rows; all texts here are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -135,6 +136,21 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert found == {(1, 0), (2, 1), (3, 2)}
 
 
+def test_passages_are_found_wherever_words_changed(spark):
+    """A stretch of 13 words out of a longer item and whole items of 1 to 12 words, with every choice of changed words."""
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in (*range(1, 13), 40)}
+    rows, expected = [], set()
+    for n, item in items.items():
+        passage = item[10:23] if n == 40 else item
+        for changed in itertools.combinations(range(len(passage)), 2 if n >= 10 else 1 if n >= 5 else 0):
+            expected.add((len(rows), n))
+            words = ["other" if i in changed else word for i, word in enumerate(passage)]
+            rows.append((len(rows), " ".join(["before"] * 5 + words + ["after"] * 5)))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(frame(spark, rows), benchmark).collect()} == expected
+    assert find_leaks(frame(spark, rows), benchmark.where("item_id < 0")).count() == 0
+
+
 def test_fingerprints_estimate_weighted_similarity(spark):
     rows = [r for r in made_documents(3, 60) if r[0] != 9006]
     found = {r.doc_id: r for r in compare_fingerprints(frame(spark, rows)).collect()}
