@@ -1,8 +1,9 @@
 """Main text of web pages, by scoring the element tree.
 
 Every block with text of its own passes points for length and commas to its ancestors, half as many at each
-step up, discounted by the share of its text inside links.  The best container is kept with the siblings that
-score well enough; navigation, notices, adverts, forms and comments are left out before.
+step up, discounted by the share of its text inside links.  An article element around the best container is kept with
+the siblings that score well enough; without one, all that lies beside the best container is kept except lists of links,
+and the headings above it.  Navigation, notices, adverts, forms and comments are left out before.
 """
 
 from __future__ import annotations
@@ -27,6 +28,13 @@ SKIPPED_NAMES = frozenset(
     """ad ads adbox advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies respond share sharing sidebar
     social sponsor sponsored subscribe toolbar widget""".split())
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
+#: Words that leave the meaning of a name as it is: "main-menu" is a menu, but "with-sidebar" is no sidebar.
+PLAIN_NAMES = frozenset(
+    """area bar block bottom box buttons container content form global inner items left links list main outer page post posts primary right
+    secondary section signup site slot top wrap wrapper""".split())
+ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIBLING_SHARE = 0.2
 LEVELS = 4
 
@@ -34,11 +42,12 @@ LEVELS = 4
 class Node:
     """An element: its children are texts and elements, in page order."""
 
-    __slots__ = ("tag", "parent", "children", "skipped", "score")
+    __slots__ = ("tag", "parent", "children", "skipped", "names", "score")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool):
         self.tag, self.parent, self.skipped = tag, parent, skipped
         self.children: list[Node | str] = []
+        self.names: frozenset[str] = frozenset()
         self.score = 0.0
 
 
@@ -48,6 +57,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.node = Node("html", None, False)
+        self.named: list[Node] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDS_PARAGRAPH:
@@ -56,7 +66,10 @@ class TreeBuilder(HTMLParser):
             self.leave(tag, frozenset(("ul", "ol", "dl", "table")))
         if tag in ("html", "body"):
             return
-        child = Node(tag, self.node, self.node.skipped or tag in SKIPPED or unwanted(attrs))
+        child = Node(tag, self.node, self.node.skipped or tag in SKIPPED or hidden(attrs))
+        if not child.skipped and (names := names_beside(attrs)):
+            child.names = names
+            self.named.append(child)
         self.node.children.append(child)
         if tag not in VOID:
             self.node = child
@@ -77,19 +90,55 @@ class TreeBuilder(HTMLParser):
         self.node.children.append(data)
 
 
-def unwanted(attrs: list[tuple[str, str | None]]) -> bool:
+def hidden(attrs: list[tuple[str, str | None]]) -> bool:
     """Whether an element's attributes mark it as hidden or as something beside the article."""
     for name, value in attrs:
         value = (value or "").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in SKIPPED_ROLES:
             return True
-        if name in ("class", "id") and not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", value)):
-            return True
         if name == "style" and "display:none" in value.replace(" ", ""):
             return True
     return False
 
 
+def names_beside(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """The names on the list that a whole class name or id of an element stands for."""
+    found: set[str] = set()
+    for name, value in attrs:
+        if name in ("class", "id") and value:
+            for whole in value.lower().split():
+                pieces = set(re.findall("[a-z0-9]+", whole))
+                if pieces <= SKIPPED_NAMES | PLAIN_NAMES:
+                    found |= pieces & SKIPPED_NAMES
+    return frozenset(found)
+
+
+def text_size(top: Node) -> tuple[int, int]:
+    """Characters of the kept text below an element, and how many of them lie in links."""
+    sizes = [(len(item), linked) for item, _, linked in walk(top) if isinstance(item, str) and not item.isspace()]
+    return sum(size for size, _ in sizes), sum(size for size, linked in sizes if linked)
+
+
+def skip_named(root: Node, named: list[Node]) -> None:
+    """Skip elements by name, but not one around most of the page's text unless an article lies elsewhere.
+
+    Readers' comments are skipped however long they are.
+    """
+    for node in named:
+        node.skipped = not COMMENT_NAMES.isdisjoint(node.names)
+    others = [node for node in named if not node.skipped]
+    if not others:
+        return
+    whole = text_size(root)[0]
+    articles = [item for item, _, _ in walk(root) if isinstance(item, Node) and item.tag in ARTICLES]
+    for node in others:
+        if 2 * text_size(node)[0] <= whole:
+            node.skipped = True
+        else:
+            around = set(ancestors(node))
+            node.skipped = any(article not in around and node not in ancestors(article) for article in articles)
+
+
 def walk(top: Node) -> Iterator[tuple[Node | str, Node, bool]]:
     """Every kept text and element below ``top`` in page order, with its parent and whether it lies in a link."""
     stack: list[tuple[Node | str, Node, bool]] = [(child, top, False) for child in reversed(top.children)]
@@ -148,15 +197,31 @@ def best_containers(root: Node) -> list[Node]:
             target, share = target.parent, share / 2
     scored = {node for block in blocks for node in ancestors(block)}
     best = max(scored, key=lambda node: node.score)
-    article = next((node for node in ancestors(best) if node.tag in ("article", "main")), None)
+    article = next((node for node in ancestors(best) if node.tag in ARTICLES), None)
     best = article or best
     if best.parent is None:
         return [best]
+    if article is None:
+        return with_surroundings(best)
     enough = SIBLING_SHARE * best.score
     return [c for c in best.parent.children if isinstance(c, Node) and not c.skipped
             and (c is best or c.score >= enough or c.tag == "p" and c in blocks and blocks[c][0] > 80 and blocks[c][2] < blocks[c][0] / 4)]
 
 
+def with_surroundings(best: Node) -> list[Node]:
+    """The parent of the best container without its lists of links, after the headings that stand above it."""
+    for child in best.parent.children:
+        if isinstance(child, Node) and child is not best and child.tag not in INLINE and not child.skipped:
+            size, linked = text_size(child)
+            child.skipped = child.tag not in HEADINGS and 2 * linked > size
+    kept, node = [best.parent], best.parent
+    while node.parent is not None:
+        before = node.parent.children[:node.parent.children.index(node)]
+        kept = [c for c in before if isinstance(c, Node) and c.tag in HEADINGS and not c.skipped] + kept
+        node = node.parent
+    return kept
+
+
 def ancestors(node: Node | None) -> Iterator[Node]:
     while node is not None:
         yield node
@@ -168,6 +233,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    skip_named(builder.root, builder.named)
     return " ".join(filter(None, map(text_of, best_containers(builder.root))))
 
 

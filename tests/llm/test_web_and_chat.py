@@ -53,6 +53,21 @@ PAGE = """<html><head><title>t</title><script>var a="</p>";</script></head><body
 <aside>More</aside><footer>&copy; us</footer>"""
 
 
+LONG = "A long paragraph, with commas, and more of the same. " * 12
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    (f'<div class="content with-sidebar"><p>{LONG}</div><div class="sidebar">Other</div>', LONG),
+    (f'<article class="post has-comments"><p>{LONG}<div class="post-comments"><p>{LONG * 3}</div></article>', LONG),
+    (f'<main><div class="sidebar"><p>{LONG}</div></main>', LONG),
+    (f'<article><p>{LONG}</article><div class="sidebar"><p>{LONG * 3}</div>', LONG),
+    (f'<div><h1>Title</h1><div><h2>One</h2><div><p>{LONG}</div><h2>Two</h2><div><p>Short.</div><ul><li><a href="/">Home</a></ul></div></div>',
+     f"Title One {LONG}Two Short."),
+    (f'<h1>Title</h1><div><p>{LONG}</div><section>Short.</section>', f"Title {LONG}Short.")])
+def test_nothing_of_the_article_is_lost(html, text):
+    assert main_text(html) == text.strip()
+
+
 @pytest.mark.parametrize(("html", "text"), [
     (PAGE, "Title First boldpart, one & two line Second."), (None, ""), ("", ""), ("plain words", "plain words"), ("<p>cut <b>off &am", "cut off &am"),
     ("<nav>only a menu</nav>", ""), ("<div>" * 3000 + "deep" + "</div>" * 3000, "deep")])
