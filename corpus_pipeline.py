@@ -17,10 +17,21 @@ from starforge.llm.jaccard_join import jaccard_components
 from starforge.llm.joins import small_side
 from starforge.llm.quality import safety_grades, select_documents
 from starforge.llm.repeats import remove_repeats
-from starforge.session import fresh_dir
+from starforge.session import checkpoint_dir, fresh_dir
 from starforge.sources.tables import read_table
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id for every row: those without one get ids of their own above the greatest."""
+    top, missing = docs.agg(F.coalesce(F.max("doc_id"), F.lit(-1)), F.count_if(F.col("doc_id").isNull())).first()
+    if not missing:
+        return docs
+    checkpoint_dir(docs.sparkSession)
+    # Saved, so that later reads see the same ids.
+    named = docs.where("doc_id is null").withColumn("doc_id", F.monotonically_increasing_id() + top + 1).checkpoint()
+    return docs.where("doc_id is not null").unionByName(named)
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that are probably sound and harmless, judged by a model of the rated ones among them."""
     return select_documents(docs, docs, safety_grades(read_table(spark, tables_dir, "labels"))).select(docs.columns)
@@ -28,6 +39,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of least id of each group of near-equal documents.  Rows of one id stay together."""
+    docs = with_ids(docs)
     extra = jaccard_components(docs).where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
     return docs.join(small_side(extra), "doc_id", "left_anti").select(docs.columns)
 
@@ -41,6 +53,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
+    docs = with_ids(docs)
     leaks = find_leaks(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct().checkpoint()
     return docs.join(small_side(leaks), "doc_id", "left_anti").select(docs.columns)
 
