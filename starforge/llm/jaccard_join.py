@@ -178,18 +178,27 @@ def shared_blocks(blocks: DataFrame) -> DataFrame:
 def shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(set, shingles, folded)`` for the sets of ``wanted (doc_id, set)``, from one document each.
 
-    ``folded`` is the parity sketch folded to ``FOLDED_WORDS`` 64-bit words.
+    ``folded`` is the parity sketch folded to ``FOLDED_WORDS`` 64-bit words.  Where one id has several texts, each set
+    takes its own text's shingles.  Sets that only rows without an id have are found by their code.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sets = [s.view(np.int64) for s in shingle_sets(part.column("text"))]
+                sets = [(int(set_code(s).view(np.int64)[0]), s.view(np.int64)) for s in shingle_sets(part.column("text"))]
+                kept = [(code, s) for (code, s), asked in zip(sets, part.column("set").to_pylist(), strict=True) if asked in (None, code)]
+                codes, sets = [code for code, _ in kept], [s for _, s in kept]
                 folded = [np.packbits(np.bincount(s & (64 * FOLDED_WORDS - 1), minlength=64 * FOLDED_WORDS) & 1).view(np.int64) for s in sets]
-                yield pa.RecordBatch.from_arrays([part.column("set"), pa.array(sets, pa.list_(pa.int64())), pa.array(folded, pa.list_(pa.int64()))],
+                yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(sets, pa.list_(pa.int64())), pa.array(folded, pa.list_(pa.int64()))],
                                                  names=["set", "shingles", "folded"])
 
-    return docs.select("doc_id", "text").join(small_side(wanted), "doc_id").select("set", "text").mapInArrow(run, "set long, shingles array<long>, folded array<long>")
+    schema = "set long, shingles array<long>, folded array<long>"
+    found = docs.select("doc_id", "text").join(small_side(wanted), "doc_id").select("set", "text").mapInArrow(run, schema)
+    nameless = wanted.where("doc_id is null").select("set")
+    if nameless.isEmpty():
+        return found
+    others = docs.where("doc_id is null").select(F.lit(None).cast("long").alias("set"), "text").mapInArrow(run, schema)
+    return found.union(others.join(small_side(nameless), "set", "left_semi").dropDuplicates(["set"]).select(found.columns))
 
 
 def folded_sketches(shingles: DataFrame) -> DataFrame:

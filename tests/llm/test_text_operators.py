@@ -14,7 +14,7 @@ from starforge.llm.bpe import decode_ids, encode_texts, read_vocabulary, token_d
 from starforge.llm.components import connected_components
 from starforge.llm.decontaminate import find_leaks
 from starforge.llm.fingerprints import compare_fingerprints
-from starforge.llm.jaccard_join import jaccard_components
+from starforge.llm.jaccard_join import document_sets, jaccard_components, shingle_table
 from starforge.llm.quality import fit_ordinal, grade_documents, rated_sample, select_documents
 from starforge.llm.repeats import remove_repeats
 
@@ -66,6 +66,17 @@ def test_similar_documents_share_a_component(spark):
     assert found == components_by_force(rows)
 
 
+def test_null_and_shared_ids_link_by_their_own_text(spark):
+    words = [f"w{i}" for i in range(100)]
+    near = [" ".join(words[:n]) for n in (100, 99, 98)]
+    rows = [(None, near[0]), (None, near[0]), (None, near[1]), (7, near[2]), (7, "another text of words"), (8, "x y z")]
+    found = sorted((r.n_shingles, r.component_id) for r in jaccard_components(frame(spark, rows)).collect())
+    assert found == [(1, 7), (1, 8), (94, 7), (95, 7), (96, 7), (96, 7)]
+    docs = frame(spark, rows)
+    wanted = document_sets(docs).where("doc_id = 7").select("doc_id", "set")
+    assert sorted(len(r.shingles) for r in shingle_table(docs, wanted).collect()) == [1, 94]
+
+
 def test_no_documents_no_components(spark):
     assert jaccard_components(frame(spark, [])).count() == 0
 
