@@ -8,6 +8,7 @@ so hashing costs a few array passes per byte whatever the number of words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ _BASE = 0x5851F42D4C957F2D
 _codes = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _folded = _codes.copy()
 _folded[65:91] = _codes[97:123]
-_powers: dict[int, np.ndarray] = {}
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -32,14 +32,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def powers(base: int, size: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``size``, kept between calls."""
-    known = _powers.get(base)
-    if known is None or len(known) < size:
-        known = np.full(max(size, SLICE_BYTES), base, np.uint64)
-        known[0] = 1
-        np.cumprod(known, out=known)
-        _powers[base] = known
-    return known[:size]
+    """``base ** i`` modulo 2**64 for i below ``size``.  Made anew each time, so that reused workers keep no tables."""
+    made = np.full(size, base, np.uint64)
+    made[:1] = 1
+    return np.cumprod(made, out=made)
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
@@ -89,6 +85,14 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def joined(self, kept: np.ndarray) -> Iterator[str]:
+        """Each text's ``kept`` words, joined by one space."""
+        data = self.data.tobytes()
+        for low, high in zip(self.bounds[:-1], self.bounds[1:], strict=True):
+            own = data[self.starts[low]:self.ends[high - 1]].split() if high > low else []
+            flags = kept[low:high]
+            yield b" ".join(own if flags.all() else compress(own, flags.tolist())).decode()
+
 
 def window_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Start positions and hashes of every run of ``size`` words that lies within one text."""
