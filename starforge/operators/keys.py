@@ -64,9 +64,9 @@ def dense_ids(df: DataFrame, id_col: str, order: Sequence[str] | None = None, st
     ``distinct`` identical rows are kept once.
 
     Shuffles: one for the copy count (after map-side partial counting), one by
-    bucket for the numbering; the bucket sizes reuse the second, and the offset
-    table (one row per bucket) is joined without a hint, so adaptive execution
-    broadcasts it when its measured size is small.
+    bucket for the numbering.  Bucket sizes are summed before the second, so each
+    task sends one row per bucket for them, and the offset table is joined without
+    a hint, so adaptive execution broadcasts it when its measured size is small.
     """
     cols = df.columns
     order = list(order if order is not None else cols)
@@ -80,8 +80,7 @@ def dense_ids(df: DataFrame, id_col: str, order: Sequence[str] | None = None, st
               .withColumn(_COPIES, F.least(F.col(_COPIES) - F.col("__piece") * piece_rows, F.lit(piece_rows)))
               .withColumn(_BUCKET, F.coalesce(base.cast("bigint") * (2 ** PIECE_BITS) + F.col("__piece"),
                                               F.lit(NULL_BUCKET) + F.col("__piece")))
-              .drop("__piece")
-              .repartition(F.col(_BUCKET)))
+              .drop("__piece"))
     sizes = pieces.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("__size"))
     offsets = sizes.select(
         _BUCKET,
@@ -89,7 +88,7 @@ def dense_ids(df: DataFrame, id_col: str, order: Sequence[str] | None = None, st
                    F.lit(0)).alias("__offset"))
     within = (Window.partitionBy(_BUCKET).orderBy(*[c.asc_nulls_first() for c in order_columns(order)])
               .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = pieces.withColumn("__before", F.coalesce(F.sum(_COPIES).over(within), F.lit(0)))
+    ranked = pieces.repartition(F.col(_BUCKET)).withColumn("__before", F.coalesce(F.sum(_COPIES).over(within), F.lit(0)))
     first = F.col("__offset") + F.col("__before") + F.lit(start)
     numbered = ranked.join(offsets, _BUCKET).withColumn(
         id_col, F.explode(F.sequence(first, first + F.col(_COPIES) - 1)))

@@ -96,24 +96,31 @@ def load_replace(df: DataFrame, table: str) -> None:
     df.write.insertInto(table, overwrite=True)
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version under ``root`` and then point readers at it.
+def publish_version(spark: SparkSession, root: str, version: str) -> str:
+    """Point readers of ``root`` at the complete output in the folder ``version``, which replaces the one before.
 
-    Each version adds a numbered pointer after its data, and none is ever replaced, so a
+    Each version adds a numbered pointer after its data, and none is ever changed, so a
     reader always finds a complete version: the one of the greatest number.
     """
-    version = f"{root}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version)
-    spark = df.sparkSession
     last = read_if_written(spark, f"{root}/_versions", VERSIONS_DDL).agg(F.max("number")).first()[0] or 0
     spark.createDataFrame([(last + 1, version)], VERSIONS_DDL).coalesce(1).write.mode("append").parquet(f"{root}/_versions")
     return version
 
 
+def write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new version under ``root`` and then point readers at it."""
+    version = f"{root}/v-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(version)
+    return publish_version(df.sparkSession, root, version)
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """The folder that ``root``'s latest pointer names."""
+    return spark.read.schema(VERSIONS_DDL).parquet(f"{root}/_versions").agg(F.max_by("path", "number")).first()[0]
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """Read the version that ``root``'s latest pointer names."""
-    version = spark.read.schema(VERSIONS_DDL).parquet(f"{root}/_versions").agg(F.max_by("path", "number")).first()[0]
-    return spark.read.parquet(version)
+    return spark.read.parquet(current_version(spark, root))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "overwrite",

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import quality
-from starforge.operators.sinks import write_parquet
+from starforge.operators.sinks import current_version, publish_version, write_parquet
 from starforge.plans.arrivals import checks as C
 from starforge.plans.arrivals import model as M
-from starforge.session import ensure_utc, fresh_dir
+from starforge.session import ensure_utc, fresh_dir, job_dir
 from starforge.sources.tables import read_table
 from starforge.sources.value_labels import parse_value_labels
 
+STAR_NAME = "arrivals_star"
 # Written table name, key columns, for each table of the arrivals star.
 STAR_TABLES = {
     "immigration_details": ("cicid",),
@@ -59,9 +60,18 @@ def arrivals_star_build(tables: dict[str, DataFrame], out: str) -> DataFrame:
     return result
 
 
+def published_star(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """Build the star as the new version under its name; returns its checks and the folder readers now find."""
+    out, root = fresh_dir(spark, STAR_NAME), job_dir(spark, STAR_NAME)
+    result = arrivals_star_build(arrivals_star_tables(spark, tables_dir), out)
+    publish_version(spark, root, out)
+    return result, current_version(spark, root)
+
+
 def arrivals_star_build_job(spark, tables_dir):
     """The whole arrivals job: five tables written, read back and checked."""
-    return arrivals_star_build(arrivals_star_tables(spark, tables_dir), fresh_dir(spark, "arrivals_star_build"))
+    result, _ = published_star(spark, tables_dir)
+    return result
 
 
 def parse_value_labels_job(spark, tables_dir):

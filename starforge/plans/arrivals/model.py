@@ -91,7 +91,10 @@ def dim_country(climate: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def dim_city_demographics(raw: DataFrame) -> DataFrame:
-    """One row per city version, integer measures cut toward zero, one column per group."""
+    """One row per city version, integer measures cut toward zero, and all of the city's groups as columns.
+
+    Rows of a city that disagree in a converted measure give one version each.
+    """
     measures = {
         "median_age": "median_age", "average_household_size": "average_household_size",
         "total_population": "total_population", "male_population": "male_population",
@@ -100,8 +103,10 @@ def dim_city_demographics(raw: DataFrame) -> DataFrame:
     }
     typed = raw.select("state_code", "state", "city", *[to_number(src, "int").alias(out) for out, src in measures.items()],
                        "race", to_number("race_count", "int").alias("race_count"))
-    keys = ["state_code", "state", "city", *measures]
-    return pivot_categories(typed, keys, "race", "race_count", GROUPS)
+    groups = pivot_categories(typed, ["state", "city"], "race", "race_count", GROUPS).withColumnsRenamed({"state": "__state", "city": "__city"})
+    versions = typed.select("state_code", "state", "city", *measures).distinct()
+    same_city = F.col("state").eqNullSafe(F.col("__state")) & F.col("city").eqNullSafe(F.col("__city"))
+    return versions.join(groups, same_city).drop("__state", "__city")
 
 
 def arrivals_by_mode_visa(raw: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def song_listeners(log: DataFrame, title: str) -> DataFrame:
 
 def keyed_rows_upsert(log: DataFrame, split_file: str) -> DataFrame:
     """Upsert later files into the session table built from earlier ones; last write wins."""
-    rows = log.where(F.col("artist").isNotNull()).select(
+    rows = with_artist(log).select(
         user_id_int().alias("user_id"), F.col("sessionId").alias("session_id"),
         F.col("itemInSession").cast("int").alias("item_in_session"), F.col("artist").alias("artist_name"),
         F.col("song").alias("song_title"), full_name("firstName", "lastName").alias("user"), *WRITE_ORDER)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import format_timestamp, from_epoch_millis, from_epoch_whole_seconds, hash_key
 from starforge.operators.keys import continue_ids, dense_ids
 from starforge.plans.music.common import plays, user_id_int
-from starforge.plans.music.dimensions import dim_artists_first_seen
+from starforge.plans.music.dimensions import dim_artists_first_seen, dim_songs_first_seen
 
 
 def fact_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -41,14 +41,19 @@ def fact_songplays_warehouse(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return dense_ids(rows, "songplay_id", id_type="int", distinct=True)
 
 
+def exact_length(column: str) -> Column:
+    """Seconds in the row-store tables' type, in which lengths are compared."""
+    return F.col(column).try_cast("decimal(20,10)")
+
+
 def song_lookup_table(catalog: DataFrame) -> DataFrame:
     """(title, name, duration) -> one (song_id, artist_id): the lookup used by row-by-row loads.
 
-    The artist name is that of the artist's first-seen row; several matches for a
-    key are reduced to the least (song_id, artist_id), so lookups never fan out.
+    Only the first-seen row of each song and artist id counts, as those tables hold no other.  Several matches
+    for a key are reduced to the least (song_id, artist_id), so lookups never fan out.
     """
     artists = dim_artists_first_seen(catalog).select("artist_id", F.col("name"))
-    songs = catalog.select("song_id", "title", "artist_id", "duration").join(artists, "artist_id")
+    songs = dim_songs_first_seen(catalog).select("song_id", "title", "artist_id", "duration").join(artists, "artist_id")
     return (songs.groupBy("title", "name", "duration")
                  .agg(F.min(F.struct("song_id", "artist_id")).alias("__hit"))
                  .select("title", "name", "duration", "__hit.song_id", "__hit.artist_id"))
@@ -57,7 +62,7 @@ def song_lookup_table(catalog: DataFrame) -> DataFrame:
 def lookup_plays(log: DataFrame, lookup: DataFrame, start_id: int = 1) -> DataFrame:
     """One row per play line with ids from ``song_lookup_table`` (or nulls), numbered from ``start_id``."""
     p = plays(log)
-    joined = p.join(lookup, (p.song == lookup.title) & (p.artist == lookup.name) & (p.length == lookup.duration),
+    joined = p.join(lookup, (p.song == lookup.title) & (p.artist == lookup.name) & (exact_length("length") == lookup.duration),
                     "left")
     rows = joined.select(
         from_epoch_whole_seconds("ts").alias("start_time"), user_id_int().alias("user_id"), "level", "song_id",
@@ -69,8 +74,8 @@ def lookup_plays(log: DataFrame, lookup: DataFrame, start_id: int = 1) -> DataFr
 def fact_songplays_lookup(log: DataFrame, catalog: DataFrame, start_id: int = 1) -> DataFrame:
     """One row per play line, with song and artist ids from an exact (title, artist, duration) lookup.
 
-    The artist name used for matching is that of the artist's first-seen row.  The
-    lookup table has one row per key, so the row count always equals the play count.
+    Songs and artists are matched by their first-seen rows.  The lookup table has one row per key, so the row
+    count always equals the play count.
     """
     return lookup_plays(log, song_lookup_table(catalog), start_id)
 
@@ -126,7 +131,7 @@ def song_lookup_misses(log: DataFrame, catalog: DataFrame) -> DataFrame:
     (song, artist, length) before the joins, so a hit song is one row there.
     """
     lookup = song_lookup_table(catalog)
-    p = plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
+    p = plays(log).groupBy("song", "artist", exact_length("length").alias("length")).agg(F.count(F.lit(1)).alias("plays"))
     titles = lookup.select(F.col("title").alias("song")).distinct().withColumn("__t", F.lit(True))
     pairs = (lookup.select(F.col("title").alias("song"), F.col("name").alias("artist")).distinct()
              .withColumn("__a", F.lit(True)))

@@ -2,7 +2,8 @@
 
 They read ``play_log`` and ``song_catalog`` with their declared schemas and
 return the result DataFrame.  Jobs that write tables put them under the
-session's work folder (see ``starforge.session.work_root``).
+session's work folder (see ``starforge.session.work_root``); a rerun replaces what
+readers find under the job's name (see ``operators.sinks.current_version``).
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import ensure_utc, fresh_dir
+from starforge.session import ensure_utc, fresh_dir, job_dir
 from starforge.sources.tables import read_table
 from starforge.plans.music import dimensions as D
 from starforge.plans.music import facts as FX
 from starforge.plans.music import loads as L
 from starforge.plans.music import logs as LG
 from starforge.plans.music import merges as M
-from starforge.operators.sinks import write_parquet, write_partitioned
+from starforge.operators.sinks import current_version, publish_version, write_parquet, write_partitioned
 from starforge.streaming.star_state import rowstore_load
 
 # Files before this name form the target of the merge examples; later files the batch.
@@ -44,48 +45,55 @@ def _catalog(spark, tables_dir):
     return read_table(spark, tables_dir, "song_catalog")
 
 
-def _write_and_read(df: DataFrame, path: str, partition_by=None, split_large: bool = False) -> DataFrame:
+def _replace(df: DataFrame, name: str, partition_by=None, split_large: bool = False) -> DataFrame:
+    """Write ``df`` as the job's output, which replaces that of earlier runs under ``job_dir``, and read it back."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
     if partition_by:
         write_partitioned(df, path, partition_by, split_large=split_large)
     else:
         write_parquet(df, path)
+    publish_version(spark, job_dir(spark, name), path)
     # Read back with the written schema, so partition values are not re-typed by inference.
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(current_version(spark, job_dir(spark, name))).select(*df.columns)
 
 
 # ---- lake dimensions and fact ------------------------------------------------
 
 def dim_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct song tuples, written partitioned by year and artist_id."""
-    return _write_and_read(D.dim_songs(_catalog(spark, tables_dir)), fresh_dir(spark, "dim_songs"),
+    return _replace(D.dim_songs(_catalog(spark, tables_dir)), "dim_songs",
                            ("year", "artist_id"))
 
 
 def dim_artists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artist fields from each artist's greatest song id, written as Parquet and read back."""
-    return _write_and_read(D.dim_artists(_catalog(spark, tables_dir)), fresh_dir(spark, "dim_artists"))
+    return _replace(D.dim_artists(_catalog(spark, tables_dir)), "dim_artists")
 
 
 def dim_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User attributes on each user's latest play, written as Parquet and read back."""
-    return _write_and_read(D.dim_users(_log(spark, tables_dir)), fresh_dir(spark, "dim_users"))
+    return _replace(D.dim_users(_log(spark, tables_dir)), "dim_users")
 
 
 def dim_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct play instants with calendar parts, written partitioned by year and month."""
-    return _write_and_read(D.dim_time(_log(spark, tables_dir)), fresh_dir(spark, "dim_time"), ("year", "month"), True)
+    return _replace(D.dim_time(_log(spark, tables_dir)), "dim_time", ("year", "month"), True)
 
 
 def fact_songplays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct catalog-matched plays numbered densely, written partitioned by year and month."""
     log, catalog = _inputs(spark, tables_dir)
-    return _write_and_read(FX.fact_songplays(log, catalog), fresh_dir(spark, "fact_songplays"), ("year", "month"), True)
+    return _replace(FX.fact_songplays(log, catalog), "fact_songplays", ("year", "month"), True)
 
 
 def lake_music_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole lake load: five tables written as partitioned Parquet and counted back."""
     log, catalog = _inputs(spark, tables_dir)
-    return L.lake_music_star(log, catalog, fresh_dir(spark, "lake_music_star"))
+    out = fresh_dir(spark, "lake_music_star")
+    counts = L.lake_music_star(log, catalog, out)
+    publish_version(spark, job_dir(spark, "lake_music_star"), out)
+    return counts
 
 
 def lake_month_refresh_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
@@ -173,7 +181,7 @@ def play_time_text_job(spark, tables_dir):
 def staged_events_by_name_job(spark, tables_dir):
     """Empty the staging table, load it by column name and read it back."""
     staged = L.staged_events_by_name(_log(spark, tables_dir))
-    return _write_and_read(staged, fresh_dir(spark, "staged_events_by_name"))
+    return _replace(staged, "staged_events_by_name")
 
 
 def warehouse_music_star_job(spark, tables_dir):

@@ -73,7 +73,7 @@ def work_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
-    """A stable output folder for one job, so that reruns replace their own output."""
+    """The stable name of one job's output: the folder whose latest pointer names the output of its last run."""
     return f"{work_root(spark)}/{name}"
 
 

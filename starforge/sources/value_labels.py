@@ -29,20 +29,31 @@ def _unquote(col):
 def visible_text(lines: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
     """Add ``visible``: the line with /* */ comments removed, across line breaks.
 
-    Comments do not nest, so a line starts inside one exactly if the last mark before it is an opening one.  The
-    last mark is looked up within a chunk of lines, then at the ends of earlier chunks.
+    Comments do not nest, and marks are read from the left without overlap, so what a line does to the comment
+    state depends on the state it starts in.  Most lines leave it as it is or set it; a line like ``/*/`` turns it
+    round.  A line's starting state is therefore the one last set, turned round once for each such line since.
+    Both are looked up within a chunk of lines, then at the ends of earlier chunks.
     """
-    mark = F.nullif(F.regexp_extract("line", r"(?s)^.*(/\*|\*/)", 1), F.lit(""))
-    staged = lines.withColumn("__mark", mark).withColumn("__chunk", F.floor(F.col("line_no") / chunk_rows))
-    ends = staged.groupBy("file_name", "__chunk").agg(F.max_by("__mark", F.when(F.col("__mark").isNotNull(), F.col("line_no"))).alias("__end"))
+    left_open = lambda text: F.regexp_replace(text, r"/\*.*?\*/", "").contains("/*")
+    after_close = F.regexp_replace("line", r"^.*?\*/", "")
+    from_outside = left_open(F.col("line"))
+    from_inside = ~F.col("line").contains("*/") | left_open(after_close)
+    staged = (lines.withColumn("__out", from_outside).withColumn("__in", from_inside)
+              .withColumn("__turn", (F.col("__out") & ~F.col("__in")).cast("int")))
+    staged = running_totals(staged, ["file_name"], "line_no", {"__turns": "__turn"}, chunk_rows, inclusive=False)
+    odd = F.col("__turns") % 2 == 1
+    # Set states are stored as they would be without the turns before them, so that states compare.
+    staged = (staged.withColumn("__set", F.when(F.col("__out") == F.col("__in"), F.col("__out") != odd))
+              .withColumn("__chunk", F.floor(F.col("line_no") / chunk_rows)))
+    ends = staged.groupBy("file_name", "__chunk").agg(F.max_by("__set", F.when(F.col("__set").isNotNull(), F.col("line_no"))).alias("__end"))
     earlier = Window.partitionBy("file_name").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     ends = ends.withColumn("__carried", F.last("__end", ignorenulls=True).over(earlier)).drop("__end")
     within = Window.partitionBy("file_name", "__chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("__last", F.last("__mark", ignorenulls=True).over(within)).join(ends, ["file_name", "__chunk"])
-    after_close = F.when(F.col("line").contains("*/"), F.regexp_replace("line", r"^.*?\*/", "")).otherwise(F.lit(""))
-    start = F.when(F.coalesce("__last", "__carried") == "/*", after_close).otherwise(F.col("line"))
+    staged = staged.withColumn("__last", F.last("__set", ignorenulls=True).over(within)).join(ends, ["file_name", "__chunk"])
+    inside = F.coalesce("__last", "__carried", F.lit(False)) != odd
+    start = F.when(inside, F.when(F.col("line").contains("*/"), after_close).otherwise(F.lit(""))).otherwise(F.col("line"))
     visible = F.regexp_replace(start, r"/\*.*?(\*/|$)", "")
-    return staged.withColumn("visible", visible).drop("__mark", "__chunk", "__last", "__carried")
+    return staged.select(*lines.columns, visible.alias("visible"))
 
 
 def parse_value_labels(lines: DataFrame, chunk_rows: int = 100_000) -> DataFrame:

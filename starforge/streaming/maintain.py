@@ -22,8 +22,7 @@ def maintain_star_stream(spark: SparkSession, source_root: str, catalog: DataFra
         state.load_catalog(catalog)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        files = [r[0] for r in batch.select("file_name").distinct().collect()]
-        state.apply(batch, batch_id, files)
+        state.apply(batch, batch_id)
 
     query = (log_file_stream(spark, source_root, max_files_per_trigger=max_files_per_trigger)
              .writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

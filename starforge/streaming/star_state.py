@@ -4,11 +4,12 @@ Songs, artists and the song lookup are loaded once from the catalog.  Each batch
 of log lines (one daily file, or one streaming micro-batch) then
 
 * appends its play lines to ``songplays`` with ids continuing after the last commit,
-* adds the whole-second play times not seen before to ``time``,
-* merges its plays into ``users``: names and gender from a user's first play and
-  level from the last, by (ts, sessionId, itemInSession).
+* writes its distinct whole-second play times for ``time``,
+* writes, for each of its users, the first and last play for ``users``: names and gender
+  come from a user's first play and the level from the last, by (ts, sessionId, itemInSession).
 
-The user state keeps the ordering keys of those first and last plays, so merging
+A batch reads its own lines once and writes nothing about other users or times; readers merge
+the batches.  The user rows keep the ordering keys of those first and last plays, so merging
 is associative: the tables do not depend on how the files are cut into batches.
 
 A batch writes its outputs under ``batches/<id>/`` (replacing any partial earlier
@@ -19,12 +20,14 @@ and restarts change nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import from_epoch_whole_seconds
+from starforge.operators.sinks import write_partitioned
 from starforge.operators.util import read_if_written
 from starforge.plans.music.common import plays, user_id_int
 from starforge.plans.music.dimensions import (PLAY_ORDER, dim_artists_first_seen, dim_songs_first_seen,
@@ -33,7 +36,9 @@ from starforge.plans.music.facts import lookup_plays, song_lookup_table
 from starforge.session import ensure_utc
 
 COMMITS_DDL = "batch_id BIGINT, files ARRAY<STRING>, max_songplay_id BIGINT"
-USER_COLUMNS = ("user_id", "first_name", "last_name", "gender", "level")
+PLAY_KEY_DDL = "STRUCT<ts: BIGINT, sessionId: BIGINT, itemInSession: BIGINT>"
+USER_STATE_DDL = (f"user_id INT, first STRUCT<first_name: STRING, last_name: STRING, gender: STRING>, first_key {PLAY_KEY_DDL}, "
+                  f"level STRING, last_key {PLAY_KEY_DDL}")
 
 
 def _user_candidates(log: DataFrame) -> DataFrame:
@@ -48,15 +53,11 @@ def _user_candidates(log: DataFrame) -> DataFrame:
         F.max(key).alias("last_key"))
 
 
-def merge_user_state(state: DataFrame | None, log: DataFrame) -> DataFrame:
-    """Fold a batch of plays into the user state (associative and idempotent)."""
-    batch = _user_candidates(log)
-    if state is not None:
-        batch = state.unionByName(batch)
-    merged = batch.groupBy("user_id").agg(
+def merge_user_states(parts: DataFrame) -> DataFrame:
+    """Fold the candidates of any number of batches into one row per user (associative and idempotent)."""
+    return parts.groupBy("user_id").agg(
         F.min_by("first", "first_key").alias("first"), F.min("first_key").alias("first_key"),
         F.max_by("level", "last_key").alias("level"), F.max("last_key").alias("last_key"))
-    return merged
 
 
 def users_view(state: DataFrame) -> DataFrame:
@@ -104,21 +105,11 @@ class StarState:
                            "song_id STRING, artist_id STRING, session_id BIGINT, location STRING, user_agent STRING")
 
     def time(self) -> DataFrame:
-        return self._union("time", "start_time TIMESTAMP, hour INT, day INT, week INT, month INT, year INT, "
-                           "weekday STRING")
-
-    def user_state(self) -> DataFrame | None:
-        commits = self.commits()
-        if not commits:
-            return None
-        return self.spark.read.parquet(f"{self.root}/batches/{commits[-1].batch_id}/users")
+        seconds = self._union("time", "start_time TIMESTAMP").distinct()
+        return seconds.select(*time_rows(F.col("start_time"), "abbr"))
 
     def users(self) -> DataFrame:
-        state = self.user_state()
-        if state is None:
-            return self.spark.createDataFrame([], ", ".join(
-                ["user_id INT", "first_name STRING", "last_name STRING", "gender STRING", "level STRING"]))
-        return users_view(state)
+        return users_view(merge_user_states(self._union("users", USER_STATE_DDL)))
 
     def tables(self) -> dict[str, DataFrame]:
         return {"songplays": self.songplays(), "users": self.users(), "time": self.time(),
@@ -130,28 +121,39 @@ class StarState:
         return self.spark.createDataFrame(rows, "table STRING, row_count BIGINT")
 
     # -- one batch -------------------------------------------------------------------
-    def apply(self, batch_log: DataFrame, batch_id: int, files: Iterable[str]) -> bool:
-        """Apply one batch of raw log lines.  Returns False when ``batch_id`` was already committed."""
+    def apply(self, batch_log: DataFrame, batch_id: int, files: Iterable[str] | None = None) -> bool:
+        """Apply one batch of raw log lines.  Returns False when ``batch_id`` was already committed.
+
+        ``files`` names the batch's files for the commit log; by default they are taken from the lines.
+        """
         commits = self.commits(refresh=True)
         if any(c.batch_id == batch_id for c in commits):
             return False
+        held = batch_log.persist()
+        try:
+            self._write(held, int(batch_id), commits, files)
+        finally:
+            held.unpersist()
+        self._commits = None
+        return True
+
+    def _write(self, batch_log: DataFrame, batch_id: int, commits: list, files: Iterable[str] | None) -> None:
         out = f"{self.root}/batches/{batch_id}"
+        if files is None:
+            files = [r[0] for r in batch_log.select("file_name").distinct().collect()]
         start = (commits[-1].max_songplay_id if commits else 0) + 1
         lookup = self.spark.read.parquet(f"{self.root}/song_lookup")
         facts = lookup_plays(batch_log, lookup, start)
         facts.write.mode("overwrite").parquet(f"{out}/songplays")
 
-        seconds = (plays(batch_log).select(from_epoch_whole_seconds("ts").alias("start_time")).distinct()
-                   .join(self.time().select("start_time"), "start_time", "left_anti"))
-        seconds.select(*time_rows(F.col("start_time"), "abbr")).write.mode("overwrite").parquet(f"{out}/time")
+        seconds = plays(batch_log).select(from_epoch_whole_seconds("ts").alias("start_time")).distinct()
+        seconds.write.mode("overwrite").parquet(f"{out}/time")
 
-        merge_user_state(self.user_state(), batch_log).write.mode("overwrite").parquet(f"{out}/users")
+        _user_candidates(batch_log).write.mode("overwrite").parquet(f"{out}/users")
 
         top = self.spark.read.parquet(f"{out}/songplays").agg(F.max("songplay_id")).first()[0]
-        commit = self.spark.createDataFrame([(int(batch_id), sorted(set(files)), int(top or start - 1))], COMMITS_DDL)
+        commit = self.spark.createDataFrame([(batch_id, sorted(set(files)), int(top or start - 1))], COMMITS_DDL)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        self._commits = None
-        return True
 
 
 def rowstore_load(log: DataFrame, catalog: DataFrame | None, root: str, files_per_commit: int = 1) -> StarState:
@@ -166,8 +168,13 @@ def rowstore_load(log: DataFrame, catalog: DataFrame | None, root: str, files_pe
     names = [r[0] for r in log.select("file_name").distinct().collect()]
     pending = sorted(n for n in names if n not in done)
     next_id = max((c.batch_id for c in state.commits()), default=-1) + 1
+    if not pending:
+        return state
+    # Laid out by file once, so that a commit reads its own files only.
+    by_file = write_partitioned(log.where(F.col("file_name").isin(pending)), f"{state.root}/staged/{uuid.uuid4().hex}", ["file_name"], split_large=True)
+    staged = log.sparkSession.read.schema(log.schema).parquet(by_file)
     for i in range(0, len(pending), files_per_commit):
         chunk = pending[i:i + files_per_commit]
-        state.apply(log.where(F.col("file_name").isin(chunk)), next_id, chunk)
+        state.apply(staged.where(F.col("file_name").isin(chunk)), next_id, chunk)
         next_id += 1
     return state

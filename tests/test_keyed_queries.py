@@ -61,3 +61,12 @@ def test_replaying_a_merge_batch_changes_nothing(spark, sf_dir):
     merged = MG.merge_songs(songs, later)
     assert sorted(map(tuple, MG.merge_songs(merged, later).collect()), key=repr) == \
         sorted(map(tuple, merged.collect()), key=repr)
+
+
+def test_upsert_leaves_out_rows_without_an_artist(spark):
+    """Made-up lines: an empty artist counts like a null one, and the later file's row wins."""
+    from starforge.plans.keyed.tables import keyed_rows_upsert
+    rows = [("a.json", 1, "", 0), ("a.json", 2, None, 1), ("a.json", 3, "Band A", 2), ("b.json", 1, "Band B", 2), ("b.json", 2, "", 2)]
+    log = spark.createDataFrame([(f, t, a, i, 5, "7", "Ann", None, "Song") for f, t, a, i in rows],
+                                "file_name string, ts long, artist string, itemInSession long, sessionId long, userId string, firstName string, lastName string, song string")
+    assert [tuple(r) for r in keyed_rows_upsert(log, "b.json").collect()] == [(7, 5, 2, "Band B", "Song", "Ann ")]

@@ -42,7 +42,10 @@ def frames(spark, tables_dir):
 
 @pytest.fixture(scope="module")
 def plans(spark, small_dir):
-    return {name: plan_of(df) for name, df in frames(spark, small_dir).items()}
+    # Spark cuts long column lists out of plans by default.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    yield {name: plan_of(df) for name, df in frames(spark, small_dir).items()}
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 @pytest.mark.parametrize("name", ["fact_songplays", "fact_songplays_lookup", "fact_songplays_hashed", "dim_users",
