@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from starforge.operators import quality
 from starforge.operators.sinks import current_version, publish_version, write_parquet
+from starforge.plans.arrivals import analysis as N
 from starforge.plans.arrivals import checks as C
 from starforge.plans.arrivals import model as M
 from starforge.session import ensure_utc, fresh_dir, job_dir
 from starforge.sources.tables import read_table
+from starforge.sources.views import answer_sql, preview_tables, publish_tables
 from starforge.sources.value_labels import parse_value_labels
 
 STAR_NAME = "arrivals_star"
@@ -169,3 +171,22 @@ def null_counts_job(spark, tables_dir):
     """Null values per column of the arrival and temperature sources."""
     return C.null_counts({"arrivals": _t(spark, tables_dir, "arrivals"),
                           "city_temperatures": _t(spark, tables_dir, "city_temperatures")})
+
+
+def arrivals_star_sql_job(spark, tables_dir, text: str = N.VISITORS_BY_STATE, parameters: dict | None = None):
+    """Build the star, publish its tables by name, save a preview of each and answer SQL text over them.
+
+    The default question counts visitors and residents per destination state for travel mode 1.
+    """
+    _, folder = published_star(spark, tables_dir)
+    names = list(STAR_TABLES)
+    publish_tables(spark, folder, names)
+    write_parquet(preview_tables(spark, names), f"{folder}/_preview")
+    return answer_sql(spark, text, {"mode": 1} if parameters is None else parameters)
+
+
+def arrivals_daily_dashboard_job(spark, tables_dir, day=None):
+    """Refresh the daily dashboard, or one ``day`` of it, and read the table back."""
+    labels = labels_from_tables(spark, tables_dir)
+    fact = M.fact_arrivals(M.clean_arrivals(_t(spark, tables_dir, "arrivals")))
+    return N.refresh_dashboard(fact, M.port_codes(labels), M.travel_modes(labels), job_dir(spark, "arrivals_daily_dashboard"), day)

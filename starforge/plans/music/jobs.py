@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge.session import ensure_utc, fresh_dir, job_dir
 from starforge.sources.tables import read_table
+from starforge.plans.music import activity as A
 from starforge.plans.music import dimensions as D
 from starforge.plans.music import facts as FX
 from starforge.plans.music import loads as L
@@ -263,3 +264,20 @@ def song_lookup_misses_job(spark, tables_dir):
     """Plays the exact song lookup cannot place, counted by failing part."""
     log, catalog = _inputs(spark, tables_dir)
     return FX.song_lookup_misses(log, catalog)
+
+
+# ---- listeners over time ---------------------------------------------------------
+
+def users_history_job(spark, tables_dir):
+    """One row per period in which a user's names, gender and level stayed the same."""
+    return A.users_history(_log(spark, tables_dir))
+
+
+def active_users_daily_job(spark, tables_dir):
+    """Active users per day and per seven days, and users seen for the first time."""
+    return A.active_users_daily(_log(spark, tables_dir))
+
+
+def weekly_song_chart_job(spark, tables_dir):
+    """Each week's ten most played songs with listeners and the previous week's rank."""
+    return A.weekly_song_chart(_log(spark, tables_dir))

@@ -11,9 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.sources.files import scan_json_lines, scan_json_tree
+from starforge.operators.sinks import publish_version
+from starforge.session import fresh_dir, job_dir
+from starforge.sources.staging import stage_json_tree
 from starforge.specs import PLAY_LOG_DDL, SONG_CATALOG_DDL
 from starforge.streaming.ingest import LOG_FILE_PATTERN
 
+STAGED_LOGS = "staged_log_files"
+STAGED_LOG_DDL = (
+    "artist STRING, auth STRING, first_name STRING, gender STRING, item_in_session INT, last_name STRING, "
+    "length DECIMAL(20,10), level STRING, location STRING, method STRING, page STRING, registration BIGINT, "
+    "session_id BIGINT, song STRING, status INT, start_time BIGINT, user_agent STRING, user_id INT"
+)
+# Where a log line keeps the columns whose names differ.
+LOG_PATHS = {"first_name": "$.firstName", "item_in_session": "$.itemInSession", "last_name": "$.lastName", "session_id": "$.sessionId",
+             "user_agent": "$.userAgent", "user_id": "$.userId", "start_time": "$.ts"}
+
 # The song-file part of a source path, e.g. 'song_data/A/B/C/TRABC.json'.
 SONG_FILE_PATTERN = r"(song_data/.*\.json)$"
 
@@ -36,3 +49,15 @@ def play_log_month(spark: SparkSession, root: str, year: int, month: int) -> Dat
     folder = f"{root.rstrip('/')}/log_data/{year:04d}/{month:02d}"
     df = scan_json_lines(spark, folder, PLAY_LOG_DDL, with_file="__path")
     return df.withColumn("file_name", F.regexp_extract("__path", LOG_FILE_PATTERN, 1)).drop("__path")
+
+
+def stage_log_files(spark: SparkSession, root: str, paths: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replace the typed events table and its quarantine by the lines of all log files below ``root``.
+
+    ``paths`` maps table columns to JSON paths (default ``LOG_PATHS``).  Returns the staged rows and the unreadable
+    lines with their file names.
+    """
+    out = fresh_dir(spark, STAGED_LOGS)
+    tables = stage_json_tree(spark, root, out, LOG_PATHS if paths is None else paths, STAGED_LOG_DDL)
+    publish_version(spark, job_dir(spark, STAGED_LOGS), out)
+    return tables

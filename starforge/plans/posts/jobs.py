@@ -64,6 +64,11 @@ def clean_posts_job(spark, tables_dir):
     return W.clean_posts(read_table(spark, tables_dir, "post_archive"))
 
 
+def post_stage_rows_job(spark, tables_dir):
+    """One row per original post and life stage it carries."""
+    return W.post_stages(read_table(spark, tables_dir, "post_archive"))
+
+
 def post_master_job(spark, tables_dir):
     """The master post table, written as CSV and read back."""
     master = master_from_tables(spark, tables_dir)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions import anchor_text, capitalize, first_qualifying, parse_timestamp, replace_pattern
-from starforge.operators.reshape import collapse_flags
+from starforge.functions import anchor_text, capitalize, first_qualifying, json_fields, parse_timestamp, replace_pattern
+from starforge.operators.reshape import collapse_flags, unpivot
 
 STAGES = ("doggo", "floofer", "pupper", "puppo")
 NO_STAGE = "None"
@@ -65,3 +65,17 @@ def post_master(clean: DataFrame, counters: DataFrame, predictions: DataFrame) -
         F.col("stage").alias("Dog_Stage"), F.col("retweets").alias("Retweets"), F.col("likes").alias("Likes"),
         F.col("jpg_url").alias("Image_URL"), F.col("img_num").alias("Image_Number"),
         F.col("breed").alias("Dog_Breed"), F.col("confidence").alias("Breed_Prediction_Confidence"))
+
+
+def post_stages(archive: DataFrame) -> DataFrame:
+    """``(tweet_id, stage)`` for every stage that an original post carries; 'None' for a post without any."""
+    carried = {c: F.nullif(c, F.lit(NO_STAGE)) for c in STAGES}
+    none = F.when(F.coalesce(*carried.values()).isNull(), NO_STAGE)
+    wide = original_posts(archive).select("tweet_id", *[value.alias(c) for c, value in carried.items()], none.alias("none"))
+    return unpivot(wide, ["tweet_id"], [*STAGES, "none"], "column", "stage").where("stage is not null").select("tweet_id", "stage")
+
+
+def counters_from_documents(documents: DataFrame) -> DataFrame:
+    """Post id, reposts and likes out of ``documents (value)``, one JSON text each; only top-level fields count."""
+    fields = json_fields("value", "id BIGINT, retweet_count BIGINT, favorite_count BIGINT")
+    return documents.select(fields.alias("d")).select(F.col("d.id").alias("tweet_id"), "d.retweet_count", "d.favorite_count")

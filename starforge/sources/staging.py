@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,13 +45,33 @@ def stage_by_name(df: DataFrame, target_ddl: str, paths: dict[str, str] | None =
     return df.select(*out)
 
 
-def stage_json_by_paths(spark, path, paths: dict[str, str], target_ddl: str, max_bytes: int | None = 256):
-    """Stage JSON-lines text through a column -> JSON path mapping (for example
-    ``{"start_time": "$.ts"}``), then coerce to the target types like ``stage_by_name``.
+def parse_documents(lines: DataFrame, paths: dict[str, str], target_ddl: str) -> DataFrame:
+    """``lines (value, more)`` as typed rows, by a mapping from target column to case-sensitive JSON path.
 
-    Each line is read as text and every mapped field is pulled out with
-    ``get_json_object``, so source fields may be spelled in any case or nested.
+    A column named in ``target_ddl`` but not in ``paths`` takes the top-level field of its own name.  Absent fields
+    and values that do not fit their type are null, text is unchanged.  ``readable`` is false for a line that is no
+    JSON object: its columns are null.  Other columns of ``lines`` are kept.
     """
-    lines = spark.read.text(path)
-    extracted = lines.select(*[F.get_json_object("value", jp).alias(col) for col, jp in paths.items()])
-    return stage_by_name(extracted, target_ddl, max_bytes=max_bytes)
+    document = F.when(F.ltrim("value").startswith("{"), F.try_parse_json("value"))
+    held = lines.withColumn("__document", document)
+    fields = [F.try_variant_get("__document", paths.get(f.name, f"$.{f.name}"), f.dataType.simpleString()).alias(f.name)
+              for f in T.StructType.fromDDL(target_ddl).fields]
+    return held.select(*lines.columns, F.col("__document").isNotNull().alias("readable"), *fields)
+
+
+def stage_json_tree(spark: SparkSession, root: str, out: str, paths: dict[str, str], target_ddl: str) -> tuple[DataFrame, DataFrame]:
+    """Stage every line of every ``*.json`` file below ``root``, at any depth, and set unreadable lines aside.
+
+    One pass over the files writes both tables under ``out``, a folder not yet written, parted by readability.
+    Returns the staging table, with each line's ``file_name`` relative to ``root``, and the quarantine table
+    ``(file_name, line)``.  Blank lines are unreadable, too, so the rows of both equal all lines.
+    """
+    base = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root.rstrip("/")) + "/"
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root)
+             .select("value", F.substr(path, F.locate(base, path) + len(base)).alias("file_name")))
+    parsed = parse_documents(lines, paths, target_ddl).withColumn("line", F.when(~F.col("readable"), F.col("value"))).drop("value")
+    parsed.write.partitionBy("readable").parquet(out)
+    written = spark.read.schema(parsed.schema).parquet(out)
+    return (written.where("readable").select(*[f.name for f in T.StructType.fromDDL(target_ddl).fields], "file_name"),
+            written.where("not readable").select("file_name", "line"))

@@ -1,19 +1,27 @@
-"""SQL over registered frames: register DataFrames (or small local pandas frames) as
-temporary views and run parameterised SQL over them."""
+"""Written tables under names, for SQL text with parameters."""
 
 from __future__ import annotations
 
-import pandas as pd
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PREVIEW_ROWS = 5
+
+
+def publish_tables(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Make the Parquet tables ``<folder>/<name>`` available to the session's SQL under their names."""
+    for name in names:
+        spark.read.parquet(f"{folder}/{name}").createOrReplaceTempView(name)
+
 
+def answer_sql(spark: SparkSession, text: str, parameters: dict | None = None) -> DataFrame:
+    """The result of any SELECT text.  ``parameters`` gives the values of its ``:name`` marks; a value is never read as SQL."""
+    return spark.sql(text, args=parameters or {})
 
-def sql_over_views(spark: SparkSession, sql: str, args: dict | None = None, **frames) -> DataFrame:
-    """Register each keyword frame as a temporary view of that name and run ``sql``.
 
-    ``args`` binds named parameters (``:name``) safely instead of formatting text.
-    A pandas frame is converted with Arrow; keep those to small lookup tables.
-    """
-    for name, frame in frames.items():
-        df = spark.createDataFrame(frame) if isinstance(frame, pd.DataFrame) else frame
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})
+def preview_tables(spark: SparkSession, names: list[str], rows: int = PREVIEW_ROWS) -> DataFrame:
+    """``(table, row)``: up to ``rows`` rows of each named table as JSON text, for a first look at tables of any columns."""
+    looks = [spark.table(name).limit(rows).select(F.lit(name).alias("table"), F.to_json(F.struct("*")).alias("row")) for name in names]
+    return reduce(DataFrame.union, looks)

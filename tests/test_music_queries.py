@@ -40,6 +40,9 @@ CASES = {
     "rowstore_music_load": J.rowstore_music_load_job,
     "rowstore_time": J.rowstore_time_job,
     "song_lookup_misses": J.song_lookup_misses_job,
+    "users_history": J.users_history_job,
+    "active_users_daily": J.active_users_daily_job,
+    "weekly_song_chart": J.weekly_song_chart_job,
 }
 
 

@@ -107,25 +107,38 @@ def test_versioned_writes_switch_readers(spark):
     assert sorted(r.a for r in read_current(spark, root).collect()) == [2, 3]
 
 
-def test_stage_json_by_paths_maps_fields(spark):
+def test_json_tree_is_staged_by_paths_and_unreadable_lines_are_set_aside(spark):
+    """The lines are made up for the test; some are deliberately broken."""
     import json
     import os
-    folder = tempfile.mkdtemp(prefix="paths-")
-    with open(os.path.join(folder, "a.json"), "w") as fh:
-        fh.write(json.dumps({"userId": "7", "ts": 1541100808200, "nested": {"song": "x"}}) + "\n")
-        fh.write(json.dumps({"userId": "", "ts": 5}) + "\n")
-    from starforge.sources.staging import stage_json_by_paths
-    got = stage_json_by_paths(spark, folder, {"user_id": "$.userId", "start_time": "$.ts", "song": "$.nested.song"},
-                              "user_id int, start_time bigint, song string").collect()
-    assert sorted(map(tuple, got), key=repr) == sorted([(7, 1541100808200, "x"), (None, 5, None)], key=repr)
-
-
-def test_sql_over_views_binds_parameters(spark):
-    import pandas as pd
-    from starforge.sources.views import sql_over_views
-    out = sql_over_views(spark, "SELECT a.k, b.v FROM a JOIN b USING (k) WHERE a.k > :m", {"m": 1},
-                         a=spark.range(4).withColumnRenamed("id", "k"), b=pd.DataFrame({"k": [1, 2, 3], "v": list("xyz")}))
-    assert sorted(map(tuple, out.collect())) == [(2, "y"), (3, "z")]
+    from starforge.sources.staging import stage_json_tree
+    root = tempfile.mkdtemp(prefix="paths-")
+    files = {"a+b c.json": [json.dumps({"userId": "7", "ts": 1541100808200, "nested": {"song": " x "}, "length": 1.23456789012}), '{"ts": 1'],
+             "deep/er/b.json": [json.dumps({"ts": 5, "userId": "", "USERID": "9"}), "[1]", "", '{"userId": "8", "ts": "no number", "length": 1.5E3}'],
+             "skipped.txt": ["{}"]}
+    for name, lines in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+    staged, aside = stage_json_tree(spark, root, tempfile.mkdtemp(prefix="staged-") + "/out", {"user_id": "$.userId", "start_time": "$.ts", "song": "$.nested.song"},
+                                    "user_id int, start_time bigint, song string, length decimal(20,10)")
+    found = sorted(((r.user_id, r.start_time, r.song, float(r.length or 0), r.file_name) for r in staged.collect()), key=repr)
+    assert found == sorted([(7, 1541100808200, " x ", 1.2345678901, "a+b c.json"), (None, 5, None, 0.0, "deep/er/b.json"), (8, None, None, 1500.0, "deep/er/b.json")], key=repr)
+    assert sorted(map(tuple, aside.collect())) == [("a+b c.json", '{"ts": 1'), ("deep/er/b.json", ""), ("deep/er/b.json", "[1]")]
+
+
+def test_sql_answers_over_published_tables(spark):
+    from starforge.sources.views import answer_sql, preview_tables, publish_tables
+    folder = tempfile.mkdtemp(prefix="published-")
+    spark.createDataFrame([(i, f"v{i}") for i in range(8)], "k int, v string").write.parquet(f"{folder}/numbers")
+    spark.createDataFrame([("x' OR 'a' = 'a",)], "name string").write.parquet(f"{folder}/names")
+    publish_tables(spark, folder, ["numbers", "names"])
+    assert [r.v for r in answer_sql(spark, "SELECT v FROM numbers WHERE k > :least ORDER BY k", {"least": 5}).collect()] == ["v6", "v7"]
+    # A value that contains SQL stays a value.
+    assert answer_sql(spark, "SELECT * FROM numbers WHERE v = :v", {"v": "x' OR 'a' = 'a"}).count() == 0
+    assert answer_sql(spark, "SELECT * FROM names WHERE name = :v", {"v": "x' OR 'a' = 'a"}).count() == 1
+    looks = preview_tables(spark, ["numbers", "names"]).collect()
+    assert [r.table for r in looks] == ["numbers"] * 5 + ["names"]
 
 
 def test_value_blocks_parse_the_same_across_chunk_boundaries(spark):
