@@ -81,7 +81,7 @@ class BytePairs:
         self.forget()
 
     def forget(self) -> None:
-        """Drop the words learnt so far, which bounds a worker's memory."""
+        """Drop the words learnt so far.  A worker keeps none between tasks and a bounded number within one."""
         self.index = Numbered()
         self.known = np.zeros(0, np.int32)
         self.known_ends = np.zeros(1, np.int64)
@@ -256,6 +256,7 @@ def _with_arrow_column(frame: DataFrame, source: str, target: str, kind: str, vo
                 part = batch.slice(start, 256)
                 values = make(codec, part.column(source))
                 yield pa.RecordBatch.from_arrays([*part.columns, values], names=[*part.schema.names, target])
+        codec.forget()
 
     return kept.mapInArrow(run, schema)
 
@@ -277,6 +278,7 @@ def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
                     part.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()),
                     pa.array([hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in ids], pa.string()),
                     pa.array([hashlib.sha256(codec.decode(i).encode()).hexdigest() for i in ids], pa.string())], schema=schema)
+        codec.forget()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 

@@ -13,7 +13,9 @@ unrelated documents together.  Sets made mostly of frequent shingles also join o
 
 A block shared by many sets is first compared with a few of its sets only.  Sets that this already puts
 in one component need no further comparison; all others of the block are then paired where their sizes
-and the Hamming distance of short folded sketches allow a link.
+and the Hamming distance of short folded sketches allow a link.  Near sets share many blocks; a pair that already met
+in one of the blocks just before is not offered again.  Sketches with a bit per shingle rule out most other pairs
+before the shingles themselves are compared.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ FREQUENT_USES = 12
 FREQUENT_SHINGLES = 1_000_000
 LEADERS = 3
 FOLDED_WORDS = 8
+EARLIER_BLOCKS = 8
 SLICE_BYTES = 4 << 20
 
 
@@ -175,11 +178,17 @@ def shared_blocks(blocks: DataFrame) -> DataFrame:
     return ends.where("low < high").select(F.xxhash64("low", "high", "odd", "total").alias("block"), "set").distinct()
 
 
+def folded_sketch(codes: np.ndarray, words: int) -> np.ndarray:
+    """The parity sketch folded to ``words`` 64-bit words, a power of two.  Halves XOR to the next shorter sketch."""
+    bits = 64 * words
+    return np.packbits(np.bincount(codes & (bits - 1), minlength=bits) & 1).view(np.int64)
+
+
 def shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(set, shingles, folded)`` for the sets of ``wanted (doc_id, set)``, from one document each.
+    """``(set, shingles, folded, wide)`` for the sets of ``wanted (doc_id, set)``, from one document each.
 
-    ``folded`` is the parity sketch folded to ``FOLDED_WORDS`` 64-bit words.  Where one id has several texts, each set
-    takes its own text's shingles.  Sets that only rows without an id have are found by their code.
+    ``folded`` is the parity sketch folded to ``FOLDED_WORDS`` 64-bit words, ``wide`` one with at least a bit per
+    shingle.  Where one id has several texts, each set takes its own text's shingles.  Sets that only rows without an id have are found by their code.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,11 +197,12 @@ def shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 sets = [(int(set_code(s).view(np.int64)[0]), s.view(np.int64)) for s in shingle_sets(part.column("text"))]
                 kept = [(code, s) for (code, s), asked in zip(sets, part.column("set").to_pylist(), strict=True) if asked in (None, code)]
                 codes, sets = [code for code, _ in kept], [s for _, s in kept]
-                folded = [np.packbits(np.bincount(s & (64 * FOLDED_WORDS - 1), minlength=64 * FOLDED_WORDS) & 1).view(np.int64) for s in sets]
-                yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(sets, pa.list_(pa.int64())), pa.array(folded, pa.list_(pa.int64()))],
-                                                 names=["set", "shingles", "folded"])
+                folded = [folded_sketch(s, FOLDED_WORDS) for s in sets]
+                wide = [folded_sketch(s, max(FOLDED_WORDS, 1 << (len(s) - 1).bit_length() >> 6)) for s in sets]
+                lists = [pa.array(column, pa.list_(pa.int64())) for column in (sets, folded, wide)]
+                yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), *lists], names=["set", "shingles", "folded", "wide"])
 
-    schema = "set long, shingles array<long>, folded array<long>"
+    schema = "set long, shingles array<long>, folded array<long>, wide array<long>"
     found = docs.select("doc_id", "text").join(small_side(wanted), "doc_id").select("set", "text").mapInArrow(run, schema)
     nameless = wanted.where("doc_id is null").select("set")
     if nameless.isEmpty():
@@ -213,8 +223,19 @@ def may_link(left: str, right: str) -> Column:
     return (5 * low >= 4 * high) & (5 * high >= 4 * low) & (9 * distance <= low + high)
 
 
+def close_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of sets that their wide sketches' Hamming distance does not rule out."""
+    half = lambda c: F.zip_with(F.slice(c, F.lit(1), F.shiftright(F.size(c), 1)), F.slice(c, F.shiftright(F.size(c), 1) + 1, F.shiftright(F.size(c), 1)), lambda x, y: x.bitwiseXOR(y))
+    fitted = lambda own, other: F.when(F.size(own) > F.size(other), half(own)).otherwise(F.col(own))
+    bits = F.zip_with(fitted("left", "right"), fitted("right", "left"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    side = lambda name, wide: shingles.select(F.col("set").alias(name), F.col("wide").alias(wide), F.size("shingles").alias(f"{wide}_size"))
+    return (pairs.join(side("b", "right"), "b").join(side("a", "left"), "a")
+            .where(9 * F.aggregate(bits, F.lit(0), lambda total, n: total + n) <= F.col("left_size") + F.col("right_size")).select("a", "b"))
+
+
 def similar_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of sets whose similarity is 0.8 or more, checked on the shingles."""
+    pairs = close_pairs(pairs, shingles)
     joined = (pairs.join(shingles.select(F.col("set").alias("b"), F.col("shingles").alias("right")), "b")
               .join(shingles.select(F.col("set").alias("a"), F.col("shingles").alias("left")), "a"))
     both = F.size(F.array_intersect("left", "right"))
@@ -239,10 +260,13 @@ def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     named = (shared.join(connected_components(stars).withColumnRenamed("node", "set"), "set", "left")
              .select("block", "set", F.coalesce("component", "set").alias("component")))
     mixed = named.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = named.join(mixed, "block").drop("low", "high").join(sketches, "set").checkpoint()
+    before = Window.partitionBy("set").orderBy("block").rowsBetween(-EARLIER_BLOCKS, -1)
+    rest = (named.join(mixed, "block").drop("low", "high").withColumn("earlier", F.collect_list("block").over(before))
+            .join(sketches, "set").checkpoint())
     left, right = rest.alias("l"), rest.alias("r")
     apart = (F.col("l.block") == F.col("r.block")) & (F.col("l.component") < F.col("r.component"))
-    pairs = ordered_pairs(left.join(right, apart & may_link("l", "r")).select(F.col("l.set").alias("set"), F.col("r.set").alias("other")))
+    fresh = ~F.arrays_overlap("l.earlier", "r.earlier")
+    pairs = ordered_pairs(left.join(right, apart & may_link("l", "r") & fresh).select(F.col("l.set").alias("set"), F.col("r.set").alias("other")))
     return stars.union(similar_pairs(pairs, shingles))
 
 

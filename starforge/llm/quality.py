@@ -65,29 +65,45 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.concatenate([np.ones(len(known), np.float32), (10 * uses / size[owner]).astype(np.float32)]))
 
 
+def hashed_features(docs: DataFrame) -> DataFrame:
+    """``docs (text, more)`` with the text replaced by its ``features`` and their ``amounts``."""
+    kept = [name for name in docs.columns if name != "text"]
+    schema = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in kept)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                rows, columns, amounts = features(part.column("text"))
+                order = np.argsort(rows, kind="stable")
+                ends = pa.array(np.searchsorted(rows[order], np.arange(part.num_rows + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(v[order], kind)) for v, kind in ((columns, pa.int32()), (amounts, pa.float32()))]
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in kept), *lists], names=[*kept, "features", "amounts"])
+
+    return docs.select(*kept, "text").mapInArrow(run, f"{schema}, features array<int>, amounts array<float>")
+
+
 def rated_sample(docs: DataFrame, ratings: DataFrame, per_grade: int = SAMPLE_PER_GRADE) -> pa.Table:
-    """``(grade, text)`` of at most ``per_grade`` rated documents of each grade, chosen by a hash of the id."""
+    """``(doc_id, grade, features, amounts)`` of at most ``per_grade`` rated documents of each grade, chosen by a hash of the id.
+
+    Texts are hashed in Spark, so a document sends at most one value per feature, however long it is.
+    """
     grades = [r[0] for r in ratings.where("grade is not null").select("grade").distinct().orderBy("grade").collect()]
-    if not grades:
-        raise ValueError("no rated documents to fit on")
     chosen = reduce(DataFrame.union, [ratings.where(F.col("grade") == g).select("doc_id", "grade").distinct()
-                                      .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_grade) for g in grades])
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", "text").toArrow().sort_by("doc_id")
+                                      .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_grade) for g in grades], ratings.select("doc_id", "grade").limit(0))
+    return hashed_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).toArrow().sort_by("doc_id").combine_chunks()
 
 
 def fit_ordinal(sample: pa.Table, steps: int = STEPS, sparsity: float = SPARSITY) -> OrdinalModel:
     """Fit the cumulative-link model by proximal adaptive gradients; an L1 penalty leaves chance words at zero.
 
-    Grades are the sample's distinct values in order.  With a single grade every document reaches it.
+    Grades are the sample's distinct values in order.  With a single grade, or an empty sample, nothing tells
+    documents apart, and every document with words reaches the highest grade.
     """
     values, grade = np.unique(sample.column("grade").to_numpy(), return_inverse=True)
-    levels, parts, base = len(values) - 1, [], 0
-    for batch in sample.combine_chunks().to_batches():
-        for part in slices(batch, "text"):
-            row, feature, value = features(part.column("text"))
-            parts.append((row + base, feature, value))
-            base += part.num_rows
-    rows, columns, amounts = (np.concatenate(p) for p in zip(*parts, strict=True))
+    levels = max(len(values) - 1, 0)
+    listed = [sample.column(name).combine_chunks() for name in ("features", "amounts")]
+    columns, amounts = (column.flatten().to_numpy() for column in listed)
+    rows = np.repeat(np.arange(len(grade)), listed[0].value_lengths().to_numpy())
     common = np.bincount(columns, minlength=(1 << WORD_BITS) + SHAPES) >= 3
     used = np.flatnonzero(common)
     kept = common[columns]
@@ -130,8 +146,9 @@ def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
             for part in slices(batch, "text"):
                 rows, columns, amounts = features(part.column("text"))
                 reach = fitted.reach(np.bincount(rows, amounts * fitted.weights[columns], minlength=part.num_rows))
-                reach[np.bincount(rows, minlength=part.num_rows) == 0] = 0
-                tail = reach[:, -1] if reach.shape[1] else np.ones(part.num_rows)
+                worded = np.bincount(rows, minlength=part.num_rows) > 0
+                reach[~worded] = 0
+                tail = reach[:, -1] if reach.shape[1] else worded.astype(float)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(reach.sum(1)), pa.array(tail)],
                                                  names=[*part.schema.names, "expected_grade", "tail_probability"])
 
@@ -139,7 +156,10 @@ def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
 
 def select_documents(docs: DataFrame, rated: DataFrame, ratings: DataFrame, keep_at: float = KEEP_AT) -> DataFrame:
-    """The graded ``docs`` that reach the highest grade with probability ``keep_at`` or more; fitted on ``rated`` texts."""
+    """The graded ``docs`` that reach the highest grade with probability ``keep_at`` or more; fitted on ``rated`` texts.
+
+    Without rated documents every document with words is kept.  An empty table gives an empty result.
+    """
     return grade_documents(docs, fit_ordinal(rated_sample(rated, ratings))).where(F.col("tail_probability") >= keep_at)
 
 

@@ -14,7 +14,7 @@ from starforge.llm.bpe import decode_ids, encode_texts, read_vocabulary, token_d
 from starforge.llm.components import connected_components
 from starforge.llm.decontaminate import find_leaks
 from starforge.llm.fingerprints import compare_fingerprints
-from starforge.llm.jaccard_join import document_sets, jaccard_components, shingle_table
+from starforge.llm.jaccard_join import close_pairs, document_sets, jaccard_components, shingle_table
 from starforge.llm.quality import fit_ordinal, grade_documents, rated_sample, select_documents
 from starforge.llm.repeats import remove_repeats
 
@@ -203,3 +203,25 @@ def test_grades_hold_on_unseen_documents(spark):
     assert right / len(graded) > 0.95
     kept = select_documents(frame(spark, rows + ODD[:3]), docs, ratings)
     assert not {r.doc_id for r in kept.collect()} & {9001, 9002, 9003}
+
+
+def test_large_unlike_sets_are_ruled_out_before_their_shingles_are_compared(spark):
+    rng = random.Random(11)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(3000)]
+    texts = [" ".join(base), " ".join(base[:1500] + [f"v{i}" for i in range(1500)]), " ".join([*base[:2990], "x"]), " ".join(base[:2450]), " ".join(base[:2040])]
+    docs = frame(spark, list(enumerate(texts)))
+    sets = document_sets(docs).select("doc_id", "set").checkpoint()
+    codes = {r.doc_id: r.set for r in sets.collect()}
+    pairs = spark.createDataFrame([(codes[0], codes[i]) for i in (1, 2, 3)] + [(codes[3], codes[4])], "a long, b long")
+    found = {r.b for r in close_pairs(pairs, shingle_table(docs, sets)).collect()}
+    assert found == {codes[2], codes[3], codes[4]}  # The last two sketches differ in width.
+
+
+@pytest.mark.parametrize("rated", [0, 2])
+def test_selection_without_telling_ratings_keeps_documents_with_words(spark, rated):
+    rows = [(1, "some words"), (1, "some words"), (2, None), (3, " "), (None, "more words"), (4, "last words")]
+    docs = spark.createDataFrame([(*row, 0.5) for row in rows], "doc_id long, text string, tail_probability double")
+    ratings = spark.createDataFrame([(1, 5), (4, 5)][:rated], "doc_id long, grade int")
+    kept = select_documents(docs, docs, ratings).collect()
+    assert sorted((r.doc_id or 0, r.tail_probability) for r in kept) == [(0, 1.0), (1, 1.0), (1, 1.0), (4, 1.0)]
+    assert select_documents(docs.limit(0), docs.limit(0), ratings).count() == 0
