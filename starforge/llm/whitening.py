@@ -8,6 +8,7 @@ depends on the dimensions alone, reach the driver.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
@@ -24,6 +25,7 @@ STEPS = 64
 COMPONENTS = 16
 RANK_TOLERANCE = 1e-12
 BATCH_ROWS = 1024
+COMBINERS = 64
 EXACT_BITS = 62
 
 
@@ -55,19 +57,33 @@ def exact(values: np.ndarray, terms: int, spread: int) -> np.ndarray:
     return values if terms * spread ** 2 < 1 << EXACT_BITS else values.astype(object)
 
 
-def totals(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> list[int]:
-    """Exact sums over ``vectors (steps)`` of the whole numbers that ``measure`` gives for a matrix of rows."""
+def summed(parts: Iterator[np.ndarray]) -> np.ndarray | None:
+    """The sum of arrays of one shape; None without any."""
+    total = None
+    for part in parts:
+        total = part if total is None else total + part
+    return total
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, BATCH_ROWS):
-                total = total + measure(matrix(batch.column("steps").slice(start, BATCH_ROWS))).astype(object)
-        if not isinstance(total, int):
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(total))), pa.array([Decimal(v) for v in total], pa.decimal128(38, 0))], names=["place", "total"])
 
-    rows = vectors.select("steps").mapInArrow(run, "place long, total decimal(38,0)").groupBy("place").agg(F.sum("total").alias("total"))
-    return [int(r["total"]) for r in rows.orderBy("place").collect()]
+def totals(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """Sums over ``vectors (steps)`` of the values that ``measure`` gives for a matrix of rows; None without rows.
+
+    Each task packs its sums into one row, and ``COMBINERS`` tasks add these up before they reach the driver.
+    """
+
+    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed(summed(measure(matrix(batch.column("steps").slice(start, BATCH_ROWS)))
+                             for batch in batches for start in range(0, batch.num_rows, BATCH_ROWS)))
+
+    def add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed(summed(pickle.loads(part) for batch in batches for part in batch.column("total").to_pylist()))
+
+    def packed(total: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(total)], pa.binary())], names=["total"])
+
+    parts = vectors.select("steps").mapInArrow(add_rows, "total binary").repartition(COMBINERS).mapInArrow(add_parts, "total binary")
+    return summed(pickle.loads(r["total"]) for r in parts.collect())
 
 
 def pair_variances(offsets: np.ndarray) -> np.ndarray:
@@ -75,10 +91,10 @@ def pair_variances(offsets: np.ndarray) -> np.ndarray:
     size = offsets.shape[1]
     exact_offsets = exact(offsets, len(offsets), 2 * int(np.abs(offsets).max(initial=0)))
     parts = [(exact_offsets[:, i:i + 1] + exact_offsets[:, i + 1:]) for i in range(size)]
-    return np.concatenate([(exact_offsets ** 2).sum(0), *[(p ** 2).sum(0) for p in parts]])
+    return np.concatenate([(exact_offsets ** 2).sum(0), *[(p ** 2).sum(0) for p in parts]]).astype(object)
 
 
-def covariance(count: int, rest: list[int], squares: list[int]) -> np.ndarray:
+def covariance(count: int, rest: list[int], squares: np.ndarray) -> np.ndarray:
     """The covariance matrix from sums of squares about whole centres; ``rest`` are the sums that these centres leave."""
     size = len(rest)
     spread = [count * squares[i] - rest[i] ** 2 for i in range(size)]
@@ -97,8 +113,8 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening
     Directions without variance are no components, so there may be fewer than asked for.
     """
     count = vectors.count()
-    sums = totals(vectors, lambda rows: exact(rows, len(rows), 1 + int(np.abs(rows).max(initial=0))).sum(0)) if count else []
-    if not sums:
+    sums = totals(vectors, lambda rows: exact(rows, len(rows), 1 + int(np.abs(rows).max(initial=0))).sum(0).astype(object))
+    if sums is None or not len(sums):
         return None
     centre = np.array([s // count for s in sums], np.int64)
     rest = [s % count for s in sums]
@@ -115,19 +131,12 @@ def whitened(rows: np.ndarray, model: Whitening) -> np.ndarray:
 
 def identity_error(vectors: DataFrame, model: Whitening) -> float:
     """Largest absolute entry of the whitened vectors' covariance minus the identity, over all ``vectors (steps)``."""
-    size = model.axes.shape[1]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size + 1, size))
-        for batch in batches:
-            for start in range(0, batch.num_rows, BATCH_ROWS):
-                part = whitened(matrix(batch.column("steps").slice(start, BATCH_ROWS)), model)
-                total += np.vstack([part.T @ part, part.sum(0)])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["place", "total"])
+    def products(rows: np.ndarray) -> np.ndarray:
+        rows = whitened(rows, model)
+        return np.vstack([rows.T @ rows, rows.sum(0)])
 
-    rows = vectors.select("steps").mapInArrow(run, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").collect()
-    total = np.array([r["total"] for r in rows]).reshape(size + 1, size) / model.count
-    return float(np.abs(total[:-1] - np.outer(total[-1], total[-1]) - np.eye(size)).max())
+    total = totals(vectors, products) / model.count
+    return float(np.abs(total[:-1] - np.outer(total[-1], total[-1]) - np.eye(len(total) - 1)).max())
 
 
 def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
