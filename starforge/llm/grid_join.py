@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +57,10 @@ def comparable(vectors: DataFrame) -> DataFrame:
 def principal_axes(distinct: DataFrame, size: int) -> np.ndarray:
     """The leading principal components of ``distinct (embedding)`` as columns, from moments that Spark sums."""
     padded = F.concat(F.transform("embedding", lambda c: c.cast("double")), F.array_repeat(F.lit(0.0), F.lit(size) - F.size("embedding")))
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, c: total + c.cast("double") * c))
-    sound = distinct.where(length.between(1e-100, 1e100)).select(array_to_vector(F.transform(padded, lambda c: c / length)).alias("unit"))
-    if len(sound.take(2)) < 2:
+    if len(distinct.take(2)) < 2:
         return np.eye(size)[:, :LEADING]
-    return PCA(k=min(LEADING, size), inputCol="unit", outputCol="leading").fit(sound).pc.toArray()
+    units = Normalizer(inputCol="vector", outputCol="unit").transform(distinct.select(array_to_vector(padded).alias("vector")))
+    return PCA(k=min(LEADING, size), inputCol="unit", outputCol="leading").fit(units).pc.toArray()
 
 
 def in_grid_order(distinct: DataFrame, axes: np.ndarray, side: float) -> DataFrame:
