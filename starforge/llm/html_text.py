@@ -33,6 +33,10 @@ COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
 PLAIN_NAMES = frozenset(
     """area bar block bottom box buttons container content form global inner items left links list main outer page post posts primary right
     secondary section signup site slot top wrap wrapper""".split())
+#: Words that say what an element is whatever stands beside them, as in "user-comments" or "ad-300x250" ...
+TELLING_NAMES = frozenset("ad ads advert advertisement advertising comment comments consent cookie cookies newsletter popup promo sidebar sponsored".split())
+#: ... unless one of these tells that the element only has or lacks such a part.
+RELATION_NAMES = frozenset("and closed count enabled free has hide layout no off on open status with without".split())
 ARTICLES = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIBLING_SHARE = 0.2
@@ -102,7 +106,7 @@ def hidden(attrs: list[tuple[str, str | None]]) -> bool:
 
 
 def names_beside(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
-    """The names on the list that a whole class name or id of an element stands for."""
+    """The names on the lists that a class name or id of an element stands for; longer names with a telling word count as a whole."""
     found: set[str] = set()
     for name, value in attrs:
         if name in ("class", "id") and value:
@@ -110,6 +114,8 @@ def names_beside(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
                 pieces = set(re.findall("[a-z0-9]+", whole))
                 if pieces <= SKIPPED_NAMES | PLAIN_NAMES:
                     found |= pieces & SKIPPED_NAMES
+                elif pieces & TELLING_NAMES and not pieces & RELATION_NAMES:
+                    found.add(whole)
     return frozenset(found)
 
 

@@ -75,6 +75,18 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("name", ["user-comments", "ad-300x250", "google-ad", "cookie-overlay", "left-sidebar-wide"])
+def test_longer_names_of_parts_beside_the_article_count(name):
+    article = "The article has some words, and they go on for a while. " * 3
+    assert main_text(f'<article><p>{article}</p><div class="{name}">Not part of it, at all.</div></article>') == article.strip()
+
+
+@pytest.mark.parametrize("name", ["content with-sidebar", "has-comments", "no-ads", "sidebar-layout", "comments-open"])
+def test_wrappers_named_after_a_part_keep_their_text(name):
+    article = "The article has some words, and they go on for a while. " * 3
+    assert main_text(f'<div><h1>Title</h1><div class="{name}"><p>{article}</p></div></div>').endswith(article.strip())
+
+
 def test_every_page_gets_a_text(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (2, None, None)], "page_id long, url string, html string")
     assert sorted((r.page_id, r.n_chars) for r in extract_text(pages).collect()) == [(1, 44), (1, 44), (2, 0)]
