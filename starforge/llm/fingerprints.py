@@ -1,9 +1,9 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is a bag of lower-case words, each weighted by its count.  A sample hashes every word once for each level
-from 1 to its weight and keeps the word and level of least hash.  Two documents keep the same pair with a probability
-equal to their generalised Jaccard similarity (summed smaller weights over summed greater weights).  Each of the
-``SAMPLES`` samples draws over all words of the document; the share of equal samples is the estimate.
+A document is a bag of lower-case words, each weighted by its count.  A sample draws gamma variates for every distinct
+word, which cut its possible weights into steps, and keeps the word and step of least rank.  Two documents keep the same
+pair with a probability equal to their generalised Jaccard similarity (summed smaller weights over summed greater
+weights).  Each of the ``SAMPLES`` samples draws over all words of the document; the share of equal samples is the estimate.
 
 Everything is DataFrame expressions over documents kept in ranges of neighbouring ids.
 """
@@ -18,7 +18,9 @@ from starforge.sources.tables import read_table
 
 SAMPLES = 64
 CODE_BITS = 20
-RANGE_BYTES = 4 << 20
+#: Ranks are logarithms between -256 and 256, kept as fixed-point numbers with this many bits after the point.
+RANK_RANGE, RANK_BITS = 256.0, 34
+RANGE_BYTES = 16 << 20
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -54,16 +56,44 @@ def neighbours(docs: DataFrame) -> DataFrame:
             .withColumn("place", F.row_number().over(order)).withColumn("next_text", F.lead("text").over(order)))
 
 
-def fingerprint_samples(texts: DataFrame) -> DataFrame:
-    """``(range, place, version, samples)`` for every text with words in ``texts (range, place, version, text)``."""
-    words = texts.select("range", "place", "version", F.explode(F.split(F.lower("text"), SPACES)).alias("word")).where("word <> ''")
-    terms = (words.select("range", "place", "version", F.xxhash64("word").alias("term"))
-             .groupBy("range", "place", "version", "term").agg(F.count("*").alias("weight")))
-    levels = terms.select("range", "place", "version", "term", F.explode(F.sequence(F.lit(1).cast("long"), "weight")).alias("level"))
-    least = (levels.select("range", "place", "version", F.xxhash64("term", "level").alias("pair"))
-             .groupBy("range", "place", "version").agg(*[F.min(F.xxhash64(F.lit(s), "pair")).alias(f"s{s}") for s in range(SAMPLES)]))
+def draw(sample: int, term: Column, log_weight: Column) -> Column:
+    """One term's draw for one sample: its rank in the upper bits, its code in the lower; a document keeps the least.
+
+    ``rate`` and ``race`` are gamma variates of shape 2 and ``shift`` is uniform, all fixed by term and sample.  They cut
+    the weights into steps; equal terms whose weights fall into the same step draw alike.
+    """
+    part = lambda bits, start, width: (F.shiftrightunsigned(bits, start).bitwiseAND(F.lit((1 << width) - 1)) + 0.5) / float(1 << width)
+    first, second = F.xxhash64(F.lit(sample), term), F.xxhash64(term, F.lit(sample))
+    rate, shift = -F.ln(part(first, 0, 21) * part(first, 21, 21)), part(first, 42, 22)
+    race = -F.ln(part(second, 0, 32) * part(second, 32, 32))
+    step = F.floor(log_weight / rate + shift)
+    rank = F.ln(race) - rate * (step - shift + 1)
+    code = F.xxhash64(term, step).bitwiseAND(F.lit((1 << CODE_BITS) - 1))
+    return F.shiftleft(((rank + RANK_RANGE) * float(1 << RANK_BITS)).cast("long"), CODE_BITS).bitwiseOR(code)
+
+
+def weighted_samples(terms: DataFrame) -> DataFrame:
+    """``(range, bag, samples)`` for every bag in ``terms (range, bag, term, weight)``, which holds each term of a bag once.
+
+    ``term`` is a 64-bit hash and ``weight`` any positive number, whole or not; terms without weight do not count.  Bags of
+    one range share the draws of equal terms and weights, so a range must be small enough for one task.
+    """
+    shared = terms.where("weight > 0").groupBy("range", "term", "weight").agg(F.collect_list("bag").alias("bags"))
+    # The lambda keeps this step out of whole-stage code, whose single method would be too long to be compiled.
+    drawn = (shared.withColumn("log_weight", F.ln(F.col("weight")))
+             .select("range", F.transform("bags", lambda bag: bag).alias("bags"),
+                     F.array(*[draw(s, F.col("term"), F.col("log_weight")) for s in range(SAMPLES)]).alias("draws")))
+    least = (drawn.select("range", "draws", F.explode("bags").alias("bag"))
+             .groupBy("range", "bag").agg(*[F.min(F.get("draws", F.lit(s))).alias(f"s{s}") for s in range(SAMPLES)]))
     codes = F.array(*[F.col(f"s{s}").bitwiseAND(F.lit((1 << CODE_BITS) - 1)) for s in range(SAMPLES)])
-    return least.select("range", "place", "version", codes.alias("samples"))
+    return least.select("range", "bag", codes.alias("samples"))
+
+
+def fingerprint_samples(texts: DataFrame) -> DataFrame:
+    """``(range, bag, samples)`` for every text with words in ``texts (range, bag, text)``."""
+    words = texts.select("range", "bag", F.explode(F.split(F.lower("text"), SPACES)).alias("word")).where("word <> ''")
+    terms = words.select("range", "bag", F.xxhash64("word").alias("term")).groupBy("range", "bag", "term").agg(F.count("*").alias("weight"))
+    return weighted_samples(terms)
 
 
 def compare_fingerprints(docs: DataFrame) -> DataFrame:
@@ -71,17 +101,18 @@ def compare_fingerprints(docs: DataFrame) -> DataFrame:
 
     The edit replaces the last third of the characters by the start of the next document's text, in the order of
     falling doc_id.  Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next.
-    A null text is empty; texts without words have equal fingerprints.  A null doc_id counts as the greatest; repeated
-    rows follow each other.
+    A null text is empty; texts without words have equal fingerprints.  Rows with a null doc_id share the range of the
+    greatest ids and stand before them, but the last document is followed by the greatest id that is not null.  Repeated
+    rows follow each other; an empty table gives an empty result.
     """
     placed = neighbours(docs)
     cut = F.floor(F.char_length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - cut), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), cut))
     placed = placed.withColumn("edited", edited)
-    versions = F.when(F.col("guest") == 1, F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("text")))).otherwise(
-        F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("text")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text"))))
-    samples = fingerprint_samples(placed.select("range", "place", F.inline(versions)))
-    pairs = samples.groupBy("range", "place").agg(*[F.max(F.when(F.col("version") == v, F.col("samples"))).alias(n) for v, n in enumerate(("own", "changed"))])
+    own, changed = (F.struct((2 * F.col("place") + v).alias("bag"), F.col(n).alias("text")) for v, n in enumerate(("text", "edited")))
+    samples = fingerprint_samples(placed.select("range", F.inline(F.when(F.col("guest") == 1, F.array(own)).otherwise(F.array(own, changed)))))
+    pairs = (samples.groupBy("range", F.shiftright("bag", 1).alias("place"))
+             .agg(*[F.max(F.when(F.col("bag") % 2 == v, F.col("samples"))).alias(n) for v, n in enumerate(("own", "changed"))]))
     empty = F.array(*[F.lit(-1).cast("long")] * SAMPLES)
     facts = placed.select("range", "place", "guest", "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"))
     joined = facts.join(pairs, ["range", "place"], "left").withColumns({"own": F.coalesce("own", empty), "changed": F.coalesce("changed", empty)})

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from starforge.llm.bpe import decode_ids, encode_texts, read_vocabulary, token_digests
 from starforge.llm.components import connected_components
 from starforge.llm.decontaminate import find_leaks
-from starforge.llm.fingerprints import compare_fingerprints
+from starforge.llm.fingerprints import compare_fingerprints, weighted_samples
 from starforge.llm.jaccard_join import close_pairs, document_sets, jaccard_components, shingle_table
 from starforge.llm.quality import fit_ordinal, grade_documents, rated_sample, select_documents
 from starforge.llm.repeats import remove_repeats
@@ -182,6 +182,28 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     assert all(len(prints) == 1 for prints in by_text.values())
 
 
+def test_samples_estimate_similarity_of_fractional_weights(spark):
+    rng, rows, errors = random.Random(5), [], []
+    for pair in range(60):
+        for term in range(40):
+            weight = 10 ** rng.uniform(-2, 2)
+            rows += [(0, 2 * pair, term, weight), (0, 2 * pair + 1, term, weight * rng.choice([1.0, 1.0, 0.5, 1.7]))]
+    rows += [(0, 500, 1, 0.0)]
+    found = {r.bag: r.samples for r in weighted_samples(spark.createDataFrame(rows, "range int, bag long, term long, weight double")).collect()}
+    weights = {(bag, term): weight for _, bag, term, weight in rows}
+    for left in range(0, 120, 2):
+        both = [(weights[left, term], weights[left + 1, term]) for term in range(40)]
+        same = sum(a == b for a, b in zip(found[left], found[left + 1], strict=True)) / len(found[left])
+        errors.append(same - sum(map(min, both)) / sum(map(max, both)))
+    assert len(found) == 120 and abs(sum(errors) / len(errors)) < 0.03 and max(map(abs, errors)) < 0.3
+
+
+def test_fingerprints_of_odd_tables(spark):
+    assert compare_fingerprints(frame(spark, [])).collect() == []
+    rows = compare_fingerprints(frame(spark, [(None, "a b"), (1, "a b"), (1, "a b"), (None, None)])).collect()
+    assert len(rows) == 4 and len({r.fingerprint for r in rows if r.n_chars}) == 1
+
+
 def test_repeated_words_weigh_in_fingerprints(spark):
     rows = [(side, "same " * 6000 + " ".join(f"w{side}x{i}" for i in range(30))) for side in (1, 2)]
     assert all(r.near_next > 0.9 for r in compare_fingerprints(frame(spark, rows)).collect())
