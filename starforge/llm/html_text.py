@@ -9,6 +9,7 @@ and the headings above it.  Navigation, notices, adverts, forms and comments are
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -46,10 +47,13 @@ LEVELS = 4
 class Node:
     """An element: its children are texts and elements, in page order."""
 
-    __slots__ = ("tag", "parent", "children", "skipped", "names", "score")
+    __slots__ = ("tag", "parent", "block", "children", "skipped", "names", "around_article", "size", "score")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        #: The nearest element, itself included, that is not part of a line of text.
+        self.block: Node = parent.block if parent is not None and tag in INLINE else self
+        self.around_article, self.size = False, 0
         self.children: list[Node | str] = []
         self.names: frozenset[str] = frozenset()
         self.score = 0.0
@@ -62,6 +66,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.node = Node("html", None, False)
         self.named: list[Node] = []
+        self.open: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDS_PARAGRAPH:
@@ -75,8 +80,13 @@ class TreeBuilder(HTMLParser):
             child.names = names
             self.named.append(child)
         self.node.children.append(child)
+        if tag in ARTICLES and not child.skipped:
+            outer = self.node
+            while outer is not None and not outer.around_article:
+                outer.around_article, outer = True, outer.parent
         if tag not in VOID:
             self.node = child
+            self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.leave(tag, frozenset())
@@ -84,9 +94,11 @@ class TreeBuilder(HTMLParser):
     def leave(self, tag: str, barriers: frozenset[str]) -> None:
         """Leave the nearest open ``tag``, unless a barrier element lies between."""
         node = self.node
-        while node.parent is not None and node.tag not in barriers:
+        while self.open[tag] and node.parent is not None and node.tag not in barriers:
             if node.tag == tag:
-                self.node = node.parent
+                while self.node is not node.parent:
+                    self.open[self.node.tag] -= 1
+                    self.node = self.node.parent
                 return
             node = node.parent
 
@@ -126,23 +138,33 @@ def text_size(top: Node) -> tuple[int, int]:
 
 
 def skip_named(root: Node, named: list[Node]) -> None:
-    """Skip elements by name, but not one around most of the page's text unless an article lies elsewhere.
+    """Skip elements by name, but go into one that the article itself lies in.
 
-    Readers' comments are skipped however long they are.
+    That is one around the page's only article element or, where no text but headings and links lies outside such
+    elements, the one with the most text.  Readers' comments are always skipped.
     """
     for node in named:
         node.skipped = not COMMENT_NAMES.isdisjoint(node.names)
-    others = [node for node in named if not node.skipped]
-    if not others:
-        return
-    whole = text_size(root)[0]
-    articles = [item for item, _, _ in walk(root) if isinstance(item, Node) and item.tag in ARTICLES]
-    for node in others:
-        if 2 * text_size(node)[0] <= whole:
-            node.skipped = True
-        else:
-            around = set(ancestors(node))
-            node.skipped = any(article not in around and node not in ancestors(article) for article in articles)
+    kept = [(item, parent) for item, parent, _ in walk(root)]
+    for item, parent in reversed(kept):
+        parent.size += item.size if isinstance(item, Node) else len(item.strip())
+    top, in_article = root, False
+    while top is not None:
+        beside, plain = [], False
+        stack = [top]
+        while stack:
+            for item in stack.pop().children:
+                if isinstance(item, str):
+                    plain = plain or not item.isspace()
+                elif item.names and not item.skipped:
+                    beside.append(item)
+                elif not item.skipped and item.tag != "a" and item.tag not in HEADINGS:
+                    in_article = in_article or item.tag in ARTICLES
+                    stack.append(item)
+        around = [] if in_article else [node for node in beside if node.around_article]
+        top = max(around or ([] if plain else beside), key=lambda node: node.size, default=None)
+        for node in beside:
+            node.skipped = node is not top
 
 
 def walk(top: Node) -> Iterator[tuple[Node | str, Node, bool]]:
@@ -160,13 +182,6 @@ def walk(top: Node) -> Iterator[tuple[Node | str, Node, bool]]:
             yield item, parent, linked
 
 
-def block_of(node: Node) -> Node:
-    """The nearest element that is not part of a line of text."""
-    while node.tag in INLINE and node.parent is not None:
-        node = node.parent
-    return node
-
-
 def text_of(top: Node) -> str:
     """The kept text below an element: blocks and line breaks part words, and white space becomes single spaces."""
     parts, block = [], top
@@ -175,9 +190,9 @@ def text_of(top: Node) -> str:
             if item.tag not in INLINE:
                 parts.append(" ")
         else:
-            if block_of(parent) is not block:
+            if parent.block is not block:
                 parts.append(" ")
-                block = block_of(parent)
+                block = parent.block
             parts.append(item)
     return " ".join("".join(parts).split())
 
@@ -187,21 +202,22 @@ def best_containers(root: Node) -> list[Node]:
     blocks: dict[Node, list[float]] = {}
     for item, parent, linked in walk(root):
         if isinstance(item, str) and not item.isspace():
-            sums = blocks.setdefault(block_of(parent), [0, 0, 0])
+            sums = blocks.setdefault(parent.block, [0, 0, 0])
             sums[0] += len(item)
             sums[1] += item.count(",")
             sums[2] += len(item) if linked else 0
     if not blocks:
         return []
+    scored: dict[Node, None] = {}
     for block, (size, commas, linked) in blocks.items():
         points = (1 + commas + size / 100) * (1 - linked / size)
         target, share = block.parent or block, 1.0
         for _ in range(LEVELS):
             target.score += points * share
+            scored[target] = None
             if target.parent is None:
                 break
             target, share = target.parent, share / 2
-    scored = {node for block in blocks for node in ancestors(block)}
     best = max(scored, key=lambda node: node.score)
     article = next((node for node in ancestors(best) if node.tag in ARTICLES), None)
     best = article or best

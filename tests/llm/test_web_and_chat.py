@@ -3,6 +3,7 @@
 import hashlib
 import io
 import itertools
+import time
 import zipfile
 
 import pytest
@@ -87,6 +88,25 @@ def test_wrappers_named_after_a_part_keep_their_text(name):
     assert main_text(f'<div><h1>Title</h1><div class="{name}"><p>{article}</p></div></div>').endswith(article.strip())
 
 
+@pytest.mark.parametrize("html", [
+    f'<div><p>Short, but the article.</p></div><div class="sidebar"><p>{LONG * 3}</p></div>',
+    '<h1><a href="/">Site</a></h1><div class="widget"><div class="ad">Buy</div><p>Short, but the article.</p></div><div class="ad">Buy</div>'])
+def test_parts_beside_a_short_article_are_left_out(html):
+    assert "Short, but the article." in main_text(html)
+    assert "Buy" not in main_text(html) and LONG.strip() not in main_text(html)
+
+
+def test_an_article_inside_a_part_named_otherwise_is_kept():
+    assert "Short, but the article." in main_text(f'<div class="widget"><article>Short, but the article.</article></div><p>{LONG}</p>')
+
+
+@pytest.mark.parametrize("piece", ['<div class="ad">x', "<div>x, y", "<b>x", "<p>x</i>", '<div class="ad"><div class="ad">y</div>x'])
+def test_unclosed_elements_take_linear_time(piece):
+    started = time.process_time()
+    main_text(piece * 50_000)
+    assert time.process_time() - started < 20
+
+
 def test_every_page_gets_a_text(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (2, None, None)], "page_id long, url string, html string")
     assert sorted((r.page_id, r.n_chars) for r in extract_text(pages).collect()) == [(1, 44), (1, 44), (2, 0)]
