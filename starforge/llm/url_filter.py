@@ -29,13 +29,13 @@ SITE_RULES = (
 
 # Invented site names of unwanted kinds (gambling, pills, adult, quick money, tracking) and of ordinary sites.
 UNWANTED_SITES = """
-casino-royal casinowin online-casino win-casino lucky-casino casino-bonus best-bets free-bets sport-betting bets24 betwin bets-live poker-cash
-free-poker slots-free jackpot-slots roulette-win gambling-tips cheap-pills buy-pills pills-online diet-pills cheap-viagra viagra-shop
-cheap-meds discount-pharmacy replica-watches payday-loans fast-loans free-loans adult-videos adult-x adult-live xxx-videos xxx-adult free-xxx
+casino-royal online-casino lucky-casino casino-bonus best-bets sport-betting bets24 betwin bets-live poker-cash
+free-poker slots-free jackpot-slots roulette-win gambling-tips buy-pills pills-online diet-pills cheap-viagra viagra-shop
+cheap-meds discount-pharmacy replica-watches payday-loans fast-loans free-loans adult-videos adult-live xxx-videos xxx-adult free-xxx
 casino-slots play-casino casinos-online grand-casino
 porn-tube free-porn sex-chat hot-sex nude-cams escort-adult free-money win-prize crypto-doubler cheap-followers warez-crack
-spam-links link-spam link-farm spamfarm content-farm seo-spam
-ads-track track-ads ads-server click-track tracker-ads adserver popup-ads
+spam-links link-spam link-farm content-farm seo-spam
+track-ads ads-server click-track tracker-ads adserver popup-ads
 """.split()
 ORDINARY_SITES = """
 city-news daily-post garden-notes university library museum weather-report home-kitchen travel-guide open-software bike-repair history-pages
