@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
-from collections.abc import Sequence
-
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.operators.util import read_if_written
 
 # Text written for a null field, so that nulls and empty strings stay apart.
 CSV_NULL = "\\N"
 VERSIONS_DDL = "number BIGINT, path STRING"
+# Rows of small partitions that a task reads before it passes them on.
+READ_ROWS = 10_000
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "overwrite",
@@ -61,6 +72,105 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
     return path
 
 
+def _mounted(path: str) -> str | None:
+    """``path`` as a folder of a mounted disk, or None where it lies in another store."""
+    url = urlsplit(path)
+    return path if not url.scheme else unquote(url.path) if url.scheme == "file" else None
+
+
+def _folder(names: Sequence[str], values: Sequence) -> str:
+    """The folder of one partition, named as Spark names it."""
+    texts = ["__HIVE_DEFAULT_PARTITION__" if v is None or v == "" else
+             re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(v)) for v in values]
+    return "/".join(f"{name}={text}" for name, text in zip(names, texts))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Each stretch of rows with equal ``by``, with its folder and without those columns."""
+    for batch in batches:
+        keys, rest, start = zip(*[batch.column(c).to_pylist() for c in by]), batch.drop_columns(list(by)), 0
+        for key, rows in groupby(keys):
+            size = sum(1 for _ in rows)
+            yield _folder(by, key), rest.slice(start, size)
+            start += size
+
+
+def write_small_partitions(df: DataFrame, path: str, by: Sequence[str]) -> str:
+    """Replace ``path`` by Parquet partitioned by integer or text columns ``by``, for very many partitions of a few rows.
+
+    Hadoop's file system for mounted disks starts several processes for each file it creates, which takes far
+    longer than writing a few rows.  There, tasks write their files themselves, each under its final name only
+    once it is whole, so a repeated task replaces its files by their equals.  Other stores get Spark's writer.
+    """
+    root = _mounted(path)
+    if root is None:
+        return write_partitioned(df, path, by)
+    # Removes an earlier output and leaves an empty folder.
+    (df.limit(0).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+       .partitionBy(*by).parquet(path))
+    by = list(by)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, files = f"part-{TaskContext.get().partitionId():05d}.parquet", 0
+        for folder, runs in groupby(_runs(batches, by), itemgetter(0)):
+            os.makedirs(f"{root}/{folder}", exist_ok=True)
+            unfinished = f"{root}/{folder}/.{uuid.uuid4().hex}"
+            _, first = next(runs)
+            with pq.ParquetWriter(unfinished, first.schema) as out:
+                out.write_batch(first)
+                for _, more in runs:
+                    out.write_batch(more)
+            os.replace(unfinished, f"{root}/{folder}/{name}")
+            files += 1
+        yield pa.RecordBatch.from_pydict({"files": [files]})
+
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    laid_out = df.repartition(parts, *by).sortWithinPartitions(*by)
+    laid_out.mapInArrow(write, "files BIGINT").write.format("noop").mode("overwrite").save()
+    return path
+
+
+def read_small_partitions(spark: SparkSession, path: str, schema: T.StructType, by: Sequence[str]) -> DataFrame:
+    """The table that ``write_small_partitions`` left at ``path``.  Tasks list the folders, too: there may be millions."""
+    root = _mounted(path)
+    if root is None:
+        return spark.read.schema(schema).parquet(path).select(schema.names)
+    rest = [f.name for f in schema if f.name not in by]
+
+    def inside(folder: str) -> list[str]:
+        return [f"{folder}/{e.name}" for e in os.scandir(f"{root}/{folder}") if not e.name.startswith((".", "_"))]
+
+    def subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(inside(folder), pa.string())], ["folder"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for folder in (f for batch in batches for f in batch.column(0).to_pylist()):
+            texts = [unquote(part.split("=", 1)[1]) for part in folder.split("/")[1:]]
+            keys = [None if text == "__HIVE_DEFAULT_PARTITION__" else text for text in texts]
+            for file in inside(folder):
+                with pq.ParquetFile(f"{root}/{file}") as written:
+                    for batch in written.iter_batches(columns=rest):
+                        same = [pa.array([key] * batch.num_rows, pa.string()) for key in keys]
+                        held.append(pa.RecordBatch.from_arrays([*same, *batch.columns], [*by, *rest]))
+                        size += batch.num_rows
+            if size >= READ_ROWS:
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, size = [], 0
+        if held:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    folders = spark.range(1).select(F.lit("").alias("folder"))
+    for _ in by:
+        folders = folders.mapInArrow(subfolders, "folder STRING").repartition(parts)
+    kinds = {f.name: f.dataType for f in schema}
+    texts = T.StructType([*(T.StructField(c, T.StringType()) for c in by), *(T.StructField(c, kinds[c]) for c in rest)])
+    return folders.mapInArrow(rows, texts).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def write_keyed_table(df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str],
                       mode: str = "overwrite") -> str:
     """Lay a table out by its key: range-partitioned and sorted on (partition key,

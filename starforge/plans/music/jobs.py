@@ -21,7 +21,8 @@ from starforge.plans.music import facts as FX
 from starforge.plans.music import loads as L
 from starforge.plans.music import logs as LG
 from starforge.plans.music import merges as M
-from starforge.operators.sinks import current_version, publish_version, write_parquet, write_partitioned
+from starforge.operators.sinks import (current_version, publish_version, read_small_partitions, write_parquet, write_partitioned,
+                                      write_small_partitions)
 from starforge.streaming.star_state import rowstore_load
 
 # Files before this name form the target of the merge examples; later files the batch.
@@ -46,15 +47,22 @@ def _catalog(spark, tables_dir):
     return read_table(spark, tables_dir, "song_catalog")
 
 
-def _replace(df: DataFrame, name: str, partition_by=None, split_large: bool = False) -> DataFrame:
-    """Write ``df`` as the job's output, which replaces that of earlier runs under ``job_dir``, and read it back."""
+def _replace(df: DataFrame, name: str, partition_by=None, small: bool = False) -> DataFrame:
+    """Write ``df`` as the job's output, which replaces that of earlier runs under ``job_dir``, and read it back.
+
+    ``small`` stands for very many partitions of a few rows each.
+    """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    if partition_by:
-        write_partitioned(df, path, partition_by, split_large=split_large)
+    if small:
+        write_small_partitions(df, path, partition_by)
+    elif partition_by:
+        write_partitioned(df, path, partition_by, split_large=True)
     else:
         write_parquet(df, path)
     publish_version(spark, job_dir(spark, name), path)
+    if small:
+        return read_small_partitions(spark, current_version(spark, job_dir(spark, name)), df.schema, partition_by)
     # Read back with the written schema, so partition values are not re-typed by inference.
     return spark.read.schema(df.schema).parquet(current_version(spark, job_dir(spark, name))).select(*df.columns)
 
@@ -64,7 +72,7 @@ def _replace(df: DataFrame, name: str, partition_by=None, split_large: bool = Fa
 def dim_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct song tuples, written partitioned by year and artist_id."""
     return _replace(D.dim_songs(_catalog(spark, tables_dir)), "dim_songs",
-                           ("year", "artist_id"))
+                    ("year", "artist_id"), small=True)
 
 
 def dim_artists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,13 +87,13 @@ def dim_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct play instants with calendar parts, written partitioned by year and month."""
-    return _replace(D.dim_time(_log(spark, tables_dir)), "dim_time", ("year", "month"), True)
+    return _replace(D.dim_time(_log(spark, tables_dir)), "dim_time", ("year", "month"))
 
 
 def fact_songplays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct catalog-matched plays numbered densely, written partitioned by year and month."""
     log, catalog = _inputs(spark, tables_dir)
-    return _replace(FX.fact_songplays(log, catalog), "fact_songplays", ("year", "month"), True)
+    return _replace(FX.fact_songplays(log, catalog), "fact_songplays", ("year", "month"))
 
 
 def lake_music_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:

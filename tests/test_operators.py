@@ -202,3 +202,20 @@ def test_running_totals_match_a_plain_window(spark):
     expected_ex = rows(df.withColumn("t", F.coalesce(F.sum("v").over(w_ex), F.lit(0))))
     got_ex = rows(running_totals(df, ["p"], "o", {"t": "v"}, chunk_rows=11, inclusive=False).select("p", "o", "v", "t"))
     assert got_ex == expected_ex
+
+
+def test_small_partitions_read_back_as_written_and_replace_earlier_ones(spark):
+    from starforge.operators.sinks import read_small_partitions, write_small_partitions
+    from starforge.session import fresh_dir
+
+    names = ["a", "é/ü=100%", "it's [b]: c?", None, "", " x", "a"]  # made up for the test
+    wanted = spark.createDataFrame([(i, n, 1990 + i % 2 if i else None, i / 3) for i, n in enumerate(names)], "id INT, name STRING, year INT, size DOUBLE")
+    path, by = fresh_dir(spark, "small partitions"), ["year", "name"]
+    write_small_partitions(spark.createDataFrame([(9, "old", 1980, 1.0)], wanted.schema), path, by)
+    write_small_partitions(wanted, path, by)
+    # As in every table partitioned by text, an empty partition value reads as null.
+    expected = rows(wanted.withColumn("name", F.expr("nullif(name, '')")))
+    assert rows(read_small_partitions(spark, path, wanted.schema, by)) == expected
+    assert rows(spark.read.schema(wanted.schema).parquet(path).select(wanted.columns)) == expected
+    write_small_partitions(wanted.limit(0), path, by)
+    assert rows(read_small_partitions(spark, path, wanted.schema, by)) == []
