@@ -59,18 +59,28 @@ def song_lookup_table(catalog: DataFrame) -> DataFrame:
                  .select("title", "name", "duration", "__hit.song_id", "__hit.artist_id"))
 
 
-def lookup_plays(log: DataFrame, lookup: DataFrame, start_id: int = 1) -> DataFrame:
-    """One row per play line with ids from ``song_lookup_table`` (or nulls), numbered from ``start_id``."""
+def find_songs(log: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The play lines with the ``song_id`` and ``artist_id`` that ``song_lookup_table`` gives them, or nulls."""
     p = plays(log)
-    joined = p.join(lookup, (p.song == lookup.title) & (p.artist == lookup.name) & (exact_length("length") == lookup.duration),
-                    "left")
-    rows = joined.select(
+    found = p.join(lookup, (p.song == lookup.title) & (p.artist == lookup.name) & (exact_length("length") == lookup.duration),
+                   "left")
+    return found.select(*[p[c] for c in log.columns], "song_id", "artist_id")
+
+
+def number_plays(found: DataFrame, start_id: int = 1) -> DataFrame:
+    """Fact rows of the lines that ``find_songs`` returned, numbered from ``start_id``."""
+    rows = found.select(
         from_epoch_whole_seconds("ts").alias("start_time"), user_id_int().alias("user_id"), "level", "song_id",
         "artist_id", F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
     )
     return dense_ids(rows, "songplay_id", start=start_id, id_type="int")
 
 
+def lookup_plays(log: DataFrame, lookup: DataFrame, start_id: int = 1) -> DataFrame:
+    """One row per play line with ids from ``song_lookup_table`` (or nulls), numbered from ``start_id``."""
+    return number_plays(find_songs(log, lookup), start_id)
+
+
 def fact_songplays_lookup(log: DataFrame, catalog: DataFrame, start_id: int = 1) -> DataFrame:
     """One row per play line, with song and artist ids from an exact (title, artist, duration) lookup.
 

@@ -32,7 +32,7 @@ from starforge.operators.util import read_if_written
 from starforge.plans.music.common import plays, user_id_int
 from starforge.plans.music.dimensions import (PLAY_ORDER, dim_artists_first_seen, dim_songs_first_seen,
                                               time_rows)
-from starforge.plans.music.facts import lookup_plays, song_lookup_table
+from starforge.plans.music.facts import find_songs, number_plays, song_lookup_table
 from starforge.session import ensure_utc
 
 COMMITS_DDL = "batch_id BIGINT, files ARRAY<STRING>, max_songplay_id BIGINT"
@@ -120,10 +120,15 @@ class StarState:
         rows = [(name, df.count()) for name, df in self.tables().items()]
         return self.spark.createDataFrame(rows, "table STRING, row_count BIGINT")
 
+    def find_songs(self, log: DataFrame) -> DataFrame:
+        """The play lines of ``log`` with their song and artist ids."""
+        return find_songs(log, self.spark.read.parquet(f"{self.root}/song_lookup"))
+
     # -- one batch -------------------------------------------------------------------
     def apply(self, batch_log: DataFrame, batch_id: int, files: Iterable[str] | None = None) -> bool:
-        """Apply one batch of raw log lines.  Returns False when ``batch_id`` was already committed.
+        """Apply one batch of raw log lines, or of play lines whose songs ``find_songs`` has found already.
 
+        Returns False when ``batch_id`` was already committed.
         ``files`` names the batch's files for the commit log; by default they are taken from the lines.
         """
         commits = self.commits(refresh=True)
@@ -142,9 +147,8 @@ class StarState:
         if files is None:
             files = [r[0] for r in batch_log.select("file_name").distinct().collect()]
         start = (commits[-1].max_songplay_id if commits else 0) + 1
-        lookup = self.spark.read.parquet(f"{self.root}/song_lookup")
-        facts = lookup_plays(batch_log, lookup, start)
-        facts.write.mode("overwrite").parquet(f"{out}/songplays")
+        found = batch_log if "song_id" in batch_log.columns else self.find_songs(batch_log)
+        number_plays(found, start).write.mode("overwrite").parquet(f"{out}/songplays")
 
         seconds = plays(batch_log).select(from_epoch_whole_seconds("ts").alias("start_time")).distinct()
         seconds.write.mode("overwrite").parquet(f"{out}/time")
@@ -170,9 +174,10 @@ def rowstore_load(log: DataFrame, catalog: DataFrame | None, root: str, files_pe
     next_id = max((c.batch_id for c in state.commits()), default=-1) + 1
     if not pending:
         return state
-    # Laid out by file once, so that a commit reads its own files only.
-    by_file = write_partitioned(log.where(F.col("file_name").isin(pending)), f"{state.root}/staged/{uuid.uuid4().hex}", ["file_name"], split_large=True)
-    staged = log.sparkSession.read.schema(log.schema).parquet(by_file)
+    # Songs are found and lines laid out by file once, so that a commit reads its own files only and never the catalog.
+    found = state.find_songs(log.where(F.col("file_name").isin(pending)))
+    by_file = write_partitioned(found, f"{state.root}/staged/{uuid.uuid4().hex}", ["file_name"], split_large=True)
+    staged = log.sparkSession.read.schema(found.schema).parquet(by_file)
     for i in range(0, len(pending), files_per_commit):
         chunk = pending[i:i + files_per_commit]
         state.apply(staged.where(F.col("file_name").isin(chunk)), next_id, chunk)

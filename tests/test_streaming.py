@@ -53,3 +53,13 @@ def test_streamed_star_equals_the_batch_load_and_replays_are_skipped(spark):
     first = state.commits()[0]
     assert not state.apply(log.where(F.col("file_name").isin(list(first.files))), first.batch_id, first.files)
     assert state.songplays().count() == loaded.songplays().count() == 5
+
+
+def test_songs_of_all_files_are_found_once_before_the_commits(spark, monkeypatch):
+    looked_up = []
+    real = StarState.find_songs
+    monkeypatch.setattr(StarState, "find_songs", lambda self, log: looked_up.append(1) or real(self, log))
+    state = rowstore_load(log_frame(spark), catalog_frame(spark), tempfile.mkdtemp(prefix="star-once-"))
+    assert len(state.commits()) == len(EVENTS) > 1 and len(looked_up) == 1
+    assert multiset(state.songplays().drop("songplay_id").collect()) == multiset(
+        FX.fact_songplays_lookup(log_frame(spark), catalog_frame(spark)).drop("songplay_id").collect())
