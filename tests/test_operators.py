@@ -219,3 +219,27 @@ def test_small_partitions_read_back_as_written_and_replace_earlier_ones(spark):
     assert rows(spark.read.schema(wanted.schema).parquet(path).select(wanted.columns)) == expected
     write_small_partitions(wanted.limit(0), path, by)
     assert rows(read_small_partitions(spark, path, wanted.schema, by)) == []
+
+
+def test_small_partitions_are_counted_from_their_files(spark, tmp_path):
+    from starforge.operators.sinks import count_small_partitions, write_small_partitions
+
+    path = str(tmp_path / "counted")
+    rows = spark.range(500).selectExpr("id % 40 AS year", "CAST(id % 3 AS STRING) AS artist", "id")
+    for wanted in (rows, rows.limit(0)):
+        write_small_partitions(wanted, path, ["year", "artist"])
+        counted = count_small_partitions(spark, path, rows.schema, ["year", "artist"])
+        assert [r.row_count for r in counted.collect()] == [wanted.count()]
+
+
+def test_independent_jobs_run_at_once_and_pass_on_their_errors(spark):
+    import threading
+
+    import pytest
+
+    from starforge.operators.util import run_together
+
+    both = threading.Barrier(2, timeout=60)
+    run_together(spark, both.wait, both.wait)
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: spark.range(3).count(), lambda: 1 // 0)
