@@ -18,10 +18,10 @@ def file_name_of(pattern: str = LOG_FILE_PATTERN) -> Column:
 
 def log_file_stream(spark: SparkSession, source_root: str, ddl: str = PLAY_LOG_DDL,
                     max_files_per_trigger: int | None = None, pattern: str = LOG_FILE_PATTERN) -> DataFrame:
-    """JSON-lines log files below ``source_root`` as a stream, with an explicit schema and
-    each row's ``file_name``.  New files, late ones included, join the stream when they appear."""
+    """JSON-lines log files below ``source_root``, plain or compressed with gzip, as a stream with an explicit schema
+    and each row's ``file_name``, without ``.gz``.  New files, late ones included, join the stream when they appear."""
     reader = (spark.readStream.schema(schema_of(ddl)).option("recursiveFileLookup", True)
-              .option("pathGlobFilter", "*.json"))
+              .option("pathGlobFilter", "*.json{,.gz}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.json(source_root).withColumn("file_name", file_name_of(pattern))

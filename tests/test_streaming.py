@@ -1,5 +1,7 @@
 """Streaming ingestion and the incremental star, on small made-up log files."""
 
+import gzip
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -26,6 +28,19 @@ def test_ingest_is_exactly_once_across_reruns_and_late_files(spark):
     assert multiset(staged) == multiset(log_frame(spark).collect())
 
 
+def test_compressed_files_are_ingested_under_their_plain_names(spark):
+    base = tempfile.mkdtemp(prefix="ingest-gz-")
+    names = sorted(EVENTS)
+    write_files(f"{base}/plain", names)
+    write_files(f"{base}/src", names[:1])
+    for name in names[1:]:
+        os.makedirs(os.path.dirname(f"{base}/src/{name}"), exist_ok=True)
+        with open(f"{base}/plain/{name}", "rb") as plain, gzip.open(f"{base}/src/{name}.gz", "wb") as packed:
+            packed.write(plain.read())
+    ingest_new_files(spark, f"{base}/src", f"{base}/staged", f"{base}/ckpt")
+    assert multiset(spark.read.parquet(f"{base}/staged").select(*COLUMNS).collect()) == multiset(log_frame(spark).collect())
+
+
 def test_star_does_not_depend_on_batching(spark):
     log, catalog = log_frame(spark), catalog_frame(spark)
     one_by_one = rowstore_load(log, catalog, tempfile.mkdtemp(prefix="star1-"), files_per_commit=1)
