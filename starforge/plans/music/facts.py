@@ -52,9 +52,13 @@ def song_lookup_table(catalog: DataFrame) -> DataFrame:
     Only the first-seen row of each song and artist id counts, as those tables hold no other.  Several matches
     for a key are reduced to the least (song_id, artist_id), so lookups never fan out.
     """
-    artists = dim_artists_first_seen(catalog).select("artist_id", F.col("name"))
-    songs = dim_songs_first_seen(catalog).select("song_id", "title", "artist_id", "duration").join(artists, "artist_id")
-    return (songs.groupBy("title", "name", "duration")
+    return song_lookup(dim_songs_first_seen(catalog), dim_artists_first_seen(catalog))
+
+
+def song_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """``song_lookup_table`` from the first-seen songs and artists."""
+    named = songs.select("song_id", "title", "artist_id", "duration").join(artists.select("artist_id", "name"), "artist_id")
+    return (named.groupBy("title", "name", "duration")
                  .agg(F.min(F.struct("song_id", "artist_id")).alias("__hit"))
                  .select("title", "name", "duration", "__hit.song_id", "__hit.artist_id"))
 

@@ -27,14 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import from_epoch_whole_seconds
-from starforge.operators.sinks import write_partitioned
+from starforge.operators.sinks import write_parquet, write_partitioned
 from starforge.operators.util import read_if_written
 from starforge.plans.music.common import plays, user_id_int
 from starforge.plans.music.dimensions import (PLAY_ORDER, dim_artists_first_seen, dim_songs_first_seen,
                                               time_rows)
-from starforge.plans.music.facts import find_songs, number_plays, song_lookup_table
+from starforge.plans.music.facts import find_songs, number_plays, song_lookup
 from starforge.session import ensure_utc
 
+# What the fact rows take from a play whose song has been found.
+NUMBERED = ("ts", "userId", "level", "song_id", "artist_id", "sessionId", "location", "userAgent")
 COMMITS_DDL = "batch_id BIGINT, files ARRAY<STRING>, max_songplay_id BIGINT"
 PLAY_KEY_DDL = "STRUCT<ts: BIGINT, sessionId: BIGINT, itemInSession: BIGINT>"
 USER_STATE_DDL = (f"user_id INT, first STRUCT<first_name: STRING, last_name: STRING, gender: STRING>, first_key {PLAY_KEY_DDL}, "
@@ -76,9 +78,9 @@ class StarState:
     # -- loading ---------------------------------------------------------------
     def load_catalog(self, catalog: DataFrame) -> None:
         """Reset the star and load songs, artists and the song lookup (insert-or-ignore)."""
-        dim_songs_first_seen(catalog).write.mode("overwrite").parquet(f"{self.root}/songs")
-        dim_artists_first_seen(catalog).write.mode("overwrite").parquet(f"{self.root}/artists")
-        song_lookup_table(catalog).write.mode("overwrite").parquet(f"{self.root}/song_lookup")
+        songs, artists = [self.spark.read.schema(df.schema).parquet(write_parquet(df, f"{self.root}/{name}"))
+                          for name, df in (("songs", dim_songs_first_seen(catalog)), ("artists", dim_artists_first_seen(catalog)))]
+        write_parquet(song_lookup(songs, artists), f"{self.root}/song_lookup")
 
     # -- reading ---------------------------------------------------------------
     def commits(self, refresh: bool = False) -> list:
@@ -147,7 +149,11 @@ class StarState:
         if files is None:
             files = [r[0] for r in batch_log.select("file_name").distinct().collect()]
         start = (commits[-1].max_songplay_id if commits else 0) + 1
-        found = batch_log if "song_id" in batch_log.columns else self.find_songs(batch_log)
+        found = batch_log
+        if "song_id" not in found.columns:
+            # Numbering reads the plays twice; written down, their songs are found only once.
+            found = self.find_songs(batch_log).select(*NUMBERED)
+            found = self.spark.read.schema(found.schema).parquet(write_parquet(found, f"{out}/found"))
         number_plays(found, start).write.mode("overwrite").parquet(f"{out}/songplays")
 
         seconds = plays(batch_log).select(from_epoch_whole_seconds("ts").alias("start_time")).distinct()

@@ -78,3 +78,14 @@ def test_songs_of_all_files_are_found_once_before_the_commits(spark, monkeypatch
     assert len(state.commits()) == len(EVENTS) > 1 and len(looked_up) == 1
     assert multiset(state.songplays().drop("songplay_id").collect()) == multiset(
         FX.fact_songplays_lookup(log_frame(spark), catalog_frame(spark)).drop("songplay_id").collect())
+
+
+def test_a_batch_keeps_its_found_songs_and_numbers_them_from_there(spark):
+    log, root = log_frame(spark), tempfile.mkdtemp(prefix="star-found-")
+    state = StarState(spark, root)
+    state.load_catalog(catalog_frame(spark))
+    assert state.apply(log, 0)
+    found = spark.read.parquet(f"{root}/batches/0/found")
+    assert found.count() == state.songplays().count() == 5
+    assert multiset(found.select("song_id", "sessionId").collect()) == multiset(state.songplays().select("song_id", "session_id").collect())
+    assert state.committed_files() == set(EVENTS)
