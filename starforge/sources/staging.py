@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from starforge.functions import truncate_utf8
 
+# With both tables open at once, a task need not sort its lines, which would spill those of a large file.
+CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def _norm(name: str) -> str:
     return re.sub(r"[_\s-]", "", name).lower()
@@ -62,16 +65,22 @@ def parse_documents(lines: DataFrame, paths: dict[str, str], target_ddl: str) ->
 def stage_json_tree(spark: SparkSession, root: str, out: str, paths: dict[str, str], target_ddl: str) -> tuple[DataFrame, DataFrame]:
     """Stage every line of every ``*.json`` file below ``root``, at any depth, and set unreadable lines aside.
 
-    One pass over the files writes both tables under ``out``, a folder not yet written, parted by readability.
-    Returns the staging table, with each line's ``file_name`` relative to ``root``, and the quarantine table
-    ``(file_name, line)``.  Blank lines are unreadable, too, so the rows of both equal all lines.
+    Files may be plain or compressed with gzip.  One pass over them writes both tables under ``out``, a folder not yet
+    written, parted by readability.  Returns the staging table, with each line's ``file_name`` relative to ``root`` and
+    without ``.gz``, and the quarantine table ``(file_name, line)``.  Blank lines are unreadable, too, so the rows of both
+    equal all lines.
     """
     base = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root.rstrip("/")) + "/"
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root)
-             .select("value", F.substr(path, F.locate(base, path) + len(base)).alias("file_name")))
+    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json{,.gz}").text(root)
+             .select("value", F.regexp_replace(F.substr(path, F.locate(base, path) + len(base)), r"\.gz$", "").alias("file_name")))
     parsed = parse_documents(lines, paths, target_ddl).withColumn("line", F.when(~F.col("readable"), F.col("value"))).drop("value")
-    parsed.write.partitionBy("readable").parquet(out)
+    before = spark.conf.get(CONCURRENT_WRITERS)
+    spark.conf.set(CONCURRENT_WRITERS, 2)
+    try:
+        parsed.write.partitionBy("readable").parquet(out)
+    finally:
+        spark.conf.set(CONCURRENT_WRITERS, before)
     written = spark.read.schema(parsed.schema).parquet(out)
     return (written.where("readable").select(*[f.name for f in T.StructType.fromDDL(target_ddl).fields], "file_name"),
             written.where("not readable").select("file_name", "line"))

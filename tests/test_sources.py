@@ -154,3 +154,20 @@ def test_label_comments_do_not_nest(spark, chunk_rows):
     lines = spark.createDataFrame([("made.txt", i + 1, line) for i, line in enumerate(text)], "file_name string, line_no int, line string")
     found = {(r.format, r.code, r.label) for r in parse_value_labels(lines, chunk_rows).collect()}
     assert found == {("first", "a", "1"), ("second", "c", "3")}
+
+
+def test_compressed_log_files_are_staged_under_their_plain_names(spark):
+    import gzip
+    import os
+    from starforge.sources.staging import stage_json_tree
+
+    root = tempfile.mkdtemp(prefix="tree-")
+    os.makedirs(f"{root}/2018/11")
+    # Made-up lines; the second has lost its closing brace.
+    with gzip.open(f"{root}/2018/11/a.json.gz", "wt") as file:
+        file.write('{"userId":"7"}\n{"userId":"8"\n')
+    with open(f"{root}/b.json", "w") as file:
+        file.write('{"userId":"9"}\n')
+    staged, aside = stage_json_tree(spark, root, tempfile.mkdtemp(prefix="staged-") + "/out", {"user_id": "$.userId"}, "user_id INT")
+    assert sorted(map(tuple, staged.collect())) == [(7, "2018/11/a.json"), (9, "b.json")]
+    assert list(map(tuple, aside.collect())) == [("2018/11/a.json", '{"userId":"8"')]
