@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import unquote, urlsplit
@@ -111,14 +111,15 @@ def write_small_partitions(df: DataFrame, path: str, by: Sequence[str]) -> str:
     by = list(by)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, files = f"part-{TaskContext.get().partitionId():05d}.parquet", 0
+        name, unfinished_name, files = f"part-{TaskContext.get().partitionId():05d}.parquet", f".{uuid.uuid4().hex}", 0
         for folder, runs in groupby(_runs(batches, by), itemgetter(0)):
             os.makedirs(f"{root}/{folder}", exist_ok=True)
-            unfinished = f"{root}/{folder}/.{uuid.uuid4().hex}"
+            unfinished = f"{root}/{folder}/{unfinished_name}"
             _, first = next(runs)
             # For a few rows, dictionaries, statistics and compression cost more than they save.
-            with pq.ParquetWriter(unfinished, first.schema, use_dictionary=False, write_statistics=False, compression="none",
-                                  store_schema=False) as out:
+            with (pa.OSFile(unfinished, "wb") as file,
+                  pq.ParquetWriter(file, first.schema, use_dictionary=False, write_statistics=False, compression="none",
+                                   store_schema=False) as out):
                 out.write_batch(first)
                 for _, more in runs:
                     out.write_batch(more)
@@ -151,6 +152,29 @@ def _partition_folders(spark: SparkSession, root: str, depth: int) -> DataFrame:
     return folders
 
 
+def _partition_rows(folders: Iterable[str], root: str, by: Sequence[str], rest: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of many small partitions, gathered into larger batches, with the partition columns ``by`` as text."""
+    def gathered() -> list[pa.RecordBatch]:
+        texts = [pa.array(column, pa.string()) for column in zip(*keys)]
+        return pa.table([*texts, *pa.Table.from_batches(held).columns], names=[*by, *rest]).combine_chunks().to_batches()
+
+    held, keys = [], []
+    for folder in folders:
+        texts = [unquote(part.split("=", 1)[1]) for part in folder.split("/")[1:]]
+        key = [None if text == "__HIVE_DEFAULT_PARTITION__" else text for text in texts]
+        for file in _inside(folder, root):
+            # For a few rows, threads and reading ahead cost more than the reading itself.
+            with pa.OSFile(f"{root}/{file}") as source, pq.ParquetFile(source, pre_buffer=False) as written:
+                for batch in written.iter_batches(batch_size=READ_ROWS, columns=rest, use_threads=False):
+                    held.append(batch)
+                    keys += [key] * batch.num_rows
+                    if len(keys) >= READ_ROWS:
+                        yield from gathered()
+                        held, keys = [], []
+    if keys:
+        yield from gathered()
+
+
 def read_small_partitions(spark: SparkSession, path: str, schema: T.StructType, by: Sequence[str]) -> DataFrame:
     """The table that ``write_small_partitions`` left at ``path``."""
     root = _mounted(path)
@@ -159,21 +183,7 @@ def read_small_partitions(spark: SparkSession, path: str, schema: T.StructType,
     rest = [f.name for f in schema if f.name not in by]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for folder in (f for batch in batches for f in batch.column(0).to_pylist()):
-            texts = [unquote(part.split("=", 1)[1]) for part in folder.split("/")[1:]]
-            keys = [None if text == "__HIVE_DEFAULT_PARTITION__" else text for text in texts]
-            for file in _inside(folder, root):
-                with pq.ParquetFile(f"{root}/{file}") as written:
-                    for batch in written.iter_batches(columns=rest):
-                        same = [pa.array([key] * batch.num_rows, pa.string()) for key in keys]
-                        held.append(pa.RecordBatch.from_arrays([*same, *batch.columns], [*by, *rest]))
-                        size += batch.num_rows
-            if size >= READ_ROWS:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-                held, size = [], 0
-        if held:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+        return _partition_rows((f for batch in batches for f in batch.column(0).to_pylist()), root, by, rest)
 
     kinds = {f.name: f.dataType for f in schema}
     texts = T.StructType([*(T.StructField(c, T.StringType()) for c in by), *(T.StructField(c, kinds[c]) for c in rest)])

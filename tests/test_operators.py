@@ -221,6 +221,23 @@ def test_small_partitions_read_back_as_written_and_replace_earlier_ones(spark):
     assert rows(read_small_partitions(spark, path, wanted.schema, by)) == []
 
 
+def test_a_large_partition_is_read_in_pieces_and_small_ones_together(tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from starforge.operators.sinks import READ_ROWS, _partition_rows
+
+    sizes = {"year=1999/name=large": 3 * READ_ROWS, "year=__HIVE_DEFAULT_PARTITION__/name=a%2Fb": 2, "year=2001/name=c": 0, "year=2002/name=d": 1}
+    for folder, size in sizes.items():
+        (tmp_path / folder).mkdir(parents=True)
+        pq.write_table(pa.table({"id": pa.array([*range(size)], pa.int64())}), tmp_path / folder / "part-0.parquet")
+        (tmp_path / folder / ".unfinished").touch()
+    batches = [*_partition_rows([f"/{folder}" for folder in sizes], str(tmp_path), ["year", "name"], ["id"])]
+    assert [b.num_rows for b in batches] == [READ_ROWS] * 3 + [3]
+    assert batches[-1].to_pylist() == [{"year": None, "name": "a/b", "id": 0}, {"year": None, "name": "a/b", "id": 1},
+                                       {"year": "2002", "name": "d", "id": 0}]
+
+
 def test_small_partitions_are_counted_from_their_files(spark, tmp_path):
     from starforge.operators.sinks import count_small_partitions, write_small_partitions
 
