@@ -29,14 +29,18 @@ from pyspark.sql import functions as F
 from starforge.functions import from_epoch_whole_seconds
 from starforge.operators.sinks import write_parquet, write_partitioned
 from starforge.operators.util import read_if_written
-from starforge.plans.music.common import plays, user_id_int
+from starforge.plans.music.common import PLAY_PAGE, plays, user_id_int
 from starforge.plans.music.dimensions import (PLAY_ORDER, dim_artists_first_seen, dim_songs_first_seen,
                                               time_rows)
 from starforge.plans.music.facts import find_songs, number_plays, song_lookup
 from starforge.session import ensure_utc
 
+# What a batch needs of its lines: for the commit log, users and times, and to find the songs played.
+LINE = ("file_name", "page", *PLAY_ORDER, "userId", "firstName", "lastName", "gender", "level")
+PLAYED = ("song", "artist", "length", "location", "userAgent")
 # What the fact rows take from a play whose song has been found.
 NUMBERED = ("ts", "userId", "level", "song_id", "artist_id", "sessionId", "location", "userAgent")
+FOUND = tuple(c for c in NUMBERED if c not in LINE)
 COMMITS_DDL = "batch_id BIGINT, files ARRAY<STRING>, max_songplay_id BIGINT"
 PLAY_KEY_DDL = "STRUCT<ts: BIGINT, sessionId: BIGINT, itemInSession: BIGINT>"
 USER_STATE_DDL = (f"user_id INT, first STRUCT<first_name: STRING, last_name: STRING, gender: STRING>, first_key {PLAY_KEY_DDL}, "
@@ -136,7 +140,7 @@ class StarState:
         commits = self.commits(refresh=True)
         if any(c.batch_id == batch_id for c in commits):
             return False
-        held = batch_log.persist()
+        held = batch_log.select(*LINE, *(FOUND if "song_id" in batch_log.columns else PLAYED)).persist()
         try:
             self._write(held, int(batch_id), commits, files)
         finally:
@@ -146,23 +150,24 @@ class StarState:
 
     def _write(self, batch_log: DataFrame, batch_id: int, commits: list, files: Iterable[str] | None) -> None:
         out = f"{self.root}/batches/{batch_id}"
+        counted = batch_log.groupBy("file_name").agg(F.count_if(F.col("page") == PLAY_PAGE).alias("plays")).collect()
         if files is None:
-            files = [r[0] for r in batch_log.select("file_name").distinct().collect()]
-        start = (commits[-1].max_songplay_id if commits else 0) + 1
+            files = [r.file_name for r in counted]
+        last = commits[-1].max_songplay_id if commits else 0
         found = batch_log
         if "song_id" not in found.columns:
             # Numbering reads the plays twice; written down, their songs are found only once.
             found = self.find_songs(batch_log).select(*NUMBERED)
             found = self.spark.read.schema(found.schema).parquet(write_parquet(found, f"{out}/found"))
-        number_plays(found, start).write.mode("overwrite").parquet(f"{out}/songplays")
+        number_plays(found, last + 1).write.mode("overwrite").parquet(f"{out}/songplays")
 
         seconds = plays(batch_log).select(from_epoch_whole_seconds("ts").alias("start_time")).distinct()
         seconds.write.mode("overwrite").parquet(f"{out}/time")
 
         _user_candidates(batch_log).write.mode("overwrite").parquet(f"{out}/users")
 
-        top = self.spark.read.parquet(f"{out}/songplays").agg(F.max("songplay_id")).first()[0]
-        commit = self.spark.createDataFrame([(batch_id, sorted(set(files)), int(top or start - 1))], COMMITS_DDL)
+        # Every play has one row, and ids have no gaps.
+        commit = self.spark.createDataFrame([(batch_id, sorted(set(files)), last + sum(r.plays for r in counted))], COMMITS_DDL)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
 

@@ -4,6 +4,7 @@ import gzip
 import os
 import tempfile
 
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from starforge.plans.music import dimensions as D
@@ -89,3 +90,21 @@ def test_a_batch_keeps_its_found_songs_and_numbers_them_from_there(spark):
     assert found.count() == state.songplays().count() == 5
     assert multiset(found.select("song_id", "sessionId").collect()) == multiset(state.songplays().select("song_id", "session_id").collect())
     assert state.committed_files() == set(EVENTS)
+
+
+def test_a_commit_knows_its_last_id_without_reading_the_written_plays(spark, monkeypatch):
+    log, root = log_frame(spark), tempfile.mkdtemp(prefix="star-last-id-")
+    state = StarState(spark, root)
+    state.load_catalog(catalog_frame(spark))
+    read, real = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths: read.extend(paths) or real(self, *paths))
+    names = sorted(EVENTS)
+    assert state.apply(log.where(F.col("file_name") == names[0]), 0)
+    # Made up for the test: a file without plays, with lines whose page is missing.
+    assert state.apply(log.where(F.col("file_name") == names[1]).withColumn("page", F.lit(None).cast("string")), 1)
+    assert state.apply(log.where(F.col("file_name").isin(names[2:])).unionAll(log.where(F.col("file_name") == names[0])), 2)
+    assert not [path for path in read if path.endswith("/songplays")]
+    ids = [{r.songplay_id for r in spark.read.parquet(f"{root}/batches/{i}/songplays").collect()} for i in range(3)]
+    first, none, last = state.commits()
+    assert ids[1] == set() and none.files == [names[1]] and none.max_songplay_id == first.max_songplay_id == max(ids[0])
+    assert last.max_songplay_id == max(ids[2]) and sorted(ids[0] | ids[2]) == list(range(1, max(ids[2]) + 1))
