rowstore_music_load: number each file's plays from its staged table

Symptom: each commit shuffles the same plays twice to number them, and reads the written plays once more.
Evidence: over the same 19 commits of the smallest input (sf0.01), 346 stages, 25,616 rows read and 2.51 MB shuffled; plans show that a shuffle of rows held in memory is not reused.
Fix: plays whose songs are found are numbered from their files, so both uses share one shuffle; only the fields for users and times are kept in memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1604 -> 1012 s, shuffle 10.66 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 14.01 -> 3.82 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6488 -> 4836 s, shuffle 66.96 -> 57.98 GB, spill 0.00 -> 0.00 GB, read 86.72 -> 25.02 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 373 -> 373 MB; with hot keys, at 1 GB of input CPU 1306 -> 1118 s, shuffle 10.33 -> 8.96 GB, spill 0.00 -> 0.00 GB, read 13.41 -> 3.59 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -40,7 +40,6 @@ LINE = ("file_name", "page", *PLAY_ORDER, "userId", "firstName", "lastName", "ge
 PLAYED = ("song", "artist", "length", "location", "userAgent")
 # What the fact rows take from a play whose song has been found.
 NUMBERED = ("ts", "userId", "level", "song_id", "artist_id", "sessionId", "location", "userAgent")
-FOUND = tuple(c for c in NUMBERED if c not in LINE)
 COMMITS_DDL = "batch_id BIGINT, files ARRAY<STRING>, max_songplay_id BIGINT"
 PLAY_KEY_DDL = "STRUCT<ts: BIGINT, sessionId: BIGINT, itemInSession: BIGINT>"
 USER_STATE_DDL = (f"user_id INT, first STRUCT<first_name: STRING, last_name: STRING, gender: STRING>, first_key {PLAY_KEY_DDL}, "
@@ -140,31 +139,30 @@ class StarState:
         commits = self.commits(refresh=True)
         if any(c.batch_id == batch_id for c in commits):
             return False
-        held = batch_log.select(*LINE, *(FOUND if "song_id" in batch_log.columns else PLAYED)).persist()
+        held = batch_log.select(*LINE, *(() if "song_id" in batch_log.columns else PLAYED)).persist()
         try:
-            self._write(held, int(batch_id), commits, files)
+            self._write(held, batch_log, int(batch_id), commits, files)
         finally:
             held.unpersist()
         self._commits = None
         return True
 
-    def _write(self, batch_log: DataFrame, batch_id: int, commits: list, files: Iterable[str] | None) -> None:
+    def _write(self, held: DataFrame, found: DataFrame, batch_id: int, commits: list, files: Iterable[str] | None) -> None:
         out = f"{self.root}/batches/{batch_id}"
-        counted = batch_log.groupBy("file_name").agg(F.count_if(F.col("page") == PLAY_PAGE).alias("plays")).collect()
+        counted = held.groupBy("file_name").agg(F.count_if(F.col("page") == PLAY_PAGE).alias("plays")).collect()
         if files is None:
             files = [r.file_name for r in counted]
         last = commits[-1].max_songplay_id if commits else 0
-        found = batch_log
+        # Numbering uses its first shuffle twice, which Spark only allows for plays read from files, not from memory.
         if "song_id" not in found.columns:
-            # Numbering reads the plays twice; written down, their songs are found only once.
-            found = self.find_songs(batch_log).select(*NUMBERED)
+            found = self.find_songs(held).select(*NUMBERED)
             found = self.spark.read.schema(found.schema).parquet(write_parquet(found, f"{out}/found"))
         number_plays(found, last + 1).write.mode("overwrite").parquet(f"{out}/songplays")
 
-        seconds = plays(batch_log).select(from_epoch_whole_seconds("ts").alias("start_time")).distinct()
+        seconds = plays(held).select(from_epoch_whole_seconds("ts").alias("start_time")).distinct()
         seconds.write.mode("overwrite").parquet(f"{out}/time")
 
-        _user_candidates(batch_log).write.mode("overwrite").parquet(f"{out}/users")
+        _user_candidates(held).write.mode("overwrite").parquet(f"{out}/users")
 
         # Every play has one row, and ids have no gaps.
         commit = self.spark.createDataFrame([(batch_id, sorted(set(files)), last + sum(r.plays for r in counted))], COMMITS_DDL)

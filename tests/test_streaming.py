@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starforge.plans.music import dimensions as D
 from starforge.plans.music import facts as FX
+from starforge.streaming import star_state
 from starforge.streaming.ingest import ingest_new_files
 from starforge.streaming.maintain import maintain_star_stream
 from starforge.streaming.star_state import StarState, rowstore_load
@@ -108,3 +109,15 @@ def test_a_commit_knows_its_last_id_without_reading_the_written_plays(spark, mon
     first, none, last = state.commits()
     assert ids[1] == set() and none.files == [names[1]] and none.max_songplay_id == first.max_songplay_id == max(ids[0])
     assert last.max_songplay_id == max(ids[2]) and sorted(ids[0] | ids[2]) == list(range(1, max(ids[2]) + 1))
+
+
+def test_plays_with_found_songs_are_numbered_from_their_files_not_from_memory(spark, monkeypatch):
+    plans, real = [], star_state.number_plays
+
+    def numbered(found, start):
+        plans.append(found._jdf.queryExecution().withCachedData().toString())
+        return real(found, start)
+
+    monkeypatch.setattr(star_state, "number_plays", numbered)
+    rowstore_load(log_frame(spark), catalog_frame(spark), tempfile.mkdtemp(prefix="star-files-"))
+    assert len(plans) == len(EVENTS) and not [plan for plan in plans if "InMemoryRelation" in plan]
